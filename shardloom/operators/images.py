@@ -193,3 +193,19 @@ def validate_images(files: DataFrame, content: str = "content") -> DataFrame:
 def probe_pixels(files: DataFrame, probes: Column, content: str = "content") -> DataFrame:
     """Adds ``decoded`` = struct<valid, width, height, bands, error, pixels> at the probe points."""
     return _once(files, "decoded", inspect(F.col(content), probes))
+
+
+def read_images(spark, folder: str, max_pixels: int = DEFAULT_MAX_PIXELS) -> DataFrame:
+    """Loads every file below ``folder``, decodes it and re-encodes it as a JPEG of the same
+    size: path (relative to the folder), jpeg_width, jpeg_height and error_code
+    (IMAGE_RESIZE_EXCEPTION for files that do not decode)."""
+    from shardloom.sources.files import read_image_folder
+
+    files = read_image_folder(spark, folder).select("path", "content")
+    out = encode_jpeg(files, max_pixels=max_pixels)
+    return out.select(
+        "path",
+        F.col("out_width").alias("jpeg_width"),
+        F.col("out_height").alias("jpeg_height"),
+        F.when(F.col("jpeg").isNull(), F.lit(RESIZE_ERROR)).alias("error_code"),
+    )

@@ -48,14 +48,15 @@ def number_copies(df: DataFrame, key: Column, name: str = "occurrence") -> DataF
     )
 
 
-def assign_sample_keys(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_sample_keys(records: DataFrame, seed: int = DEFAULT_SEED, scope: str = "") -> DataFrame:
     """Adds ``row_id``, ``sample_key`` (UUID form) and ``order_hash`` to (label, path, label_index) rows.
 
     ``row_id`` is the record JSON plus the copy number, so rows identical in every field still get
-    distinct keys; keys depend only on the seed and the rows' values.
+    distinct keys; keys depend only on the seed and the rows' values. A non-empty ``scope`` (such
+    as a stream batch) keeps keys of separately keyed inputs apart.
     """
     numbered = number_copies(records, record_json(), "_copy")
-    row_id = F.concat(record_json(), F.lit("#"), F.col("_copy").cast("string"))
+    row_id = F.concat(F.lit(scope), record_json(), F.lit("#"), F.col("_copy").cast("string"))
     return (
         numbered.withColumn("row_id", row_id)
         .withColumn("sample_key", uuid_form(seeded_md5("key", F.col("row_id"), seed)))

@@ -71,9 +71,9 @@ def shard_counts(config: BuildConfig, parallelism: int) -> dict[str, int]:
     }
 
 
-def plan_rows(manifest: DataFrame, config: BuildConfig, counts: dict[str, int]) -> DataFrame:
+def plan_rows(manifest: DataFrame, config: BuildConfig, counts: dict[str, int], scope: str = "") -> DataFrame:
     """Selected manifest rows with sample_key, order_hash, split and shard; no file is read."""
-    keyed = random_limit(assign_sample_keys(to_records(manifest), config.seed), config.limit)
+    keyed = random_limit(assign_sample_keys(to_records(manifest), config.seed, scope), config.limit)
     if config.single_dataset:
         split = F.lit("")
     else:
@@ -121,17 +121,45 @@ def outcomes(rows: DataFrame, rendered: DataFrame) -> DataFrame:
     )
 
 
-def build_dataset(manifest: DataFrame, files: DataFrame, config: BuildConfig) -> BuildResult:
+def build_outcomes(manifest: DataFrame, files: DataFrame, config: BuildConfig, scope: str = "") -> DataFrame:
+    """Every selected row of a build with split, shard, key and either its JPEG or its failure,
+    without writing anything."""
+    config.validate()
+    spark = manifest.sparkSession
+    prepare(spark)
+    counts = shard_counts(config, default_parallelism(spark))
+    rows = plan_rows(manifest, config, counts, scope)
+    return outcomes(rows, render_needed(rows, files, config))
+
+
+def build_dataset(
+    manifest: DataFrame,
+    files: DataFrame,
+    config: BuildConfig,
+    scope: str = "",
+    prefix: str = "output",
+    marker: str = "_SUCCESS",
+) -> BuildResult:
     """Runs the build into ``config.output_dir`` and returns what was written and rejected."""
     config.validate()
     spark = manifest.sparkSession
     prepare(spark)
     checkpoint_root(spark)
     counts = shard_counts(config, default_parallelism(spark))
-    rows = plan_rows(manifest, config, counts)
+    rows = plan_rows(manifest, config, counts, scope)
     rendered = render_needed(rows, files, config).checkpoint()
     result = outcomes(rows, rendered)
 
+    rejects_path = fs.join(config.output_dir, REJECTS_DIR, scope or uuid.uuid4().hex)
+    rejects = result.where(F.col("stage").isNotNull()).select(
+        "label", "path", "label_index", "sample_key", "stage", "error_code", "error_message"
+    )
+    if not fs.exists(rejects_path):
+        staging = fs.join(config.output_dir, REJECTS_DIR, f"_staging-{uuid.uuid4().hex}")
+        rejects.write.mode("errorifexists").parquet(staging)
+        fs.move(staging, rejects_path)
+    rejected = spark.read.parquet(rejects_path).count()
+
     samples = result.where(F.col("stage").isNull()).select(
         "split", "shard", "sample_key", "order_hash", sample_members(F.col("jpeg")).alias("members")
     )
@@ -142,15 +170,11 @@ def build_dataset(manifest: DataFrame, files: DataFrame, config: BuildConfig) ->
         compression=config.compression,
         suffix=config.suffix,
         overwrite=config.overwrite,
+        prefix=prefix,
+        marker=marker,
+        report_unlisted=not scope,
     )
 
-    rejects_path = fs.join(config.output_dir, REJECTS_DIR, uuid.uuid4().hex)
-    rejects = result.where(F.col("stage").isNotNull()).select(
-        "label", "path", "label_index", "sample_key", "stage", "error_code", "error_message"
-    )
-    rejects.write.mode("errorifexists").parquet(rejects_path)
-    rejected = spark.read.parquet(rejects_path).count()
-
     written = {}
     for name, n in summary["per_file"].items():
         split = name.split("/", 1)[0] if "/" in name else ""

@@ -268,17 +268,21 @@ class ArchiveWriter:
         self.samples = 0
         self.members = 0
 
+    def add_member(self, name: str, data: bytes | None) -> None:
+        data = data if data is not None else b""
+        info = tarfile.TarInfo(name)
+        info.size = len(data)
+        info.mtime = 0
+        info.mode = 0o644
+        info.uid = info.gid = 0
+        info.uname = info.gname = ""
+        self._tar.addfile(info, io.BytesIO(data))
+        self.members += 1
+
     def add_sample(self, key: str, members: list[tuple[str, bytes]]) -> None:
+        """Adds the members ``<key>.<ext>`` of one sample, adjacent and sorted by name."""
         for ext, data in sorted(members, key=lambda m: m[0]):
-            data = data if data is not None else b""
-            info = tarfile.TarInfo(f"{key}.{ext}")
-            info.size = len(data)
-            info.mtime = 0
-            info.mode = 0o644
-            info.uid = info.gid = 0
-            info.uname = info.gname = ""
-            self._tar.addfile(info, io.BytesIO(data))
-            self.members += 1
+            self.add_member(f"{key}.{ext}" if ext else key, data)
         self.samples += 1
 
     def close(self) -> None:

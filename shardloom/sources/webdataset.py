@@ -85,7 +85,12 @@ def published_files(path: str, marker: str = DEFAULT_MARKER) -> list[str]:
         info = json.loads(fs.read_bytes(marker_path) or b"{}")
         if "files" in info:
             return sorted(info["files"])
-    return [rel for rel, _ in fs.list_files(path) if not is_temporary(rel) and not rel.rsplit("/", 1)[-1].startswith("_")]
+    return [rel for rel, _ in fs.list_files(path) if not _hidden(rel)]
+
+
+def _hidden(rel: str) -> bool:
+    """Bookkeeping files: any path segment starting with '_' or '.' (``_SUCCESS``, ``_temporary``)."""
+    return any(part.startswith(("_", ".")) for part in rel.split("/"))
 
 
 class _FileCommit(WriterCommitMessage):
@@ -102,6 +107,7 @@ class WebDatasetWriter(DataSourceArrowWriter):
         self.prefix = options.get("prefix", "output")
         self.marker = options.get("marker", DEFAULT_MARKER)
         self.overwrite = overwrite
+        self.report_unlisted = options.get("report_unlisted", "true").lower() == "true"
         self.job = uuid.uuid4().hex
         self.made_temp_root = not fs.exists(fs.join(self.path, TEMP_DIR))
         if self.compression and self.compression not in COMPRESSION_EXTENSIONS:
@@ -170,12 +176,8 @@ class WebDatasetWriter(DataSourceArrowWriter):
         for name, info in sorted(published.items()):
             fs.move(info["temp"], fs.join(self.path, name))
         stale = []
-        if self.overwrite:
-            stale = [
-                rel
-                for rel, _ in fs.list_files(self.path)
-                if rel not in published and not rel.rsplit("/", 1)[-1].startswith("_") and not is_temporary(rel)
-            ]
+        if self.overwrite and self.report_unlisted:
+            stale = [rel for rel, _ in fs.list_files(self.path) if rel not in published and not _hidden(rel)]
             if stale:
                 log.warning("%d earlier files in %s are not part of this write and are not listed", len(stale), self.path)
         summary = {
@@ -218,7 +220,7 @@ class WebDatasetReader(DataSourceReader):
         if self.published_only:
             files = published_files(self.path, self.marker)
         else:
-            files = [rel for rel, _ in fs.list_files(self.path) if not rel.rsplit("/", 1)[-1].startswith("_SUCCESS")]
+            files = [rel for rel, _ in fs.list_files(self.path) if not rel.rsplit("/", 1)[-1].startswith("_")]
         return [_ArchivePartition([f]) for f in files] or [_ArchivePartition([])]
 
     def read(self, partition: _ArchivePartition):
@@ -257,7 +259,7 @@ def _member_batches(rows, with_data: bool) -> Iterator[pa.RecordBatch]:
     for row in rows:
         for n, v in zip(names, row):
             cols[n].append(v)
-        size += row[4] if with_data else 64
+        size += (len(row[6]) if row[6] is not None else 64) if with_data else 64
         if size >= _BATCH_BYTES:
             yield _to_batch(cols, with_data)
             cols = {n: [] for n in names}
@@ -271,12 +273,22 @@ def _to_batch(cols: dict[str, list], with_data: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(cols[n], type=t) for n, t in fields], names=[n for n, _ in fields])
 
 
-def archive_members(archives: DataFrame, with_data: bool = False, path: str = "path", content: str = "content") -> DataFrame:
+def archive_members(
+    archives: DataFrame,
+    with_data: bool | tuple[str, ...] = False,
+    path: str = "path",
+    content: str = "content",
+) -> DataFrame:
     """One row per complete member of each archive in a table of (path, content) rows.
 
     Archives whose name ends in a compression suffix are decompressed first; archives without
     end-of-archive blocks are read up to their end; a member cut short is not listed.
+    ``with_data`` adds a ``data`` column: True for every member, or a tuple of extensions whose
+    members carry their bytes (null for the others).
     """
+    keep_data = bool(with_data)
+    only = None if with_data is True or not with_data else frozenset(with_data)
+
     def scan_batches(batches):
         def rows():
             for batch in batches:
@@ -284,15 +296,17 @@ def archive_members(archives: DataFrame, with_data: bool = False, path: str = "p
                 blobs = batch.column(1)
                 for i, p in enumerate(paths):
                     data = blobs[i].as_py() or b""
-                    for m in tar.archive_members(p, data, with_data):
+                    for m in tar.archive_members(p, data, keep_data):
                         key, ext = tar.split_member_name(m.name)
                         row = (p, m.name, key, ext, m.size, m.md5)
-                        yield row + (m.data,) if with_data else row
+                        if keep_data:
+                            row = row + ((m.data if only is None or ext in only else None),)
+                        yield row
 
-        yield from _member_batches(rows(), with_data)
+        yield from _member_batches(rows(), keep_data)
 
     source = archives.select(archives[path].alias("archive"), archives[content].alias("content"))
-    return source.mapInArrow(scan_batches, MEMBER_SCHEMA_WITH_DATA if with_data else MEMBER_SCHEMA)
+    return source.mapInArrow(scan_batches, MEMBER_SCHEMA_WITH_DATA if keep_data else MEMBER_SCHEMA)
 
 
 def archive_checks(archives: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
@@ -354,6 +368,7 @@ def write_webdataset(
     overwrite: bool = True,
     prefix: str = "output",
     marker: str = DEFAULT_MARKER,
+    report_unlisted: bool = True,
 ) -> dict:
     """Writes rows of (split, shard, sample_key, members) and returns the job's summary.
 
@@ -368,6 +383,7 @@ def write_webdataset(
         .option("suffix", suffix)
         .option("prefix", prefix)
         .option("marker", marker)
+        .option("report_unlisted", str(report_unlisted).lower())
         .save(path)
     )
     return json.loads(fs.read_bytes(fs.join(path, marker)))
