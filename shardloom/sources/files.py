@@ -40,11 +40,17 @@ def fetch_images(records: DataFrame, files: DataFrame, key: str = "path") -> Dat
 
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder`` as (path relative to the folder, modification_time, length, content)."""
+    """Every file below ``folder`` as (path relative to the folder, modification_time, length, content).
+
+    Spark's file scan skips zero-byte files, so those are added from the folder listing, with
+    empty content, and rejected later like any other undecodable file.
+    """
+    from shardloom.sources import fs
+
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    absolute = F.regexp_replace(F.url_decode(F.col("path")), r"^file:/*", "/")
+    absolute = F.regexp_replace(F.col("path"), r"^file:/*", "/")
     root = "/" + folder.split("://", 1)[-1].removeprefix("file:").strip("/") + "/"
-    return raw.select(
+    stored = raw.select(
         F.when(absolute.startswith(root), F.substring(absolute, len(root) + 1, 1 << 30))
         .otherwise(F.col("path"))
         .alias("path"),
@@ -52,3 +58,13 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
         "length",
         "content",
     )
+    empty = [(rel,) for rel, size in fs.list_files(folder) if size == 0]
+    if not empty:
+        return stored
+    blank = spark.createDataFrame(empty, "path string").select(
+        "path",
+        F.current_timestamp().alias("modification_time"),
+        F.lit(0).cast("bigint").alias("length"),
+        F.lit(b"").cast("binary").alias("content"),
+    )
+    return stored.unionByName(blank)
