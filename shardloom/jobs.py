@@ -57,6 +57,11 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "shard_files")
 
 
+def _stored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Stored files with the given columns, spread so that decoding uses every task slot."""
+    return images.spread_for_decode(_files(spark, data_dir).select(*(columns or ("path", "content"))))
+
+
 def _ready(spark: SparkSession) -> SparkSession:
     return prepare(spark)
 
@@ -226,14 +231,14 @@ def thin_image_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     _ready(spark)
-    return images.validate_images(_files(spark, data_dir).select("path", "content")).select(
+    return images.validate_images(_stored(spark, data_dir)).select(
         "path", "is_valid", "error_code"
     )
 
 
 def encode_jpeg(spark: SparkSession, data_dir: str) -> DataFrame:
     _ready(spark)
-    out = images.encode_jpeg(_files(spark, data_dir).select("path", "content"))
+    out = images.encode_jpeg(_stored(spark, data_dir))
     return out.select(
         "path",
         "out_width",
@@ -247,7 +252,7 @@ def encode_jpeg(spark: SparkSession, data_dir: str) -> DataFrame:
 def resize_letterbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letterbox to 224 x 224 on black."""
     _ready(spark)
-    out = images.resize_letterbox(_files(spark, data_dir).select("path", "content"), 224, 224)
+    out = images.resize_letterbox(_stored(spark, data_dir), 224, 224)
     decoded = F.col("src_width").isNotNull()
     return out.select(
         "path",
@@ -263,7 +268,7 @@ def resize_letterbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def resize_center_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre crop scaled to 224 x 224."""
     _ready(spark)
-    out = images.resize_center_crop(_files(spark, data_dir).select("path", "content"), 224, 224)
+    out = images.resize_center_crop(_stored(spark, data_dir), 224, 224)
     decoded = F.col("src_width").isNotNull()
     return out.select(
         "path",
@@ -281,13 +286,13 @@ def prepare_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The build's resize step with size 128 and mode 'Center-Crop', which is not the exact
     centre-crop name and therefore letterboxes."""
     _ready(spark)
-    out = images.prepare_images(_files(spark, data_dir).select("path", "content"), 128, "Center-Crop")
+    out = images.prepare_images(_stored(spark, data_dir), 128, "Center-Crop")
     return out.select("path", "mode_applied", "out_width", "out_height", "error_code")
 
 
 def image_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     _ready(spark)
-    return image_profile.image_format_census(_files(spark, data_dir))
+    return image_profile.image_format_census(_stored(spark, data_dir, "path", "length", "content"))
 
 
 def extension_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +315,7 @@ def resize_pixel_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
     from shardloom.operators.fidelity import resize_fidelity
 
     _ready(spark)
-    return resize_fidelity(_files(spark, data_dir).select("path", "content"), 224)
+    return resize_fidelity(_stored(spark, data_dir), 224)
 
 
 # --- the default build and its reports ---------------------------------------------------------

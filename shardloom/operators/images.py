@@ -70,6 +70,31 @@ def inspect(content: Column, probes: Column | str = "") -> Column:
     return F.call_function("image_inspect", content, probes)
 
 
+# Decoding costs milliseconds per image however small the file, so decode work is spread by
+# image count rather than by bytes: at least one partition per task slot, and no more than this
+# many images per partition.
+IMAGES_PER_TASK = 4000
+
+
+def decode_partitions(spark, images: int | None = None) -> int:
+    slots = max(1, int(spark.sparkContext.defaultParallelism))
+    if images is None:
+        return slots
+    return max(slots, -(-images // IMAGES_PER_TASK))
+
+
+def spread_for_decode(files: DataFrame, images: int | None = None) -> DataFrame:
+    """Repartitions a table of stored files when it has fewer partitions than decoding needs.
+
+    A large table already arrives in many scan partitions and is left alone; a small one (a
+    single Parquet row group holds thousands of images) would otherwise decode in one task.
+    """
+    wanted = decode_partitions(files.sparkSession, images)
+    if files._jdf.rdd().getNumPartitions() >= wanted:
+        return files
+    return files.repartition(wanted)
+
+
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Adds a struct column computed exactly once per row."""
     return df.select("*", F.explode(F.array(value)).alias(name))

@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from shardloom.config import READ_ERROR, RESIZE_ERROR, BuildConfig
 from shardloom.functions.codec import register_codec
 from shardloom.functions.records import parse_record
-from shardloom.operators.images import header, prepare_images
+from shardloom.operators.images import decode_partitions, header, prepare_images
 from shardloom.operators.joins import hot_keys, salted_join
 from shardloom.operators.samples import route_to_shards, sample_members
-from shardloom.operators.sampling import TOP_K_LIMIT, assign_sample_keys, random_limit, shard_of, split_of
+from shardloom.operators.sampling import assign_sample_keys, random_limit, shard_of, split_of
 from shardloom.session import checkpoint_root, default_parallelism, prepare
 from shardloom.sources import fs
 from shardloom.sources.manifest import to_records
@@ -88,14 +88,24 @@ def plan_rows(manifest: DataFrame, config: BuildConfig, counts: dict[str, int],
 
 
 def render_needed(rows: DataFrame, files: DataFrame, config: BuildConfig) -> DataFrame:
-    """path, jpeg, error for every stored file some selected row names, each rendered once."""
+    """path, jpeg, error for every stored file some selected row names, each rendered once.
+
+    The distinct needed paths are counted first (a job over narrow rows). A set of at most
+    ``BROADCAST_PATHS`` paths is broadcast to filter the file scan in place, and the surviving
+    files are spread for decoding; a larger set is joined by hashing both sides on the path into
+    as many partitions as decoding needs, so the file bytes are shuffled once.
+    """
     needed = rows.where(F.col("path").isNotNull()).select("path").distinct()
+    count = needed.count()
     stored = files.select("path", "content")
-    if 0 < config.limit <= min(TOP_K_LIMIT, BROADCAST_PATHS):
-        # The limit bounds the needed paths, so they can filter the scan in every task.
+    parts = decode_partitions(files.sparkSession, count)
+    if count <= BROADCAST_PATHS:
+        scan_parts = stored._jdf.rdd().getNumPartitions()
         stored = stored.join(F.broadcast(needed), "path", "left_semi")
+        if scan_parts < parts:
+            stored = stored.repartition(parts)
     else:
-        stored = stored.join(needed, "path", "left_semi")
+        stored = stored.repartition(parts, "path").join(needed.repartition(parts, "path"), "path", "left_semi")
     rendered = prepare_images(stored, config.image_size, config.resize_mode, max_pixels=config.max_pixels)
     return rendered.select("path", "jpeg", "error", F.lit(True).alias("found"))
 
@@ -146,8 +156,23 @@ def build_dataset(
     prepare(spark)
     checkpoint_root(spark)
     counts = shard_counts(config, default_parallelism(spark))
-    rows = plan_rows(manifest, config, counts, scope)
-    rendered = render_needed(rows, files, config).checkpoint()
+    scratch = fs.join(checkpoint_root(spark), f"build-{uuid.uuid4().hex}")
+    try:
+        return _build(spark, manifest, files, config, counts, scope, prefix, marker, scratch)
+    finally:
+        fs.remove_tree(scratch)
+
+
+def _materialise(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to ``path`` and reads it back: the lineage stops here, so later stages and
+    task retries read the table instead of recomputing it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _build(spark, manifest, files, config, counts, scope, prefix, marker, scratch) -> BuildResult:
+    rows = _materialise(plan_rows(manifest, config, counts, scope), fs.join(scratch, "rows"))
+    rendered = _materialise(render_needed(rows, files, config), fs.join(scratch, "rendered"))
     result = outcomes(rows, rendered)
 
     rejects_path = fs.join(config.output_dir, REJECTS_DIR, scope or uuid.uuid4().hex)

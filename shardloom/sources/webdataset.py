@@ -224,12 +224,15 @@ class WebDatasetReader(DataSourceReader):
         return [_ArchivePartition([f]) for f in files] or [_ArchivePartition([])]
 
     def read(self, partition: _ArchivePartition):
-        for rel in partition.files:
-            content = fs.read_bytes(fs.join(self.path, rel))
-            for m in tar.archive_members(rel, content, self.with_data):
-                key, ext = tar.split_member_name(m.name)
-                row = (rel, m.name, key, ext, m.size, m.md5)
-                yield row + (m.data,) if self.with_data else row
+        def rows():
+            for rel in partition.files:
+                content = fs.read_bytes(fs.join(self.path, rel))
+                for m in tar.archive_members(rel, content, self.with_data):
+                    key, ext = tar.split_member_name(m.name)
+                    row = (rel, m.name, key, ext, m.size, m.md5)
+                    yield row + (m.data,) if self.with_data else row
+
+        yield from _member_batches(rows(), self.with_data)
 
 
 class WebDatasetSource(DataSource):
