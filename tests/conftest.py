@@ -20,8 +20,9 @@ def data_root() -> Path:
 def spark():
     from pyspark.sql import SparkSession
 
+    # Two attempts per task, so that tests can check that retried tasks leave no trace.
     builder = (
-        SparkSession.builder.master("local[8]")
+        SparkSession.builder.master("local[8, 2]")
         .appName("shardloom-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
