@@ -1,4 +1,8 @@
-"""File-system access through ``pyarrow.fs``: local paths, ``file://``, ``hdfs://`` and ``s3://``."""
+"""File-system access through ``pyarrow.fs``: local paths, ``file://``, ``hdfs://`` and ``s3://``.
+
+Streams are opened with ``compression=None``: bytes are read and written exactly as stored,
+whatever the file name's extension.
+"""
 
 from __future__ import annotations
 
@@ -52,26 +56,26 @@ def list_files(path: str) -> list[tuple[str, int]]:
 
 def read_bytes(path: str) -> bytes:
     fs, p = resolve(path)
-    with fs.open_input_stream(p) as f:
+    with fs.open_input_stream(p, compression=None) as f:
         return f.read()
 
 
 def write_bytes(path: str, data: bytes) -> None:
     fs, p = resolve(path)
     fs.create_dir(os.path.dirname(p), recursive=True)
-    with fs.open_output_stream(p) as f:
+    with fs.open_output_stream(p, compression=None) as f:
         f.write(data)
 
 
 def open_output(path: str):
     fs, p = resolve(path)
     fs.create_dir(os.path.dirname(p), recursive=True)
-    return fs.open_output_stream(p)
+    return fs.open_output_stream(p, compression=None)
 
 
 def open_input(path: str):
     fs, p = resolve(path)
-    return fs.open_input_stream(p)
+    return fs.open_input_stream(p, compression=None)
 
 
 def move(src: str, dst: str) -> None:

@@ -1,3 +1,4 @@
+import gzip
 import json
 import os
 from collections import Counter
@@ -49,7 +50,11 @@ def test_exact_shard_count_with_empty_shards(spark, scratch, n):
 def test_compression_and_suffix_names(spark, scratch):
     prepare(spark)
     write_webdataset(route_to_shards(_samples(spark, 4, 1), {"": 1}), scratch, {"": 1}, compression="gzip", suffix=".wds")
-    assert list(_archives(scratch)) == ["output-00000-of-00001.wds.gz"]
+    files = _archives(scratch)
+    assert list(files) == ["output-00000-of-00001.wds.gz"]
+    result = tar.ScanResult()
+    assert len(list(tar.scan(gzip.decompress(files["output-00000-of-00001.wds.gz"]), False, result))) == 8
+    assert result.finished
     members = read_webdataset(spark, scratch).collect()
     assert len(members) == 8
 
