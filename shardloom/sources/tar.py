@@ -134,26 +134,83 @@ def _pax_path(data: bytes) -> str | None:
     return found
 
 
-def scan(buf: bytes, with_data: bool, result: ScanResult | None = None) -> Iterator[Member]:
-    """Yields every complete regular-file member of an uncompressed tar image.
+class _Deflated:
+    """A readable zlib stream."""
+
+    def __init__(self, raw):
+        self._raw = raw
+        self._z = zlib.decompressobj()
+        self._buf = b""
+
+    def read(self, n: int) -> bytes:
+        while len(self._buf) < n and not self._z.eof:
+            chunk = self._raw.read(_READ_CHUNK)
+            if not chunk:
+                self._buf += self._z.flush()
+                break
+            self._buf += self._z.decompress(chunk)
+        out, self._buf = self._buf[:n], self._buf[n:]
+        return out
+
+
+def open_decompressed(raw, compression: str | None):
+    """A readable stream of the archive inside ``raw``, undoing whole-file compression."""
+    if compression is None:
+        return raw
+    if compression == "gzip":
+        return gzip.GzipFile(fileobj=raw, mode="rb")
+    if compression == "bzip2":
+        return bz2.BZ2File(raw, mode="rb")
+    if compression == "zstd":
+        import zstandard
+
+        return zstandard.ZstdDecompressor().stream_reader(raw, read_across_frames=True)
+    if compression == "deflate":
+        return _Deflated(raw)
+    raise ValueError(f"unknown compression {compression!r}")
+
+
+def _read(stream, n: int) -> bytes:
+    """Up to n bytes; fewer only at the end of the stream, or where a compressed stream breaks off."""
+    chunks = []
+    got = 0
+    while got < n:
+        try:
+            chunk = stream.read(n - got)
+        except (EOFError, OSError, zlib.error, ValueError):
+            chunk = b""
+        except Exception as e:
+            if type(e).__name__ == "ZstdError":
+                chunk = b""
+            else:
+                raise
+        if not chunk:
+            break
+        chunks.append(chunk)
+        got += len(chunk)
+    return b"".join(chunks)
+
+
+def scan_stream(stream, with_data: bool, result: ScanResult | None = None) -> Iterator[Member]:
+    """Yields every complete regular-file member of an uncompressed tar stream, reading it once,
+    front to back, so archives of any size are scanned in bounded memory (plus one member's data
+    when ``with_data``).
 
     ``result`` receives the archive-level findings: how many members were complete, whether two
     zero blocks follow the last member, and whether the last member was cut short.
     """
     result = result if result is not None else ScanResult()
-    n = len(buf)
-    pos = 0
     long_name: str | None = None
     pax_name: str | None = None
     while True:
-        if pos >= n:
+        block = _read(stream, BLOCK)
+        if not block:
             return
-        block = buf[pos : pos + BLOCK]
         if len(block) < BLOCK:
             result.truncated = any(block)
             return
         if block == _ZERO_BLOCK:
-            result.finished = buf[pos + BLOCK : pos + 2 * BLOCK] == _ZERO_BLOCK
+            result.finished = _read(stream, BLOCK) == _ZERO_BLOCK
             return
         if not _header_ok(block):
             result.truncated = True
@@ -165,33 +222,53 @@ def scan(buf: bytes, with_data: bool, result: ScanResult | None = None) -> Itera
             prefix = _cstr(block[345:500])
             if prefix:
                 name = f"{prefix}/{name}"
-        start = pos + BLOCK
-        end = start + size
-        if end > n:
+        regular = kind in (b"0", b"\x00", b"7")
+        keep = with_data or kind in (b"L", b"x")
+        digest = hashlib.md5()
+        parts = []
+        remaining = size
+        while remaining > 0:
+            chunk = _read(stream, min(remaining, _READ_CHUNK))
+            if not chunk:
+                break
+            digest.update(chunk)
+            if keep:
+                parts.append(chunk)
+            remaining -= len(chunk)
+        if remaining > 0:
             result.truncated = True
             return
-        pos = start + ((size + BLOCK - 1) // BLOCK) * BLOCK
+        _read(stream, (-size) % BLOCK)
+        data = b"".join(parts) if keep else None
         if kind == b"L":
-            long_name = _cstr(buf[start:end])
+            long_name = _cstr(data)
             continue
         if kind == b"x":
-            pax_name = _pax_path(buf[start:end])
-            continue
-        if kind in (b"g", b"K"):
+            pax_name = _pax_path(data)
             continue
-        if kind not in (b"0", b"\x00", b"7"):
-            long_name = pax_name = None
+        if not regular:
+            if kind not in (b"g", b"K"):
+                long_name = pax_name = None
             continue
         name = pax_name or long_name or name
         long_name = pax_name = None
-        data = buf[start:end]
         result.members += 1
-        yield Member(name, size, hashlib.md5(data).hexdigest(), data if with_data else None)
+        yield Member(name, size, digest.hexdigest(), data if with_data else None)
+
+
+def scan(buf: bytes, with_data: bool, result: ScanResult | None = None) -> Iterator[Member]:
+    """``scan_stream`` over an uncompressed tar image held in memory."""
+    return scan_stream(io.BytesIO(buf), with_data, result)
 
 
 def archive_members(name: str, content: bytes, with_data: bool, result: ScanResult | None = None) -> Iterator[Member]:
     """Members of one stored archive, decompressing it first when its name says so."""
-    return scan(decompress(content, compression_of(name)), with_data, result)
+    return scan_stream(open_decompressed(io.BytesIO(content), compression_of(name)), with_data, result)
+
+
+def file_members(name: str, stream, with_data: bool, result: ScanResult | None = None) -> Iterator[Member]:
+    """Members of an archive read from an open binary stream, decompressing by its name."""
+    return scan_stream(open_decompressed(stream, compression_of(name)), with_data, result)
 
 
 def split_member_name(name: str) -> tuple[str, str]:

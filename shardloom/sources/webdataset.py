@@ -226,11 +226,11 @@ class WebDatasetReader(DataSourceReader):
     def read(self, partition: _ArchivePartition):
         def rows():
             for rel in partition.files:
-                content = fs.read_bytes(fs.join(self.path, rel))
-                for m in tar.archive_members(rel, content, self.with_data):
-                    key, ext = tar.split_member_name(m.name)
-                    row = (rel, m.name, key, ext, m.size, m.md5)
-                    yield row + (m.data,) if self.with_data else row
+                with fs.open_input(fs.join(self.path, rel)) as stream:
+                    for m in tar.file_members(rel, stream, self.with_data):
+                        key, ext = tar.split_member_name(m.name)
+                        row = (rel, m.name, key, ext, m.size, m.md5)
+                        yield row + (m.data,) if self.with_data else row
 
         yield from _member_batches(rows(), self.with_data)
 
