@@ -15,9 +15,9 @@ cross into Python workers:
     after a full decode; ``probes`` is ``"x,y;x,y"``.
 
 The classes ship as Java source. ``register_codec`` uses them directly when the jar is already on
-the classpath (``spark-submit --jars``); otherwise it compiles the source once per driver process
-with ``javac`` against Spark's own jars and adds the jar to the running session, which hands it
-to every executor.
+the classpath (``spark-submit --jars``); otherwise it compiles the source with ``javac`` against
+Spark's own jars (once per source version and driver machine) and adds the jar to the running
+session, which hands it to every executor.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from __future__ import annotations
 import glob
 import hashlib
 import os
+import shutil
 import subprocess
 import tempfile
 import threading
@@ -78,14 +79,20 @@ _registered_sessions: set[int] = set()
 def build_jar(target: str | None = None) -> str:
     """Compiles the codec into a jar and returns its path.
 
-    Without ``target`` the jar goes to a per-source-hash folder under the driver's temporary
-    directory and is reused by later calls in the same process.
+    Without ``target`` the jar is kept in the driver's temporary directory under the hash of the
+    Java source, so later sessions on the same machine reuse it; a jar is only ever renamed into
+    place complete.
     """
     global _built_jar
     source = JAVA_SOURCE.read_bytes()
     digest = hashlib.sha256(source).hexdigest()[:16]
-    if target is None and _built_jar and os.path.exists(_built_jar):
-        return _built_jar
+    cached = os.path.join(tempfile.gettempdir(), f"shardloom-codec-{digest}.jar")
+    if target is None:
+        if _built_jar and os.path.exists(_built_jar):
+            return _built_jar
+        if os.path.exists(cached):
+            _built_jar = cached
+            return cached
     import pyspark
 
     spark_jars = os.path.join(os.path.dirname(pyspark.__file__), "jars", "*")
@@ -98,16 +105,19 @@ def build_jar(target: str | None = None) -> str:
         check=True,
         capture_output=True,
     )
-    jar_path = target or os.path.join(work, f"shardloom-codec-{digest}.jar")
-    with zipfile.ZipFile(jar_path, "w", zipfile.ZIP_DEFLATED) as jar:
+    staged = os.path.join(work, "codec.jar")
+    with zipfile.ZipFile(staged, "w", zipfile.ZIP_DEFLATED) as jar:
         jar.writestr("META-INF/MANIFEST.MF", "Manifest-Version: 1.0\n")
         for root, _, files in os.walk(classes):
             for name in files:
                 full = os.path.join(root, name)
                 jar.write(full, os.path.relpath(full, classes))
+    final = target or cached
+    os.replace(staged, final)
+    shutil.rmtree(work, ignore_errors=True)
     if target is None:
-        _built_jar = jar_path
-    return jar_path
+        _built_jar = final
+    return final
 
 
 def _class_loadable(spark: SparkSession) -> bool:

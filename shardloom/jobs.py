@@ -42,19 +42,19 @@ SEED = 42
 
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "manifest")
+    return load(prepare(spark), data_dir, "manifest")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "image_files")
+    return load(prepare(spark), data_dir, "image_files")
 
 
 def _classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "class_labels")
+    return load(prepare(spark), data_dir, "class_labels")
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "shard_files")
+    return load(prepare(spark), data_dir, "shard_files")
 
 
 def _stored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -17,6 +17,7 @@ Plan, for a manifest M of labelled paths and a table F of stored files (path, co
 from __future__ import annotations
 
 import dataclasses
+import logging
 import math
 import uuid
 
@@ -35,6 +36,8 @@ from shardloom.sources import fs
 from shardloom.sources.manifest import to_records
 from shardloom.sources.webdataset import read_webdataset, write_webdataset
 
+log = logging.getLogger("shardloom.build")
+
 REJECTS_DIR = "_rejects"
 
 # A needed-path set known to be at most this many rows is broadcast to filter the stored files
@@ -206,6 +209,10 @@ def _build(spark, manifest, files, config, counts, scope, prefix, marker, scratc
         written[split] = written.get(split, 0) + n
     for split in counts:
         written.setdefault(split, 0)
+    log.info(
+        "build into %s wrote %s samples (%s) and rejected %d rows (%s)",
+        config.output_dir, sum(written.values()), written, rejected, rejects_path,
+    )
     return BuildResult(config.output_dir, counts, written, rejected, rejects_path, summary["files"])
 
 

@@ -251,6 +251,12 @@ class WebDatasetSource(DataSource):
         return WebDatasetWriter(dict(self.options), overwrite)
 
 
+def _prepare(df: DataFrame) -> None:
+    from shardloom.session import prepare
+
+    prepare(df.sparkSession)
+
+
 def register_data_source(spark: SparkSession) -> None:
     spark.dataSource.register(WebDatasetSource)
 
@@ -308,6 +314,7 @@ def archive_members(
 
         yield from _member_batches(rows(), keep_data)
 
+    _prepare(archives)
     source = archives.select(archives[path].alias("archive"), archives[content].alias("content"))
     return source.mapInArrow(scan_batches, MEMBER_SCHEMA_WITH_DATA if keep_data else MEMBER_SCHEMA)
 
@@ -348,12 +355,16 @@ def archive_checks(archives: DataFrame, path: str = "path", content: str = "cont
                 ),
             )
 
+    _prepare(archives)
     source = archives.select(archives[path].alias("archive"), archives[content].alias("content"))
     return source.mapInArrow(check_batches, SCAN_SCHEMA)
 
 
 def read_webdataset(spark: SparkSession, path: str, with_data: bool = False, published_only: bool = True) -> DataFrame:
     """Members of the archives published under ``path``."""
+    from shardloom.session import prepare
+
+    prepare(spark)
     return (
         spark.read.format("webdataset")
         .option("with_data", str(with_data).lower())
@@ -377,6 +388,7 @@ def write_webdataset(
 
     Rows must already be arranged one shard per partition (see ``route_to_shards``).
     """
+    _prepare(samples)
     (
         samples.select("split", "shard", "sample_key", "members")
         .write.format("webdataset")
