@@ -98,3 +98,22 @@ def test_equal_paths_share_a_split(spark):
     per_path = df.where(F.col("path").isNotNull()).groupBy("path").agg(F.countDistinct("split").alias("n"))
     assert per_path.where("n > 1").count() == 0
     assert df.where(F.col("path").isNull() & F.col("split").isNotNull()).count() == 0
+
+
+def test_manifest_sources_agree(spark, sf001):
+    from collections import Counter as C
+
+    from shardloom.sources.manifest import read_manifest
+    from shardloom.tables import table_path
+
+    from_files = read_manifest(spark, path=table_path(sf001, "manifest"))
+    from_files.createOrReplaceTempView("manifest_under_test")
+    from_table = read_manifest(spark, table="manifest_under_test")
+    from_query = read_manifest(spark, query="SELECT * FROM manifest_under_test")
+    rows = C(from_files.collect())
+    assert rows == C(from_table.collect()) == C(from_query.collect())
+    assert from_files.columns == [
+        "image_id", "label", "path", "label_index", "source", "confidence", "labelled_at", "added_at"
+    ]
+    with pytest.raises(ValueError):
+        read_manifest(spark, table="a", path="b")
