@@ -311,7 +311,7 @@ def image_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resize_pixel_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per decodable stored image and resize mode at 224: the source centre colour against the
-    output centre colour, bar colour where a bar is at least 16 pixels thick, and a verdict."""
+    output centre colour, bar colour where a bar is at least 16 pixels thick, and whether it passes."""
     from shardloom.operators.fidelity import resize_fidelity
 
     _ready(spark)

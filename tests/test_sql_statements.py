@@ -1,12 +1,12 @@
-"""Each job with a reference statement in SQL returns exactly what DuckDB computes from it."""
+"""Each job with an SQL statement of its result returns exactly what DuckDB computes from it."""
 
 import pytest
 
 from conftest import data_root, duckdb_rows, rows_multiset
 from shardloom import jobs
-from shardloom.sql import reference_sql
+from shardloom.sql import job_statements
 
-STATEMENTS = reference_sql()
+STATEMENTS = job_statements()
 
 
 def _folders():
@@ -18,7 +18,7 @@ def _folders():
 
 @pytest.mark.parametrize("folder", _folders())
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_sql_statement(spark, name, folder):
     data_dir = str(data_root() / folder)
     got = rows_multiset(getattr(jobs, name)(spark, data_dir).collect())
     want = rows_multiset(duckdb_rows(STATEMENTS[name], data_dir))
