@@ -10,9 +10,10 @@ HOT_KEY_ROWS = 200_000
 HOT_KEY_SALTS = 64
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """Keys carried by at least ``min_rows`` rows; at most rows / min_rows of them, so the list
-    is small enough to ship to every task."""
+def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> list:
+    """Keys carried by at least ``min_rows`` rows (``HOT_KEY_ROWS`` by default); at most
+    rows / min_rows of them, so the list is small enough to ship to every task."""
+    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return [r[0] for r in counts.where(F.col("_n") >= min_rows).select(key).collect()]
 

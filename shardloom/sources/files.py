@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from shardloom.config import READ_ERROR
 
 
+def _join_files(records: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Left join of records to one stored row per path, hot paths spread over salted groups."""
+    from shardloom.operators.joins import hot_keys, salted_join
+
+    hot = hot_keys(records, key)
+    return salted_join(records, stored, key, "left", F.xxhash64(F.monotonically_increasing_id()), hot)
+
+
 def fetch_digests(records: DataFrame, files: DataFrame, key: str = "path") -> DataFrame:
     """Each record with the length and md5 of the file whose path equals its own exactly.
 
@@ -22,7 +30,7 @@ def fetch_digests(records: DataFrame, files: DataFrame, key: str = "path") -> Da
         F.lit(True).alias("_found"),
     )
     return (
-        records.join(digests, key, "left")
+        _join_files(records, digests, key)
         .withColumn("error_code", F.when(F.col("_found").isNull(), F.lit(READ_ERROR)))
         .drop("_found")
     )
@@ -33,7 +41,7 @@ def fetch_images(records: DataFrame, files: DataFrame, key: str = "path") -> Dat
     ``error_code`` IMAGE_READ_EXCEPTION when there is none. Paths are compared byte for byte."""
     stored = files.select(F.col("path").alias(key), "content", F.lit(True).alias("_found"))
     return (
-        records.join(stored, key, "left")
+        _join_files(records, stored, key)
         .withColumn("error_code", F.when(F.col("_found").isNull(), F.lit(READ_ERROR)))
         .drop("_found")
     )

@@ -117,3 +117,17 @@ def test_manifest_sources_agree(spark, sf001):
     ]
     with pytest.raises(ValueError):
         read_manifest(spark, table="a", path="b")
+
+
+def test_hot_path_join_is_salted_and_complete(spark, monkeypatch):
+    from shardloom.operators import joins
+    from shardloom.sources.files import fetch_digests
+
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    rows = [("x", "shared.jpg", 1)] * 50 + [("y", "a.jpg", 2), ("z", "gone.jpg", 3), ("w", None, 4)]
+    records = spark.createDataFrame(rows, SCHEMA)
+    files = spark.createDataFrame([("shared.jpg", b"abc"), ("a.jpg", b"")], "path string, content binary")
+    out = fetch_digests(records, files)
+    assert "_salt" in out._jdf.queryExecution().analyzed().toString()
+    got = Counter((r["path"], r["byte_length"], r["error_code"]) for r in out.collect())
+    assert got == Counter({("shared.jpg", 3, None): 50, ("a.jpg", 0, None): 1, ("gone.jpg", None, "IMAGE_READ_EXCEPTION"): 1, (None, None, "IMAGE_READ_EXCEPTION"): 1})
