@@ -30,7 +30,8 @@ class BuildConfig:
     """Options of one dataset build.
 
     ``train_shards`` is also the shard count of a single-mode build. A shard count of 0 lets the
-    build choose one from the cluster's parallelism and the split's share of the rows.
+    build choose one from the cluster's parallelism and the split's share of the rows. Without a
+    table of stored files, the build reads each manifest path below ``base_dir``.
     """
 
     output_dir: str
@@ -49,6 +50,7 @@ class BuildConfig:
     suffix: str = ".tar"
     overwrite: bool = True
     max_pixels: int = DEFAULT_MAX_PIXELS
+    base_dir: str | None = None
 
     def validate(self) -> None:
         if not self.output_dir:

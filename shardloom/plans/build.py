@@ -33,6 +33,7 @@ from shardloom.operators.samples import route_to_shards, sample_members
 from shardloom.operators.sampling import assign_sample_keys, random_limit, shard_of, split_of
 from shardloom.session import checkpoint_root, default_parallelism, prepare
 from shardloom.sources import fs
+from shardloom.sources.files import read_stored_files
 from shardloom.sources.manifest import to_records
 from shardloom.sources.webdataset import read_webdataset, write_webdataset
 
@@ -90,7 +91,7 @@ def plan_rows(manifest: DataFrame, config: BuildConfig, counts: dict[str, int],
     )
 
 
-def render_needed(rows: DataFrame, files: DataFrame, config: BuildConfig) -> DataFrame:
+def render_needed(rows: DataFrame, files: DataFrame | None, config: BuildConfig) -> DataFrame:
     """path, jpeg, error for every stored file some selected row names, each rendered once.
 
     The distinct needed paths are counted first (a job over narrow rows). A set of at most
@@ -100,8 +101,14 @@ def render_needed(rows: DataFrame, files: DataFrame, config: BuildConfig) -> Dat
     """
     needed = rows.where(F.col("path").isNotNull()).select("path").distinct()
     count = needed.count()
+    parts = decode_partitions(rows.sparkSession, count)
+    if files is None:
+        if not config.base_dir:
+            raise ValueError("give a table of stored files or a base_dir to read them from")
+        stored = read_stored_files(needed.repartition(parts), config.base_dir)
+        rendered = prepare_images(stored, config.image_size, config.resize_mode, max_pixels=config.max_pixels)
+        return rendered.select("path", "jpeg", "error", F.lit(True).alias("found"))
     stored = files.select("path", "content")
-    parts = decode_partitions(files.sparkSession, count)
     if count <= BROADCAST_PATHS:
         scan_parts = stored._jdf.rdd().getNumPartitions()
         stored = stored.join(F.broadcast(needed), "path", "left_semi")
@@ -147,7 +154,7 @@ def build_outcomes(manifest: DataFrame, files: DataFrame, config: BuildConfig, s
 
 def build_dataset(
     manifest: DataFrame,
-    files: DataFrame,
+    files: DataFrame | None,
     config: BuildConfig,
     scope: str = "",
     prefix: str = "output",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.config import READ_ERROR
+from shardloom.sources import fs
 
 
 def _join_files(records: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -53,8 +54,6 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark's file scan skips zero-byte files, so those are added from the folder listing, with
     empty content, and rejected later like any other undecodable file.
     """
-    from shardloom.sources import fs
-
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     absolute = F.regexp_replace(F.col("path"), r"^file:/*", "/")
     root = "/" + folder.split("://", 1)[-1].removeprefix("file:").strip("/") + "/"
@@ -76,3 +75,45 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(b"").cast("binary").alias("content"),
     )
     return stored.unionByName(blank)
+
+
+# Output batches of files read from storage are cut at this many content bytes.
+_READ_BATCH_BYTES = 64 << 20
+
+
+def read_stored_files(paths: DataFrame, base_dir: str, key: str = "path") -> DataFrame:
+    """(path, content) for each distinct non-null path in ``paths`` that names a readable file
+    below ``base_dir`` on any file system ``pyarrow.fs`` reaches; unreadable paths give no row.
+
+    Each path is taken literally (no globbing) and read whole in the task that holds it, so a
+    build over a small part of a large store reads only the files it needs, without listing the
+    store. The result plugs into ``fetch_images`` and the build in place of a file listing.
+    """
+    import pyarrow as pa
+
+    from shardloom.session import prepare
+
+    prepare(paths.sparkSession)
+    root = base_dir.rstrip("/")
+
+    def read(batches):
+        out_paths: list[str] = []
+        out_content: list[bytes] = []
+        size = 0
+        for batch in batches:
+            for rel in batch.column(0).to_pylist():
+                try:
+                    data = fs.read_bytes(f"{root}/{rel}")
+                except (OSError, ValueError):
+                    continue
+                out_paths.append(rel)
+                out_content.append(data)
+                size += len(data)
+                if size >= _READ_BATCH_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array(out_paths, pa.string()), pa.array(out_content, pa.binary())], ["path", "content"])
+                    out_paths, out_content, size = [], [], 0
+        if out_paths:
+            yield pa.RecordBatch.from_arrays([pa.array(out_paths, pa.string()), pa.array(out_content, pa.binary())], ["path", "content"])
+
+    wanted = paths.where(F.col(key).isNotNull()).select(F.col(key).alias("path")).distinct()
+    return wanted.mapInArrow(read, "path string, content binary")

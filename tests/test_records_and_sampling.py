@@ -131,3 +131,25 @@ def test_hot_path_join_is_salted_and_complete(spark, monkeypatch):
     assert "_salt" in out._jdf.queryExecution().analyzed().toString()
     got = Counter((r["path"], r["byte_length"], r["error_code"]) for r in out.collect())
     assert got == Counter({("shared.jpg", 3, None): 50, ("a.jpg", 0, None): 1, ("gone.jpg", None, "IMAGE_READ_EXCEPTION"): 1, (None, None, "IMAGE_READ_EXCEPTION"): 1})
+
+
+def test_files_read_from_storage_by_literal_path(spark, scratch):
+    import os
+
+    from shardloom.sources.files import fetch_digests, read_stored_files
+
+    # Made-up stored files, one with a space and '*' in its name, one empty.
+    os.makedirs(os.path.join(scratch, "img"))
+    for name, data in (("img/a b*.jpg", b"12345"), ("img/empty.jpg", b"")):
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(data)
+    records = spark.createDataFrame(
+        [("x", "img/a b*.jpg", 1), ("y", "img/empty.jpg", 2), ("z", "img/missing.jpg", 3), ("w", "img", 4), ("v", None, 5)],
+        SCHEMA,
+    )
+    files = read_stored_files(records, scratch)
+    got = {r["path"]: (r["byte_length"], r["error_code"]) for r in fetch_digests(records, files).collect()}
+    assert got == {
+        "img/a b*.jpg": (5, None), "img/empty.jpg": (0, None), "img/missing.jpg": (None, "IMAGE_READ_EXCEPTION"),
+        "img": (None, "IMAGE_READ_EXCEPTION"), None: (None, "IMAGE_READ_EXCEPTION"),
+    }

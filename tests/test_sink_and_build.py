@@ -1,3 +1,4 @@
+import dataclasses
 import gzip
 import json
 import os
@@ -145,3 +146,19 @@ def test_build_refuses_bad_options(spark, scratch):
         build_dataset(manifest, files, BuildConfig(output_dir=""))
     with pytest.raises(ValueError):
         build_dataset(manifest, files, BuildConfig(output_dir=scratch, test_proportion=0.7, valid_proportion=0.7))
+
+
+def test_build_reads_files_from_storage(spark, scratch):
+    prepare(spark)
+    manifest, files = _build_inputs(spark)
+    store = os.path.join(scratch, "store")
+    for row in files.collect():
+        target = os.path.join(store, row["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as f:
+            f.write(row["content"])
+    out = os.path.join(scratch, "out")
+    config = BuildConfig(output_dir=out, train_shards=1, valid_shards=1, test_shards=1, image_size=16, base_dir=store)
+    result = build_dataset(manifest, None, config)
+    listed = build_dataset(manifest, files, dataclasses.replace(config, output_dir=os.path.join(scratch, "out2")))
+    assert (result.written, result.rejected) == (listed.written, listed.rejected)
