@@ -180,6 +180,16 @@ def manifest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(clean).unionByName(spark.read.parquet(quarantine))
 
 
+def image_split_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image ids whose paths the default split (0.1 / 0.1, seed 42) sends to different splits."""
+    return manifest_checks.image_split_conflicts(_manifest(spark, data_dir), 0.1, 0.1, SEED)
+
+
+def duplicate_image_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored files with identical bytes under different paths."""
+    return manifest_checks.duplicate_image_content(_files(spark, data_dir))
+
+
 def approx_distinct_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest_checks.approx_distinct_images(_manifest(spark, data_dir))
 
