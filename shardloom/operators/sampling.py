@@ -38,7 +38,7 @@ def number_copies(df: DataFrame, key: Column, name: str = "occurrence") -> DataF
         .withColumn("_salt", F.pmod(F.xxhash64(F.col("_mid")), F.lit(COPY_SALT_BUCKETS)).cast("int"))
     )
     local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_rk", "_salt").orderBy("_mid")))
-    sizes = local.groupBy("_rk", "_salt").agg(F.max("_local").alias("_n"))
+    sizes = tagged.groupBy("_rk", "_salt").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_rk").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_rk", "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
