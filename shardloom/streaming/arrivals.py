@@ -1,10 +1,11 @@
 """Structured Streaming jobs over manifest rows as they arrive.
 
-Each job is a ``readStream`` of manifest rows driven through ``foreachBatch``. A batch's output
-is written to a staging folder and renamed to ``batch-<id>`` in one step; a batch whose folder
-already exists is skipped. With the stream's own checkpoint this makes every job exactly-once
-across stops and restarts: a replayed batch never writes twice and no batch is lost. Final
-results are plain batch queries over the published batch folders.
+Counts are stateful streaming aggregations whose state lives in the query's checkpoint; their
+update-mode output and the shard builds go through ``foreachBatch``, where a batch's output is
+written to a staging folder and renamed to ``batch-<id>`` in one step, and a batch whose folder
+already exists is skipped. With the checkpoint this makes every job exactly-once across stops and
+restarts: a replayed batch never writes twice and no batch is lost. Side outputs use Spark's
+exactly-once Parquet file sink. Final results are batch queries over the published output.
 """
 
 from __future__ import annotations
@@ -58,72 +59,89 @@ def _run(stream: DataFrame, checkpoint: str, handle, available_now: bool):
     return query.start()
 
 
-LABEL_COUNT_SCHEMA = "day date, label_index bigint, on_time bigint, late bigint"
+def _latest(partials: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The last emitted value of every key: update-mode output holds a row per key and batch in
+    which the key changed, and the highest batch id carries the running total."""
+    return partials.groupBy(*keys).agg(*[F.max_by(v, "batch_id").cast("bigint").alias(v) for v in values])
+
+
+def _updates_sink(root: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), root, batch_id)
+
+    return handle
+
+
+LABEL_COUNT_SCHEMA = "day date, label_index bigint, on_time bigint, late bigint, batch_id bigint"
 LATE_ROW_SCHEMA = (
     "image_id string, label string, path string, label_index bigint, labelled_at timestamp, added_at timestamp"
 )
 
 
-def stream_label_arrivals(stream: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True):
-    """Per UTC labelling day and label_index, rows that arrived within a day of labelling and
-    rows that arrived later; late rows also go to a side output. Returns the running query."""
-    is_late = F.unix_micros("added_at") - F.unix_micros("labelled_at") > F.lit(DAY_MICROS)
-    counts_root = fs.join(output_dir, "counts")
-    late_root = fs.join(output_dir, "late")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_late", is_late)
-        partial = flagged.groupBy(utc_day(F.col("labelled_at")).alias("day"), "label_index").agg(
-            F.sum(F.when(~F.col("_late"), 1).otherwise(0)).cast("bigint").alias("on_time"),
-            F.sum(F.when(F.col("_late"), 1).otherwise(0)).cast("bigint").alias("late"),
-        )
-        write_batch_once(partial, counts_root, batch_id)
-        late_rows = flagged.where(F.col("_late")).select(
-            "image_id", "label", "path", "label_index", "labelled_at", "added_at"
-        )
-        write_batch_once(late_rows, late_root, batch_id)
+def stream_label_arrivals(stream: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True) -> list:
+    """Running counts per UTC labelling day and label_index of rows that arrived within a day of
+    being labelled (on time) and rows that arrived later, plus a side output of the late rows.
 
-    return _run(stream, checkpoint, handle, available_now)
+    The counts are a stateful streaming aggregation (state in the checkpoint, no watermark, so a
+    late row always updates its day, however late it arrives), emitted in update mode; the late
+    rows go to a Parquet file sink. Returns both running queries.
+    """
+    is_late = F.unix_micros("added_at") - F.unix_micros("labelled_at") > F.lit(DAY_MICROS)
+    flagged = stream.withColumn("_late", is_late)
+    counts = flagged.groupBy(utc_day(F.col("labelled_at")).alias("day"), "label_index").agg(
+        F.sum(F.when(~F.col("_late"), 1).otherwise(0)).cast("bigint").alias("on_time"),
+        F.sum(F.when(F.col("_late"), 1).otherwise(0)).cast("bigint").alias("late"),
+    )
+    counting = counts.writeStream.outputMode("update").foreachBatch(_updates_sink(fs.join(output_dir, "counts")))
+    counting = counting.option("checkpointLocation", fs.join(checkpoint, "counts"))
+    late = flagged.where(F.col("_late")).select("image_id", "label", "path", "label_index", "labelled_at", "added_at")
+    side = (
+        late.writeStream.format("parquet")
+        .option("path", fs.join(output_dir, "late"))
+        .option("checkpointLocation", fs.join(checkpoint, "late"))
+    )
+    if available_now:
+        counting, side = counting.trigger(availableNow=True), side.trigger(availableNow=True)
+    return [counting.start(), side.start()]
 
 
 def label_arrival_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     partials = read_batches(spark, fs.join(output_dir, "counts"), LABEL_COUNT_SCHEMA)
-    return partials.groupBy("day", "label_index").agg(
-        F.sum("on_time").cast("bigint").alias("on_time"), F.sum("late").cast("bigint").alias("late")
-    )
+    return _latest(partials, ["day", "label_index"], ["on_time", "late"])
 
 
 def late_rows(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_batches(spark, fs.join(output_dir, "late"), LATE_ROW_SCHEMA)
+    path = fs.join(output_dir, "late")
+    if not fs.exists(path):
+        return spark.createDataFrame([], LATE_ROW_SCHEMA)
+    return spark.read.schema(LATE_ROW_SCHEMA).parquet(path)
 
 
-FETCH_COUNT_SCHEMA = "window_start timestamp, rows bigint, fetchable bigint"
+FETCH_COUNT_SCHEMA = "window_start timestamp, rows bigint, fetchable bigint, batch_id bigint"
 
 
 def stream_fetch_monitor(
     stream: DataFrame, files: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True
-):
-    """Per UTC hour of arrival, rows naming a stored file and rows naming none. The stored paths
-    are a static table joined to every batch."""
+) -> list:
+    """Running counts per UTC hour of arrival (added_at) of rows that name a stored file and rows
+    that name none: a stream-static join with the stored paths, then a stateful aggregation per
+    hour emitted in update mode. No row is dropped for lateness. Returns the running query."""
     stored = files.select("path", F.lit(True).alias("_stored"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.select("path", "added_at").join(stored, "path", "left")
-        partial = joined.groupBy(hour_start(F.col("added_at")).alias("window_start")).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.when(F.col("_stored"), 1).otherwise(0)).cast("bigint").alias("fetchable"),
-        )
-        write_batch_once(partial, output_dir, batch_id)
-
-    return _run(stream, checkpoint, handle, available_now)
+    joined = stream.select("path", "added_at").join(stored, "path", "left")
+    counts = joined.groupBy(hour_start(F.col("added_at")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(F.col("_stored"), 1).otherwise(0)).cast("bigint").alias("fetchable"),
+    )
+    query = counts.writeStream.outputMode("update").foreachBatch(_updates_sink(output_dir))
+    query = query.option("checkpointLocation", checkpoint)
+    query = query.trigger(availableNow=True) if available_now else query
+    return [query.start()]
 
 
 def fetch_monitor_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     partials = read_batches(spark, output_dir, FETCH_COUNT_SCHEMA)
-    return (
-        partials.groupBy("window_start")
-        .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("fetchable").cast("bigint").alias("fetchable"))
-        .withColumn("missing", (F.col("rows") - F.col("fetchable")).cast("bigint"))
+    return _latest(partials, ["window_start"], ["rows", "fetchable"]).withColumn(
+        "missing", (F.col("rows") - F.col("fetchable")).cast("bigint")
     )
 
 
@@ -149,7 +167,7 @@ def stream_build_shards(
             marker=marker,
         )
 
-    return _run(stream, checkpoint, handle, available_now)
+    return [_run(stream, checkpoint, handle, available_now)]
 
 
 def streamed_samples(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def test_label_arrivals_resume_without_double_counting(spark, scratch):
     for step in range(2):
         spark.createDataFrame(_rows(step), SCHEMA).write.parquet(os.path.join(inbox, f"part-{step}"))
         stream = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(inbox)
-        arrivals.stream_label_arrivals(stream, out, checkpoint).awaitTermination()
+        for query in arrivals.stream_label_arrivals(stream, out, checkpoint):
+            query.awaitTermination()
     counts = {(r["day"].isoformat(), r["label_index"]): (r["on_time"], r["late"]) for r in arrivals.label_arrival_counts(spark, out).collect()}
     assert counts == {("2025-05-01", 1): (4, 0), ("2025-05-01", None): (2, 0), ("2025-04-28", 1): (0, 2)}
     assert arrivals.late_rows(spark, out).count() == 2
@@ -41,7 +42,8 @@ def test_fetch_monitor_counts_per_arrival_hour(spark, scratch):
     spark.createDataFrame(_rows(0), SCHEMA).write.parquet(inbox)
     files = spark.createDataFrame([("p1", b"x"), ("p3", b"y")], "path string, content binary")
     stream = spark.readStream.schema(SCHEMA).parquet(inbox)
-    arrivals.stream_fetch_monitor(stream, files, out, os.path.join(scratch, "cp")).awaitTermination()
+    for query in arrivals.stream_fetch_monitor(stream, files, out, os.path.join(scratch, "cp")):
+        query.awaitTermination()
     rows = {r["window_start"].hour: (r["rows"], r["fetchable"], r["missing"]) for r in arrivals.fetch_monitor_counts(spark, out).collect()}
     assert rows == {10: (3, 3, 0), 12: (1, 0, 1)}
 
