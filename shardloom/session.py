@@ -45,8 +45,8 @@ def _ship_package_by_value() -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run), a fresh local folder is set as the checkpoint
-    directory first.
+    A local session without one gets a fresh local folder as its checkpoint directory; a cluster
+    session without one is an error, since a machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -62,9 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc._jsc.sc().getCheckpointDir()
         if current.isDefined():
             return current.get().rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is unset: set it to a folder every executor shares (HDFS, S3, ...)"
+            )
         local = tempfile.mkdtemp(prefix="shardloom-checkpoints-")
         sc.setCheckpointDir(local)
-        log.warning("spark.checkpoint.dir is unset; using the local folder %s", local)
+        log.warning("spark.checkpoint.dir is unset; using the local folder %s for this local session", local)
         return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
