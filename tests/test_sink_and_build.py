@@ -162,3 +162,29 @@ def test_build_reads_files_from_storage(spark, scratch):
     result = build_dataset(manifest, None, config)
     listed = build_dataset(manifest, files, dataclasses.replace(config, output_dir=os.path.join(scratch, "out2")))
     assert (result.written, result.rejected) == (listed.written, listed.rejected)
+
+
+def test_failed_write_publishes_nothing(spark, scratch):
+    prepare(spark)
+
+    def always_fail(batches):
+        for batch in batches:
+            raise RuntimeError("made-up failure for the test")
+        yield from ()
+
+    samples = route_to_shards(_samples(spark, 10, 2), {"": 2})
+    with pytest.raises(Exception):
+        write_webdataset(samples.mapInArrow(always_fail, samples.schema), scratch, {"": 2})
+    assert _archives(scratch) == {}
+    assert not os.path.exists(os.path.join(scratch, "_SUCCESS"))
+    assert not os.path.exists(os.path.join(scratch, "_temporary")) or not os.listdir(os.path.join(scratch, "_temporary"))
+
+
+def test_builds_are_byte_for_byte_reproducible(spark, scratch):
+    prepare(spark)
+    manifest, files = _build_inputs(spark)
+    outs = [os.path.join(scratch, name) for name in ("a", "b")]
+    for out, parts in zip(outs, (1, 5)):
+        config = BuildConfig(output_dir=out, train_shards=2, valid_shards=1, test_shards=1, image_size=24)
+        build_dataset(manifest.repartition(parts), files, config)
+    assert _archives(outs[0]) == _archives(outs[1])
