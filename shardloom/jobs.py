@@ -483,18 +483,16 @@ def pack_documents_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document texts as ``.txt`` members in four archives, read back byte for byte."""
     _ready(spark)
     docs = load(spark, data_dir, "documents").where(F.col("text").isNotNull()).select("doc_id", "text")
-    record = F.to_json(F.struct(F.col("doc_id")))
-    from shardloom.operators.sampling import number_copies
-    from shardloom.functions.hashing import seeded_md5, uuid_form
-
-    numbered = number_copies(docs.withColumn("_rec", record), F.col("_rec"), "_copy")
-    row_id = F.concat(F.col("_rec"), F.lit("#"), F.col("_copy").cast("string"))
-    samples = numbered.select(
+    keyed = keys_for(docs, SEED, record=F.to_json(F.struct(F.col("doc_id"))))
+    samples = keyed.select(
         F.lit("").alias("split"),
-        uuid_form(seeded_md5("key", row_id, SEED)).alias("sample_key"),
-        seeded_md5("order", row_id, SEED).alias("order_hash"),
+        "sample_key",
+        "order_hash",
         F.create_map(
-            F.lit("txt"), F.encode(F.col("text"), "UTF-8"), F.lit("record"), F.encode(F.col("_rec"), "UTF-8")
+            F.lit("txt"),
+            F.encode(F.col("text"), "UTF-8"),
+            F.lit("record"),
+            F.encode(F.to_json(F.struct(F.col("doc_id"))), "UTF-8"),
         ).alias("members"),
     ).withColumn("shard", shard_of(F.col("sample_key"), F.lit(4), SEED))
     out = new_work_dir(spark, "documents-sink")

@@ -48,20 +48,24 @@ def number_copies(df: DataFrame, key: Column, name: str = "occurrence") -> DataF
     )
 
 
-def assign_sample_keys(records: DataFrame, seed: int = DEFAULT_SEED, scope: str = "") -> DataFrame:
-    """Adds ``row_id``, ``sample_key`` (UUID form) and ``order_hash`` to (label, path, label_index) rows.
+def assign_sample_keys(
+    records: DataFrame, seed: int = DEFAULT_SEED, scope: str = "", record: Column | None = None
+) -> DataFrame:
+    """Adds ``row_id``, ``sample_key`` (UUID form) and ``order_hash`` to each row.
 
-    ``row_id`` is the record JSON plus the copy number, so rows identical in every field still get
-    distinct keys; keys depend only on the seed and the rows' values. A non-empty ``scope`` (such
-    as a stream batch) keeps keys of separately keyed inputs apart.
+    ``row_id`` is the row's record (by default the JSON of label, path and label_index) plus its
+    copy number, so rows identical in every field still get distinct keys; keys depend only on the
+    seed and the rows' values. A non-empty ``scope`` (such as a stream batch) keeps keys of
+    separately keyed inputs apart.
     """
-    numbered = number_copies(records, record_json(), "_copy")
-    row_id = F.concat(F.lit(scope), record_json(), F.lit("#"), F.col("_copy").cast("string"))
+    record = record if record is not None else record_json()
+    numbered = number_copies(records.withColumn("_record", record), F.col("_record"), "_copy")
+    row_id = F.concat(F.lit(scope), F.col("_record"), F.lit("#"), F.col("_copy").cast("string"))
     return (
         numbered.withColumn("row_id", row_id)
         .withColumn("sample_key", uuid_form(seeded_md5("key", F.col("row_id"), seed)))
         .withColumn("order_hash", seeded_md5("order", F.col("row_id"), seed))
-        .drop("_copy")
+        .drop("_copy", "_record")
     )
 
 
