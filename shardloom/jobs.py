@@ -20,14 +20,12 @@ from shardloom.functions.formats import mime_type as mime_of
 from shardloom.functions.records import record_json as record_of
 from shardloom.operators import image_profile, images, manifest_checks, shard_audit
 from shardloom.operators.joins import hot_keys, salted_join
-from shardloom.operators.sampling import (
-    assign_sample_keys as keys_for,
-)
+from shardloom.operators.samples import route_to_shards, sample_members
+from shardloom.operators.sampling import assign_sample_keys as keys_for
 from shardloom.operators.sampling import random_limit as limit_rows
+from shardloom.operators.sampling import shard_of
 from shardloom.operators.sampling import shuffle_rows as positions_for
 from shardloom.operators.sampling import split_dataset as split_rows
-from shardloom.operators.samples import route_to_shards, sample_members
-from shardloom.operators.sampling import shard_of
 from shardloom.plans import build as builds
 from shardloom.plans import maintenance
 from shardloom.session import new_work_dir, prepare
