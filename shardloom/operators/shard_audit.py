@@ -178,7 +178,7 @@ def dataset_manifest_coverage(archives: DataFrame, manifest: DataFrame) -> DataF
     matched = samples.join(wanted, "_rid", "left_semi").groupBy("run").agg(F.count(F.lit(1)).alias("matched"))
     totals = samples.groupBy("run").agg(F.count(F.lit(1)).alias("samples"))
     paths = manifest.where(F.col("path").isNotNull()).select("path").distinct()
-    path_total = paths.agg(F.count(F.lit(1)).alias("_paths"))
+    path_total = paths.count()
     named = (
         samples.where(F.col("path").isNotNull())
         .select("run", "path")
@@ -192,7 +192,6 @@ def dataset_manifest_coverage(archives: DataFrame, manifest: DataFrame) -> DataF
         runs.join(totals, "run", "left")
         .join(matched, "run", "left")
         .join(named, "run", "left")
-        .crossJoin(F.broadcast(path_total))
         .select(
             "run",
             F.coalesce(F.col("samples"), F.lit(0)).cast("bigint").alias("samples"),
@@ -200,7 +199,7 @@ def dataset_manifest_coverage(archives: DataFrame, manifest: DataFrame) -> DataF
             (F.coalesce(F.col("samples"), F.lit(0)) - F.coalesce(F.col("matched"), F.lit(0)))
             .cast("bigint")
             .alias("unmatched"),
-            (F.col("_paths") - F.coalesce(F.col("_named"), F.lit(0))).cast("bigint").alias("paths_not_in_run"),
+            (F.lit(path_total) - F.coalesce(F.col("_named"), F.lit(0))).cast("bigint").alias("paths_not_in_run"),
         )
     )
 
