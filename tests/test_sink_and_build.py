@@ -188,3 +188,15 @@ def test_builds_are_byte_for_byte_reproducible(spark, scratch):
         config = BuildConfig(output_dir=out, train_shards=2, valid_shards=1, test_shards=1, image_size=24)
         build_dataset(manifest.repartition(parts), files, config)
     assert _archives(outs[0]) == _archives(outs[1])
+
+
+def test_salted_hot_paths_give_the_same_build(spark, scratch, monkeypatch):
+    from shardloom.operators import joins
+
+    prepare(spark)
+    manifest, files = _build_inputs(spark)
+    plain = build_dataset(manifest, files, BuildConfig(output_dir=os.path.join(scratch, "plain"), train_shards=2, valid_shards=1, test_shards=1, image_size=16))
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    salted = build_dataset(manifest, files, BuildConfig(output_dir=os.path.join(scratch, "salted"), train_shards=2, valid_shards=1, test_shards=1, image_size=16))
+    assert (plain.written, plain.rejected) == (salted.written, salted.rejected)
+    assert _archives(os.path.join(scratch, "plain")) == _archives(os.path.join(scratch, "salted"))
