@@ -73,7 +73,7 @@ def inspect(content: Column, probes: Column | str = "") -> Column:
 # Decoding costs milliseconds per image however small the file, so decode work is spread by
 # image count rather than by bytes: at least one partition per task slot, and no more than this
 # many images per partition.
-IMAGES_PER_TASK = 4000
+IMAGES_PER_TASK = 2000
 
 
 def decode_partitions(spark, images: int | None = None) -> int:

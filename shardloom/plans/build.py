@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shardloom.config import READ_ERROR, RESIZE_ERROR, BuildConfig
 from shardloom.functions.codec import register_codec
 from shardloom.functions.records import parse_record
-from shardloom.operators.images import decode_partitions, header, prepare_images
+from shardloom.operators.images import decode_partitions, header, prepare_images, spread_for_decode
 from shardloom.operators.joins import hot_keys, salted_join
 from shardloom.operators.samples import route_to_shards, sample_members
 from shardloom.operators.sampling import assign_sample_keys, random_limit, shard_of, split_of
@@ -45,6 +45,10 @@ REJECTS_DIR = "_rejects"
 # without shuffling their bytes.
 BROADCAST_PATHS = 100_000
 
+# When at least this share of the stored files is needed, every stored file is rendered in place
+# instead of semi-joining the file bytes with the needed paths.
+RENDER_IN_PLACE_SHARE = 0.8
+
 
 @dataclasses.dataclass(frozen=True)
 class BuildResult:
@@ -96,8 +100,9 @@ def render_needed(rows: DataFrame, files: DataFrame | None, config: BuildConfig)
 
     The distinct needed paths are counted first (a job over narrow rows). A set of at most
     ``BROADCAST_PATHS`` paths is broadcast to filter the file scan in place, and the surviving
-    files are spread for decoding; a larger set is joined by hashing both sides on the path into
-    as many partitions as decoding needs, so the file bytes are shuffled once.
+    files are spread for decoding. A larger set that covers most stored files renders every file
+    where it is read; otherwise both sides are hashed on the path into as many partitions as
+    decoding needs, so the needed file bytes are shuffled once.
     """
     needed = rows.where(F.col("path").isNotNull()).select("path").distinct()
     count = needed.count()
@@ -115,7 +120,13 @@ def render_needed(rows: DataFrame, files: DataFrame | None, config: BuildConfig)
         if scan_parts < parts:
             stored = stored.repartition(parts)
     else:
-        stored = stored.repartition(parts, "path").join(needed.repartition(parts, "path"), "path", "left_semi")
+        stored_count = files.count()
+        if count >= RENDER_IN_PLACE_SHARE * stored_count:
+            # Nearly every stored file is needed: render them where they are read and shuffle only
+            # the small JPEGs, rather than shuffling every file's bytes to filter out a few.
+            stored = spread_for_decode(stored, stored_count)
+        else:
+            stored = stored.repartition(parts, "path").join(needed.repartition(parts, "path"), "path", "left_semi")
     rendered = prepare_images(stored, config.image_size, config.resize_mode, max_pixels=config.max_pixels)
     return rendered.select("path", "jpeg", "error", F.lit(True).alias("found"))
 

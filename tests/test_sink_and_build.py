@@ -200,3 +200,18 @@ def test_salted_hot_paths_give_the_same_build(spark, scratch, monkeypatch):
     salted = build_dataset(manifest, files, BuildConfig(output_dir=os.path.join(scratch, "salted"), train_shards=2, valid_shards=1, test_shards=1, image_size=16))
     assert (plain.written, plain.rejected) == (salted.written, salted.rejected)
     assert _archives(os.path.join(scratch, "plain")) == _archives(os.path.join(scratch, "salted"))
+
+
+@pytest.mark.parametrize("share", [0.0, 2.0])
+def test_large_needed_sets_render_in_place_or_by_join(spark, scratch, monkeypatch, share):
+    from shardloom.plans import build
+
+    prepare(spark)
+    manifest, files = _build_inputs(spark)
+    config = BuildConfig(output_dir=os.path.join(scratch, "a"), train_shards=2, valid_shards=1, test_shards=1, image_size=16)
+    small = build_dataset(manifest, files, config)
+    monkeypatch.setattr(build, "BROADCAST_PATHS", 0)
+    monkeypatch.setattr(build, "RENDER_IN_PLACE_SHARE", share)
+    large = build_dataset(manifest, files, dataclasses.replace(config, output_dir=os.path.join(scratch, "b")))
+    assert (small.written, small.rejected) == (large.written, large.rejected)
+    assert _archives(os.path.join(scratch, "a")) == _archives(os.path.join(scratch, "b"))
