@@ -35,7 +35,7 @@ from shardloom.session import checkpoint_root, default_parallelism, prepare
 from shardloom.sources import fs
 from shardloom.sources.files import read_stored_files
 from shardloom.sources.manifest import to_records
-from shardloom.sources.webdataset import read_webdataset, write_webdataset
+from shardloom.sources.webdataset import published_files, read_webdataset, write_webdataset
 
 log = logging.getLogger("shardloom.build")
 
@@ -176,6 +176,8 @@ def build_dataset(
     spark = manifest.sparkSession
     prepare(spark)
     checkpoint_root(spark)
+    if not config.overwrite and not scope and published_files(config.output_dir):
+        raise FileExistsError(f"{config.output_dir} already holds archives; pass overwrite=True to replace them")
     counts = shard_counts(config, default_parallelism(spark))
     scratch = fs.join(checkpoint_root(spark), f"build-{uuid.uuid4().hex}")
     try:

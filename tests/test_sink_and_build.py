@@ -215,3 +215,12 @@ def test_large_needed_sets_render_in_place_or_by_join(spark, scratch, monkeypatc
     large = build_dataset(manifest, files, dataclasses.replace(config, output_dir=os.path.join(scratch, "b")))
     assert (small.written, small.rejected) == (large.written, large.rejected)
     assert _archives(os.path.join(scratch, "a")) == _archives(os.path.join(scratch, "b"))
+
+
+def test_build_without_overwrite_refuses_a_used_folder(spark, scratch):
+    prepare(spark)
+    manifest, files = _build_inputs(spark)
+    config = BuildConfig(output_dir=scratch, train_shards=1, valid_shards=1, test_shards=1, image_size=16, overwrite=False)
+    build_dataset(manifest, files, config)
+    with pytest.raises(FileExistsError):
+        build_dataset(manifest, files, config)
