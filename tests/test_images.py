@@ -109,3 +109,13 @@ def test_prepare_resolves_the_mode_exactly(files, caplog):
 def test_render_runs_once_per_row_under_filters(files):
     plan = images.resize_letterbox(files, 64, 64).where(F.col("error_code").isNull())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("image_render(") == 1
+
+
+def test_jpeg_cut_inside_its_pixel_data_still_decodes(spark, files):
+    encoded = images.encode_jpeg(files.where(F.col("path") == "bands.png")).select("jpeg").first()["jpeg"]
+    cut = bytes(encoded[: len(encoded) * 2 // 3])
+    df = spark.createDataFrame([("cut.jpg", cut)], "path string, content binary")
+    row = images.validate_images(df).first()
+    assert row["is_valid"] and row["error_code"] is None
+    sized = images.resize_letterbox(df, 64, 64).first()
+    assert (sized["src_width"], sized["src_height"], sized["out_width"]) == (300, 100, 64)

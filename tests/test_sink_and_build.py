@@ -224,3 +224,11 @@ def test_build_without_overwrite_refuses_a_used_folder(spark, scratch):
     build_dataset(manifest, files, config)
     with pytest.raises(FileExistsError):
         build_dataset(manifest, files, config)
+
+
+def test_single_build_uses_the_train_shard_count_only(spark, scratch):
+    prepare(spark)
+    manifest, files = _build_inputs(spark)
+    config = BuildConfig(output_dir=scratch, single_dataset=True, train_shards=2, valid_shards=9, image_size=16)
+    build_dataset(manifest, files, config)
+    assert sorted(_archives(scratch)) == ["output-00000-of-00002.tar", "output-00001-of-00002.tar"]
