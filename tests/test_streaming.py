@@ -54,3 +54,37 @@ def test_batch_folders_publish_once(spark, scratch):
     arrivals.write_batch_once(spark.range(100), scratch, 7)
     assert spark.read.parquet(arrivals.batch_folder(scratch, 7)).count() == 3
     assert fs.exists(arrivals.batch_folder(scratch, 7))
+
+
+def test_streamed_build_matches_a_batch_build(spark, scratch):
+    from collections import Counter
+
+    from imagedata import flat, png
+    from shardloom.config import BuildConfig
+    from shardloom.plans.build import build_dataset, read_samples
+    from shardloom.session import prepare
+
+    prepare(spark)
+    # Made-up storage and arrivals: two images, a missing file, and a repeated row.
+    files = spark.createDataFrame(
+        [("a.png", png(20, 10, flat((200, 0, 0)))), ("b.png", png(10, 20, flat((0, 200, 0))))], "path string, content binary"
+    )
+    rows = [(f"i{i}", "lab", p, 1, DAY, DAY + datetime.timedelta(hours=i)) for i, p in enumerate(["a.png", "b.png", "x.png", "a.png", "a.png"])]
+    inbox = os.path.join(scratch, "inbox")
+    out = os.path.join(scratch, "stream-out")
+    checkpoint = os.path.join(scratch, "stream-cp")
+    config = BuildConfig(output_dir=out, train_shards=1, valid_shards=1, test_shards=1, image_size=16)
+    for step, part in enumerate((rows[:2], rows[2:])):
+        spark.createDataFrame(part, SCHEMA).write.parquet(os.path.join(inbox, f"part-{step}"))
+        stream = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(inbox)
+        for query in arrivals.stream_build_shards(stream, files, config, checkpoint):
+            query.awaitTermination()
+    streamed = read_samples(spark, out).collect()
+    batch_out = os.path.join(scratch, "batch-out")
+    build_dataset(spark.createDataFrame(rows, SCHEMA), files, BuildConfig(output_dir=batch_out, image_size=16, train_shards=1, valid_shards=1, test_shards=1))
+    batch = read_samples(spark, batch_out).collect()
+    def fields(r):
+        return (r["split"], r["label"], r["path"], r["label_index"])
+
+    assert Counter(map(fields, streamed)) == Counter(map(fields, batch))
+    assert len({r["sample_key"] for r in streamed}) == len(streamed) == 4
