@@ -73,3 +73,45 @@ def test_thin_rejects_are_the_zero_box_rows(spark, sf01):
             w, h = size
             expected += ((h * 224) // w == 0) if h < w else ((w * 224) // h == 0)
     assert jobs.thin_image_rejects(spark, sf01).count() == expected
+
+
+def test_size_quantiles_lie_within_one_percent_of_rank(spark, sf01):
+    import math
+
+    stored = _stored("sf0.01")
+    values = {
+        "bytes": sorted(len(r["content"]) for r in stored),
+        "width": sorted(s[0] for s in map(_header_size, (r["content"] for r in stored)) if s),
+        "height": sorted(s[1] for s in map(_header_size, (r["content"] for r in stored)) if s),
+    }
+    rows = {r["measure"]: r for r in jobs.image_size_quantiles(spark, sf01).collect()}
+    assert set(rows) == set(values)
+    for measure, vals in values.items():
+        n = len(vals)
+        assert rows[measure]["n"] == n
+        for pct, col in ((25, "p25"), (50, "p50"), (75, "p75"), (99, "p99")):
+            target = math.ceil(pct / 100 * n)
+            got = rows[measure][col]
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_distinct_estimates_within_two_percent(spark):
+    from collections import defaultdict
+
+    for folder in ("sf0.01", "sf0.1"):
+        manifest = pq.read_table(str(data_root() / folder / "manifest.parquet"), columns=["source", "path", "image_id", "label_index"]).to_pylist()
+        exact = defaultdict(lambda: [0, set(), set(), set()])
+        for r in manifest:
+            e = exact[r["source"]]
+            e[0] += 1
+            for i, col in ((1, "path"), (2, "image_id"), (3, "label_index")):
+                if r[col] is not None:
+                    e[i].add(r[col])
+        rows = {r["source"]: r for r in jobs.approx_distinct_images(spark, str(data_root() / folder)).collect()}
+        assert set(rows) == set(exact)
+        for source, (n, paths, ids, labels) in exact.items():
+            row = rows[source]
+            assert row["rows"] == n
+            for got, want in ((row["paths"], len(paths)), (row["image_ids"], len(ids)), (row["labels"], len(labels))):
+                assert abs(got - want) <= 0.02 * want
