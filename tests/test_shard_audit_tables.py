@@ -77,3 +77,33 @@ def test_closed_copies_hold_the_same_members(spark, sf01):
     assert {r["path"]: r["members"] for r in rows} == expected
     assert all(r["now_finished"] for r in rows)
 
+
+
+def test_inventory_counts_files_and_promised_shards(spark, sf01):
+    import re
+    from collections import defaultdict
+
+    table = pq.read_table(str(data_root() / "sf0.01" / "shard_files.parquet"), columns=["path", "length"]).to_pylist()
+    expected = defaultdict(lambda: [0, 0, 0])
+    for r in table:
+        m = re.match(r"(datasets/run-[0-9a-f]+)/(?:_temporary/[^/]+/)?(?:(train|valid|test)/)?", r["path"])
+        key = (m.group(1), m.group(2))
+        promised = re.search(r"-of-([0-9]+)", r["path"])
+        e = expected[key]
+        e[0] = max(e[0], int(promised.group(1)))
+        if "_temporary/" not in r["path"]:
+            e[1] += 1
+            e[2] += r["length"]
+    rows = {(r["run"], r["split"]): r for r in jobs.shard_inventory(spark, sf01).collect()}
+    assert set(rows) == set(expected)
+    for key, (promised, present, size) in expected.items():
+        row = rows[key]
+        assert (row["expected_shards"], row["present_shards"], row["missing_shards"], row["bytes"]) == (promised, present, promised - present, size)
+
+
+def test_build_outcomes_add_up_to_the_manifest(spark, sf01):
+    counts = {r["outcome"]: r["rows"] for r in jobs.build_counts(spark, sf01).collect()}
+    manifest = pq.read_table(str(data_root() / "sf0.01" / "manifest.parquet"), columns=["path"]).num_rows
+    assert set(counts) == {"train", "valid", "test", "rejected"}
+    assert sum(counts.values()) == manifest
+    assert counts["rejected"] == jobs.drop_failed(spark, sf01).count()
