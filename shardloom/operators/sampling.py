@@ -17,9 +17,10 @@ from shardloom.functions.records import record_json
 # millions of times never lands in a single task.
 COPY_SALT_BUCKETS = 512
 
-# Limits up to this size keep the n smallest hashes with a distributed top-k (each task keeps n
-# rows); larger limits first find an exact hash threshold from a prefix histogram.
-TOP_K_LIMIT = 200_000
+# A distributed top-k keeps n rows in every task and merges them in one task, so it is used only
+# while n times the number of partitions stays below this many rows; larger limits first find an
+# exact hash threshold from a prefix histogram and move only the rows of one bucket.
+TOP_K_LIMIT = 2_000_000
 
 _HIST_DIGITS = 4
 
@@ -123,7 +124,8 @@ def random_limit(keyed: DataFrame, n: int, order: str = "order_hash") -> DataFra
     replacement. ``n <= 0`` keeps every row."""
     if n <= 0:
         return keyed
-    if n <= TOP_K_LIMIT:
+    parts = max(1, int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if n * parts <= TOP_K_LIMIT:
         return keyed.orderBy(order).limit(n)
     prefix = F.conv(F.substring(F.col(order), 1, _HIST_DIGITS), 16, 10).cast("int")
     counts = sorted(
