@@ -112,7 +112,7 @@ def render_needed(rows: DataFrame, files: DataFrame | None, config: BuildConfig)
             raise ValueError("give a table of stored files or a base_dir to read them from")
         stored = read_stored_files(needed.repartition(parts), config.base_dir)
         rendered = prepare_images(stored, config.image_size, config.resize_mode, max_pixels=config.max_pixels)
-        return rendered.select("path", "jpeg", "error", F.lit(True).alias("found"))
+        return rendered.select("path", "jpeg", F.col("jpeg").isNotNull().alias("rendered"), "error", F.lit(True).alias("found"))
     stored = files.select("path", "content")
     if count <= BROADCAST_PATHS:
         scan_parts = stored._jdf.rdd().getNumPartitions()
@@ -128,7 +128,7 @@ def render_needed(rows: DataFrame, files: DataFrame | None, config: BuildConfig)
         else:
             stored = stored.repartition(parts, "path").join(needed.repartition(parts, "path"), "path", "left_semi")
     rendered = prepare_images(stored, config.image_size, config.resize_mode, max_pixels=config.max_pixels)
-    return rendered.select("path", "jpeg", "error", F.lit(True).alias("found"))
+    return rendered.select("path", "jpeg", F.col("jpeg").isNotNull().alias("rendered"), "error", F.lit(True).alias("found"))
 
 
 def outcomes(rows: DataFrame, rendered: DataFrame) -> DataFrame:
@@ -136,11 +136,13 @@ def outcomes(rows: DataFrame, rendered: DataFrame) -> DataFrame:
     hot = hot_keys(rows, "path")
     joined = salted_join(rows, rendered, "path", "left", F.xxhash64("sample_key"), hot)
     fetch_failed = F.col("path").isNull() | F.col("found").isNull()
+    # The flag, not the JPEG bytes, decides the outcome, so the rejects never read image bytes.
+    render_failed = ~F.col("rendered")
     return (
-        joined.withColumn("stage", F.when(fetch_failed, F.lit("fetch")).when(F.col("jpeg").isNull(), F.lit("resize")))
+        joined.withColumn("stage", F.when(fetch_failed, F.lit("fetch")).when(render_failed, F.lit("resize")))
         .withColumn(
             "error_code",
-            F.when(fetch_failed, F.lit(READ_ERROR)).when(F.col("jpeg").isNull(), F.lit(RESIZE_ERROR)),
+            F.when(fetch_failed, F.lit(READ_ERROR)).when(render_failed, F.lit(RESIZE_ERROR)),
         )
         .withColumn(
             "error_message",
@@ -148,7 +150,7 @@ def outcomes(rows: DataFrame, rendered: DataFrame) -> DataFrame:
             .when(F.col("found").isNull(), F.lit("no stored file has this path"))
             .otherwise(F.col("error")),
         )
-        .drop("found", "error")
+        .drop("found", "error", "rendered")
     )
 
 
