@@ -4,7 +4,7 @@ import struct
 
 import pyarrow.parquet as pq
 
-from conftest import data_root
+from testsupport import data_root
 from shardloom import jobs
 
 

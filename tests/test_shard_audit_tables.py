@@ -8,7 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from conftest import data_root
+from testsupport import data_root
 from shardloom import jobs
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_root, duckdb_rows, rows_multiset
+from testsupport import data_root, duckdb_rows, rows_multiset
 from shardloom import jobs
 from shardloom.sql import job_statements
 
