@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +58,10 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     empty content, and rejected later like any other undecodable file.
     """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    absolute = F.regexp_replace(F.col("path"), r"^file:/*", "/")
-    root = "/" + folder.split("://", 1)[-1].removeprefix("file:").strip("/") + "/"
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
+    absolute = F.regexp_replace(F.col("path"), scheme, "/")
+    local = not re.match(scheme, folder)
+    root = "/" + re.sub(scheme, "", os.path.abspath(folder) if local else folder).strip("/") + "/"
     stored = raw.select(
         F.when(absolute.startswith(root), F.substring(absolute, len(root) + 1, 1 << 30))
         .otherwise(F.col("path"))
