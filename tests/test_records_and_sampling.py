@@ -153,3 +153,19 @@ def test_files_read_from_storage_by_literal_path(spark, scratch):
         "img/a b*.jpg": (5, None), "img/empty.jpg": (0, None), "img/missing.jpg": (None, "IMAGE_READ_EXCEPTION"),
         "img": (None, "IMAGE_READ_EXCEPTION"), None: (None, "IMAGE_READ_EXCEPTION"),
     }
+
+
+def test_folder_reader_gives_paths_relative_to_the_folder(spark, scratch, monkeypatch):
+    import os
+
+    from shardloom.sources.files import read_image_folder
+
+    # Made-up files, one empty, one in a nested folder with a space in its name.
+    for name, data in (("a.jpg", b"1"), ("sub dir/b.png", b"22"), ("empty.bmp", b"")):
+        os.makedirs(os.path.dirname(os.path.join(scratch, name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(data)
+    monkeypatch.chdir(os.path.dirname(scratch))
+    for folder in (scratch, os.path.basename(scratch)):
+        rows = {r["path"]: r["length"] for r in read_image_folder(spark, folder).collect()}
+        assert rows == {"a.jpg": 1, "sub dir/b.png": 2, "empty.bmp": 0}
