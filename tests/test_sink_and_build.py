@@ -232,3 +232,16 @@ def test_single_build_uses_the_train_shard_count_only(spark, scratch):
     config = BuildConfig(output_dir=scratch, single_dataset=True, train_shards=2, valid_shards=9, image_size=16)
     build_dataset(manifest, files, config)
     assert sorted(_archives(scratch)) == ["output-00000-of-00002.tar", "output-00001-of-00002.tar"]
+
+
+def test_long_names_and_empty_members_round_trip_through_the_sink(spark, scratch):
+    prepare(spark)
+    key = "k" * 130
+    df = spark.createDataFrame(
+        [("", key, {"image": b"", "record": b"{}", "txt": "é".encode()})], "split string, sample_key string, members map<string, binary>"
+    ).withColumn("shard", F.lit(0)).withColumn("order_hash", F.lit("0"))
+    write_webdataset(route_to_shards(df, {"": 1}), scratch, {"": 1})
+    rows = read_webdataset(spark, scratch, with_data=True).collect()
+    assert [(r["member_name"], r["data"]) for r in rows] == [
+        (f"{key}.image", b""), (f"{key}.record", b"{}"), (f"{key}.txt", "é".encode())
+    ]
