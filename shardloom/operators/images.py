@@ -75,12 +75,16 @@ def inspect(content: Column, probes: Column | str = "") -> Column:
 # many images per partition.
 IMAGES_PER_TASK = 2000
 
+# Upper bound on decode partitions: beyond this a shuffle's map-by-reduce block count, not the
+# decode work, becomes the cost, so larger inputs put more images in each partition instead.
+MAX_DECODE_PARTITIONS = 100_000
+
 
 def decode_partitions(spark, images: int | None = None) -> int:
     slots = max(1, int(spark.sparkContext.defaultParallelism))
     if images is None:
         return slots
-    return max(slots, -(-images // IMAGES_PER_TASK))
+    return max(slots, min(MAX_DECODE_PARTITIONS, -(-images // IMAGES_PER_TASK)))
 
 
 def spread_for_decode(files: DataFrame, images: int | None = None) -> DataFrame:
