@@ -10,12 +10,29 @@ HOT_KEY_ROWS = 200_000
 HOT_KEY_SALTS = 64
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> list:
+# Salted groups aim at this many rows each, between HOT_KEY_SALTS and MAX_SALTS groups.
+ROWS_PER_SALT = 1_000_000
+MAX_SALTS = 4096
+
+
+class HotKeys(list):
+    """Keys carried by many rows, with the number of salted groups their largest one needs."""
+
+    def __init__(self, keys, salts: int):
+        super().__init__(keys)
+        self.salts = salts
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> HotKeys:
     """Keys carried by at least ``min_rows`` rows (``HOT_KEY_ROWS`` by default); at most
-    rows / min_rows of them, so the list is small enough to ship to every task."""
+    rows / min_rows of them, so the list is small enough to ship to every task. ``salts`` grows
+    with the largest key so that each salted group holds about ``ROWS_PER_SALT`` rows."""
     min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.where(F.col("_n") >= min_rows).select(key).collect()]
+    rows = counts.where(F.col("_n") >= min_rows).select(key, "_n").collect()
+    largest = max((r[1] for r in rows), default=0)
+    salts = min(MAX_SALTS, max(HOT_KEY_SALTS, -(-largest // ROWS_PER_SALT)))
+    return HotKeys([r[0] for r in rows], salts)
 
 
 def salted_join(
@@ -25,7 +42,7 @@ def salted_join(
     how: str,
     salt_of: Column,
     hot: list,
-    salts: int = HOT_KEY_SALTS,
+    salts: int | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` where the right side has one row per key.
 
@@ -34,7 +51,9 @@ def salted_join(
     """
     if not hot:
         return left.join(right, key, how)
-    is_hot = F.col(key).isin(hot)
+    if salts is None:
+        salts = getattr(hot, "salts", HOT_KEY_SALTS)
+    is_hot = F.col(key).isin(list(hot))
     left_salted = left.withColumn("_salt", F.when(is_hot, F.pmod(salt_of, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     right_salted = right.withColumn(
         "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
