@@ -16,13 +16,13 @@ cross into Python workers:
 
 The classes ship as Java source. ``register_codec`` uses them directly when the jar is already on
 the classpath (``spark-submit --jars``); otherwise it compiles the source with ``javac`` against
-Spark's own jars (once per source version and driver machine) and adds the jar to the running
-session, which hands it to every executor.
+the class path of the running JVM (once per source version and driver machine) and adds the jar to
+the session, which hands it to every executor. ``ensure_codec`` does so on the first use of an image
+function, so sessions that never touch a pixel need no compiler.
 """
 
 from __future__ import annotations
 
-import glob
 import hashlib
 import os
 import shutil
@@ -73,10 +73,25 @@ FUNCTIONS = {
 
 _lock = threading.Lock()
 _built_jar: str | None = None
-_registered_sessions: set[int] = set()
 
+# Classes the source is compiled against; the jars that hold them make up the class path.
+_COMPILED_AGAINST = ("org.apache.spark.sql.Row", "org.apache.spark.sql.api.java.UDF1", "scala.collection.Seq")
 
-def build_jar(target: str | None = None) -> str:
+
+def jvm_class_path(spark: SparkSession) -> str:
+    """The running JVM's class path, led by the jars its Spark classes were really loaded from."""
+    jvm = spark.sparkContext._jvm
+    loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    entries = []
+    for name in _COMPILED_AGAINST:
+        source = jvm.java.lang.Class.forName(name, False, loader).getProtectionDomain().getCodeSource()
+        if source is not None:
+            entries.append(jvm.java.io.File(source.getLocation().toURI()).getPath())
+    entries += jvm.java.lang.System.getProperty("java.class.path").split(os.pathsep)
+    return os.pathsep.join(dict.fromkeys(e for e in entries if e))
+
+
+def build_jar(spark: SparkSession, target: str | None = None) -> str:
     """Compiles the codec into a jar and returns its path.
 
     Without ``target`` the jar is kept in the driver's temporary directory under the hash of the
@@ -93,18 +108,18 @@ def build_jar(target: str | None = None) -> str:
         if os.path.exists(cached):
             _built_jar = cached
             return cached
-    import pyspark
+    with tempfile.TemporaryDirectory(prefix=f"shardloom-codec-{digest}-") as work:
+        return _compile(jvm_class_path(spark), work, target or cached, keep=target is None)
+
 
-    spark_jars = os.path.join(os.path.dirname(pyspark.__file__), "jars", "*")
-    classpath = os.pathsep.join(glob.glob(spark_jars))
-    work = tempfile.mkdtemp(prefix=f"shardloom-codec-{digest}-")
+def _compile(class_path: str, work: str, final: str, keep: bool) -> str:
+    global _built_jar
     classes = os.path.join(work, "classes")
     os.makedirs(classes)
-    subprocess.run(
-        ["javac", "-nowarn", "-encoding", "UTF-8", "-cp", classpath, "-d", classes, str(JAVA_SOURCE)],
-        check=True,
-        capture_output=True,
-    )
+    command = ["javac", "-nowarn", "-encoding", "UTF-8", "-cp", class_path, "-d", classes, str(JAVA_SOURCE)]
+    compiled = subprocess.run(command, capture_output=True, text=True)
+    if compiled.returncode:
+        raise RuntimeError(f"javac could not compile {JAVA_SOURCE.name}:\n{compiled.stderr.strip()[:4000]}")
     staged = os.path.join(work, "codec.jar")
     with zipfile.ZipFile(staged, "w", zipfile.ZIP_DEFLATED) as jar:
         jar.writestr("META-INF/MANIFEST.MF", "Manifest-Version: 1.0\n")
@@ -112,10 +127,11 @@ def build_jar(target: str | None = None) -> str:
             for name in files:
                 full = os.path.join(root, name)
                 jar.write(full, os.path.relpath(full, classes))
-    final = target or cached
-    os.replace(staged, final)
-    shutil.rmtree(work, ignore_errors=True)
-    if target is None:
+    # Renamed into place complete, also when the target lies on another file system.
+    partial = f"{final}.{os.getpid()}.tmp"
+    shutil.copyfile(staged, partial)
+    os.replace(partial, final)
+    if keep:
         _built_jar = final
     return final
 
@@ -132,19 +148,23 @@ def _class_loadable(spark: SparkSession) -> bool:
 
 def register_codec(spark: SparkSession) -> None:
     """Makes ``image_header``, ``image_render`` and ``image_inspect`` callable in this session."""
-    key = id(spark._jsparkSession)
     with _lock:
-        if key in _registered_sessions:
+        if all(spark.catalog.functionExists(name) for name in FUNCTIONS):
             return
         if not _class_loadable(spark):
-            jar = spark.conf.get(JAR_CONF, None) or build_jar()
+            jar = spark.conf.get(JAR_CONF, None) or build_jar(spark)
             spark.sql(f"ADD JAR '{jar}'")
         for name, (cls, return_type) in FUNCTIONS.items():
             spark.udf.registerJavaFunction(name, f"{JAVA_PACKAGE}.{cls}", return_type)
-        _registered_sessions.add(key)
+
+
+def ensure_codec() -> None:
+    """Registers the image functions in the active session, on their first use."""
+    register_codec(SparkSession.active())
 
 
 if __name__ == "__main__":
     import sys
 
-    print(build_jar(sys.argv[1] if len(sys.argv) > 1 else None))
+    session = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+    print(build_jar(session, sys.argv[1] if len(sys.argv) > 1 else None))

@@ -21,6 +21,7 @@ from shardloom.config import (
     NOT_VALID_ERROR,
     RESIZE_ERROR,
 )
+from shardloom.functions.codec import ensure_codec
 from shardloom.functions.geometry import center_crop_box, letterbox_box
 
 log = logging.getLogger("shardloom.images")
@@ -35,6 +36,7 @@ def _int(v) -> Column:
 
 def header(content: Column) -> Column:
     """struct<width, height, channels> from the file header, without decoding pixels."""
+    ensure_codec()
     return F.call_function("image_header", content)
 
 
@@ -52,6 +54,7 @@ def render(
     sx, sy, sw, sh = source_box or none4
     cw, ch = canvas or (None, None)
     dx, dy, dw, dh = target_box or none4
+    ensure_codec()
     return F.call_function(
         "image_render",
         content,
@@ -67,6 +70,7 @@ def render(
 def inspect(content: Column, probes: Column | str = "") -> Column:
     """struct<valid, width, height, bands, error, pixels> after a full decode."""
     probes = probes if isinstance(probes, Column) else F.lit(probes)
+    ensure_codec()
     return F.call_function("image_inspect", content, probes)
 
 

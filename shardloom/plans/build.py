@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.config import READ_ERROR, RESIZE_ERROR, BuildConfig
-from shardloom.functions.codec import register_codec
 from shardloom.functions.records import parse_record
 from shardloom.operators.images import decode_partitions, header, prepare_images, spread_for_decode
 from shardloom.operators.joins import hot_keys, salted_join
@@ -251,7 +250,6 @@ def build_split_dataset(manifest: DataFrame, files: DataFrame, config: BuildConf
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
     """The published samples under ``path``: split, shard file name, sample_key, the parsed
     record and the decoded size of the image member."""
-    register_codec(spark)
     members = read_webdataset(spark, path, with_data=True)
     split = F.when(F.col("archive").contains("/"), F.substring_index(F.col("archive"), "/", 1))
     images = members.where(F.col("extension") == "image").select(

@@ -1,4 +1,4 @@
-"""Session set-up shared by every job: codec functions, the tar data source and scratch space."""
+"""Session set-up shared by every job: the tar data source and scratch space."""
 
 from __future__ import annotations
 
@@ -12,23 +12,17 @@ from pyspark.sql import SparkSession
 log = logging.getLogger("shardloom")
 
 _lock = threading.Lock()
-_prepared: set[int] = set()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Registers the image functions and the ``webdataset`` data source in this session."""
-    key = id(spark._jsparkSession)
-    with _lock:
-        if key in _prepared:
-            return spark
-    from shardloom.functions.codec import register_codec
+    """Registers the ``webdataset`` data source in this session and ships the package to its workers.
+
+    The image functions register themselves when they are first used (``functions/codec.py``).
+    """
     from shardloom.sources.webdataset import register_data_source
 
     _ship_package_by_value()
-    register_codec(spark)
     register_data_source(spark)
-    with _lock:
-        _prepared.add(key)
     return spark
 
 

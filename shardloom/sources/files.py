@@ -57,11 +57,12 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark's file scan skips zero-byte files, so those are added from the folder listing, with
     empty content, and rejected later like any other undecodable file.
     """
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
+    if not re.match(scheme, folder):
+        folder = os.path.abspath(folder)  # Spark would resolve it against the JVM's own directory
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     absolute = F.regexp_replace(F.col("path"), scheme, "/")
-    local = not re.match(scheme, folder)
-    root = "/" + re.sub(scheme, "", os.path.abspath(folder) if local else folder).strip("/") + "/"
+    root = "/" + re.sub(scheme, "", folder).strip("/") + "/"
     stored = raw.select(
         F.when(absolute.startswith(root), F.substring(absolute, len(root) + 1, 1 << 30))
         .otherwise(F.col("path"))

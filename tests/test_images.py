@@ -1,5 +1,8 @@
 """Image operators on made-up images: colour bands locate crops, bars and transparency."""
 
+import os
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +122,30 @@ def test_jpeg_cut_inside_its_pixel_data_still_decodes(spark, files):
     assert row["is_valid"] and row["error_code"] is None
     sized = images.resize_letterbox(df, 64, 64).first()
     assert (sized["src_width"], sized["src_height"], sized["out_width"]) == (300, 100, 64)
+
+
+def test_codec_compiles_against_the_running_jvm(spark, scratch):
+    from shardloom.functions.codec import build_jar, jvm_class_path
+
+    assert "jar" in jvm_class_path(spark)
+    target = os.path.join(scratch, "codec.jar")
+    assert build_jar(spark, target) == target
+    with zipfile.ZipFile(target) as jar:
+        assert any(name.endswith("ImageCodec$Header.class") for name in jar.namelist())
+
+
+def test_manifest_jobs_need_no_compiler(spark, sf001, monkeypatch):
+    from shardloom import jobs
+    from shardloom.functions import codec
+
+    monkeypatch.setattr(codec, "build_jar", lambda *a: pytest.fail("compiled for a manifest job"))
+    monkeypatch.setattr(codec, "register_codec", lambda *a: pytest.fail("registered for a manifest job"))
+    assert jobs.to_records(spark, sf001).count() > 0
+
+
+def test_compiler_messages_are_shown(spark, monkeypatch, scratch):
+    from shardloom.functions import codec
+
+    monkeypatch.setattr(codec, "jvm_class_path", lambda _: "")
+    with pytest.raises(RuntimeError, match="org.apache.spark"):
+        codec.build_jar(spark, os.path.join(scratch, "codec.jar"))
