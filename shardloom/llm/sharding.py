@@ -20,8 +20,8 @@ CELL_BITS = 16
 # A splitter may miss its exact place by this share of a shard's bytes.
 TOLERANCE = 0.001
 
-# Rows placed by one task; a shard is numbered by as many tasks as it needs.
-ROWS_PER_TASK = 200_000
+# Bytes placed by one task, about; a shard is numbered by as many tasks as it needs.
+TASK_BYTES = 64 << 20
 
 # Bytes that a row takes besides its text, in shards of any kind.
 ROW_BYTES = 8
@@ -110,7 +110,8 @@ def shard_by_bytes(docs: DataFrame, shards: int, tolerance: float = TOLERANCE) -
     splitters = find_splitters(sizes, shards, tolerance)
 
     # A shard's rows are dealt into parts by their id's hash; a part's slots follow the parts before.
-    parts = max(1, -(-sizes.count() // (shards * ROWS_PER_TASK)), spark.sparkContext.defaultParallelism // shards + 1)
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    parts = max(-(-total // (shards * TASK_BYTES)), spark.sparkContext.defaultParallelism // shards + 1)
     part = F.pmod(F.hash("_p.key"), F.lit(parts))
     counts = (
         sizes.select(F.struct("key").alias("_p"))
