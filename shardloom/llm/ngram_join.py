@@ -35,8 +35,8 @@ MAX_COMMON = 4_000_000
 # Largest set that may list subsets; beyond it their number explodes whatever the data.
 MAX_SMALL = 9
 
-# Shingles counted or matched by one task.
-TASK_SHINGLES = 3_000_000
+# Shingles that a task holds at once, when it sends them and when it counts or matches them.
+TASK_SHINGLES = 1_000_000
 
 # Ids up to this many are sent to every task to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -104,6 +104,20 @@ def _distinct_sets(column: pa.Array, seen: set[int]) -> Iterator[tuple[np.ndarra
         yield hashes[kept], np.repeat(np.arange(int(fresh.sum())), sizes[fresh]), keys[fresh]
 
 
+def _grouped(parts: Iterator[list[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
+    """Joins consecutive parts, column by column, into pieces of about ``size`` rows."""
+    held: list[list[np.ndarray]] = []
+    rows = 0
+    for part in parts:
+        held.append(part)
+        rows += len(part[0])
+        if rows >= size:
+            yield [np.concatenate(c) for c in zip(*held)]
+            held, rows = [], 0
+    if rows:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
 def _dealt(bucket: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
     """One row per bucket with that bucket's part of every column, as bytes."""
     order = np.argsort(bucket, kind="stable")
@@ -126,13 +140,11 @@ def common_shingles(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndar
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
-            held = [np.zeros(0, np.uint32)]
-            held += [(hashes >> np.uint64(32)).astype(np.uint32) for hashes, _, _ in _distinct_sets(batch.column(0), seen)]
-            halves, counts = np.unique(np.concatenate(held), return_counts=True)
-            if len(halves):
-                bucket = (halves.astype(np.uint64) * np.uint64(buckets)) >> np.uint64(32)
-                yield _dealt(bucket, [halves, np.minimum(counts, 65535).astype(np.uint16)], ["half", "count"])
+        parts = ((hashes >> np.uint64(32)).astype(np.uint32) for batch in batches for hashes, _, _ in _distinct_sets(batch.column(0), seen))
+        for held in _grouped(([part] for part in parts), 4 * TASK_SHINGLES):
+            halves, counts = np.unique(held[0], return_counts=True)
+            bucket = (halves.astype(np.uint64) * np.uint64(buckets)) >> np.uint64(32)
+            yield _dealt(bucket, [halves, np.minimum(counts, 65535).astype(np.uint16)], ["half", "count"])
 
     def add(table: pa.Table) -> pa.Table:
         halves, counts = _joined(table, "half", np.uint32), _joined(table, "count", np.uint16)
@@ -207,13 +219,11 @@ def _meetings(texts: DataFrame, buckets: int, common, counts, small: int) -> Dat
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
-            held = [_signatures(*part, *shared.value, small) for part in _distinct_sets(batch.column(0), seen) if len(part[2])]
-            if held:
-                sig, key, n, place, known = (np.concatenate(c) for c in zip(*held))
-                # Common signatures need no partner to show that they are shared: they are spread by set.
-                bucket = np.where(known, buckets + key % np.uint64(buckets), sig % np.uint64(buckets)).astype(np.int64)
-                yield _dealt(bucket, [c.astype(k) for c, k in zip((sig, key, n, place), kinds)], names)
+        sets = (part for batch in batches for part in _distinct_sets(batch.column(0), seen) if len(part[2]))
+        for sig, key, n, place, known in _grouped((_signatures(*part, *shared.value, small) for part in sets), TASK_SHINGLES):
+            # Common signatures need no partner to show that they are shared: they are spread by set.
+            bucket = np.where(known, buckets + key % np.uint64(buckets), sig % np.uint64(buckets)).astype(np.int64)
+            yield _dealt(bucket, [c.astype(k) for c, k in zip((sig, key, n, place), kinds)], names)
 
     def match(table: pa.Table) -> pa.Table:
         sig, key, n, place = (_joined(table, name, kind) for name, kind in zip(names, kinds))
