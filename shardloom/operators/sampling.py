@@ -13,9 +13,8 @@ from shardloom.config import DEFAULT_SEED
 from shardloom.functions.hashing import seeded_md5, seeded_u32, seeded_unit, uuid_form
 from shardloom.functions.records import record_json
 
-# Copies of one record are numbered in this many salted groups, so that a record repeated
-# millions of times never lands in a single task.
-COPY_SALT_BUCKETS = 512
+# The copies of one row are written out in runs of this many, so that no array grows with their number.
+COPY_RUN = 100_000
 
 # A distributed top-k keeps n rows in every task and merges them in one task, so it is used only
 # while n times the number of partitions stays below this many rows; larger limits first find an
@@ -25,28 +24,25 @@ TOP_K_LIMIT = 2_000_000
 _HIST_DIGITS = 4
 
 
-def number_copies(df: DataFrame, key: Column, name: str = "occurrence") -> DataFrame:
-    """Adds ``name``: 1..k over the k rows sharing ``key``.
+def number_copies(df: DataFrame, key: Column | None = None, name: str = "occurrence") -> DataFrame:
+    """Adds ``name``: 1..k over the k rows sharing ``key`` (by default, all columns).
 
-    Rows with equal keys are interchangeable, so which copy gets which number is free; only the
-    set {1..k} matters. The copies are numbered inside salted groups whose sizes are then
-    prefix-summed per key, so no task ever holds all copies of a hot key.
+    Equal rows are counted in one aggregation and written out again with their numbers, so a row
+    repeated millions of times is a single counted row on the way, and neither the order nor the
+    partitioning of ``df`` matters. Different rows with the same key take consecutive ranges.
     """
-    mid = F.monotonically_increasing_id()
-    tagged = (
-        df.withColumn("_rk", key)
-        .withColumn("_mid", mid)
-        .withColumn("_salt", F.pmod(F.xxhash64(F.col("_mid")), F.lit(COPY_SALT_BUCKETS)).cast("int"))
-    )
-    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_rk", "_salt").orderBy("_mid")))
-    sizes = tagged.groupBy("_rk", "_salt").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_rk").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_rk", "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        local.join(offsets, ["_rk", "_salt"])
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_rk", "_mid", "_salt", "_local", "_offset")
-    )
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    if key is None:
+        before = F.lit(0).cast("bigint")
+    else:
+        earlier = Window.partitionBy("_key").orderBy(F.sha2(F.to_json(F.struct(*df.columns)), 256))
+        counted = counted.withColumn("_key", key)
+        before = F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    first = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"), F.lit(COPY_RUN).cast("bigint")))
+    runs = counted.withColumn("_before", before).withColumn("_first", first)
+    last = F.least(F.col("_n"), F.col("_first") + (COPY_RUN - 1))
+    copies = runs.withColumn("_copy", F.explode(F.sequence("_first", last)))
+    return copies.select(*df.columns, (F.col("_before") + F.col("_copy")).alias(name))
 
 
 def assign_sample_keys(
@@ -59,14 +55,15 @@ def assign_sample_keys(
     seed and the rows' values. A non-empty ``scope`` (such as a stream batch) keeps keys of
     separately keyed inputs apart.
     """
+    whole = record is None and set(records.columns) <= {"label", "path", "label_index"}
     record = record if record is not None else record_json()
-    numbered = number_copies(records.withColumn("_record", record), F.col("_record"), "_copy")
-    row_id = F.concat(F.lit(scope), F.col("_record"), F.lit("#"), F.col("_copy").cast("string"))
+    numbered = number_copies(records, None if whole else record, "_copy")
+    row_id = F.concat(F.lit(scope), record, F.lit("#"), F.col("_copy").cast("string"))
     return (
         numbered.withColumn("row_id", row_id)
         .withColumn("sample_key", uuid_form(seeded_md5("key", F.col("row_id"), seed)))
         .withColumn("order_hash", seeded_md5("order", F.col("row_id"), seed))
-        .drop("_copy", "_record")
+        .drop("_copy")
     )
 
 
@@ -96,26 +93,27 @@ def split_dataset(
     return records.withColumn("split", split_of(F.col(key), test, valid, seed))
 
 
+def _bucket(order: str) -> Column:
+    return F.conv(F.substring(F.col(order), 1, _HIST_DIGITS), 16, 10).cast("int")
+
+
 def shuffle_rows(keyed: DataFrame, order: str = "order_hash") -> DataFrame:
-    """Adds ``position`` 1..n in the order of ``order``, with a distributed sort.
+    """Adds ``position`` 1..n in the order of ``order``, a hexadecimal hash.
 
-    The rows are range-partitioned and sorted on the hash; each partition's row count is
-    prefix-summed into an offset (one small row per partition), so no step needs a single task.
+    Rows fall into 65 536 buckets by the hash's leading digits. Each bucket is ordered on its own and
+    starts where the counts of the buckets before it end, so no step needs a single task, and a row's
+    position follows from the values alone.
     """
-    spark = keyed.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = keyed.repartitionByRange(parts, order).sortWithinPartitions(order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_mid"), 33)
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
+    sizes = keyed.groupBy(_bucket(order).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
     return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn("position", (F.col("_offset") + local + 1).cast("bigint"))
-        .drop("_mid", "_part", "_offset")
+        keyed.withColumn("_bucket", _bucket(order))
+        .withColumn("_within", within)
+        .join(F.broadcast(offsets), "_bucket")
+        .withColumn("position", (F.col("_offset") + F.col("_within")).cast("bigint"))
+        .drop("_bucket", "_within", "_offset")
     )
 
 
@@ -127,7 +125,7 @@ def random_limit(keyed: DataFrame, n: int, order: str = "order_hash") -> DataFra
     parts = max(1, int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if n * parts <= TOP_K_LIMIT:
         return keyed.orderBy(order).limit(n)
-    prefix = F.conv(F.substring(F.col(order), 1, _HIST_DIGITS), 16, 10).cast("int")
+    prefix = _bucket(order)
     counts = sorted(
         (r["_b"], r["_n"]) for r in keyed.groupBy(prefix.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect()
     )

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardloom.functions.records import record_json
-from shardloom.operators.sampling import assign_sample_keys, random_limit, shuffle_rows, split_dataset
+from shardloom.operators.sampling import assign_sample_keys, number_copies, random_limit, shuffle_rows, split_dataset
 from shardloom.sources.manifest import to_records
 
 ROWS = [
@@ -66,6 +66,29 @@ def test_shuffle_positions_are_a_stable_permutation(spark):
     assert Counter(a) == Counter(b)
 
 
+def test_order_and_joins_of_the_manifest_change_no_key(spark):
+    rows = [(f"l{i % 40}", f"p{i % 900}", i % 7) for i in range(30_000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    plain = Counter(r[0] for r in assign_sample_keys(df).select("sample_key").collect())
+    assert len(plain) == len(rows)
+    labels = df.select("label").distinct()
+    for same in (df.orderBy("path"), df.orderBy(F.rand()), df.repartition(13), df.join(labels, "label").select(*df.columns)):
+        assert Counter(r[0] for r in assign_sample_keys(same).select("sample_key").collect()) == plain
+
+
+def test_many_rows_get_each_position_once(spark):
+    df = assign_sample_keys(spark.range(20_000).selectExpr("'l' label", "cast(id as string) path", "id % 5 label_index"))
+    runs = [{r[0]: r[1] for r in shuffle_rows(df.repartition(n)).select("position", "path").collect()} for n in (3, 11)]
+    assert sorted(runs[0]) == list(range(1, 20_001))
+    assert runs[0] == runs[1]
+
+
+def test_copies_with_further_columns_share_one_numbering(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "c")]
+    df = number_copies(spark.createDataFrame(rows, "id int, text string"), F.col("id"), "copy")
+    assert sorted((r["id"], r["copy"]) for r in df.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1)]
+
+
 @pytest.mark.parametrize("n", [0, -1, 10_000])
 def test_random_limit_keeps_everything_when_not_limiting(spark, n):
     df = assign_sample_keys(spark.createDataFrame(ROWS, SCHEMA))
