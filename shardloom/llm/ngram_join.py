@@ -141,7 +141,7 @@ def common_shingles(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndar
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         parts = ((hashes >> np.uint64(32)).astype(np.uint32) for batch in batches for hashes, _, _ in _distinct_sets(batch.column(0), seen))
-        for held in _grouped(([part] for part in parts), 4 * TASK_SHINGLES):
+        for held in _grouped(([part] for part in parts), 2 * TASK_SHINGLES):
             halves, counts = np.unique(held[0], return_counts=True)
             bucket = (halves.astype(np.uint64) * np.uint64(buckets)) >> np.uint64(32)
             yield _dealt(bucket, [halves, np.minimum(counts, 65535).astype(np.uint16)], ["half", "count"])

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts are scanned in slices of about this many bytes, which bounds the scratch arrays.
-SLICE_BYTES = 4 << 20
+# Texts are scanned in slices of about this many bytes. The scratch arrays take some 50 times as much.
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -36,8 +36,12 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
 
     A run ends once it holds ``slice_bytes``; a longer text makes a run of its own.
     """
-    column = pc.fill_null(column, "").cast(pa.large_string())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    if column.null_count:
+        column = pc.fill_null(column, "")
+    if not len(column):
+        return
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    offsets = np.frombuffer(column.buffers()[1], width)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0

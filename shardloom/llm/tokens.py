@@ -15,10 +15,10 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from shardloom.llm.textscan import segment_hashes, text_slices
+from shardloom.llm.textscan import SLICE_BYTES, segment_hashes, text_slices
 
 # Ids kept per worker; once more distinct chunks than this were seen, only the latest stay.
-CACHED_CHUNKS = 1_500_000
+CACHED_CHUNKS = 1_200_000
 
 # First bytes of the UTF-8 characters that include non-ASCII white space; no chunk starts there.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -68,13 +68,13 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.starts = np.zeros(0, np.int32)
+        self.lengths = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def encode(self, column: pa.Array):
         """Yields (first row, ids, offsets): text i of the run has ids[offsets[i]:offsets[i + 1]]."""
-        for row, data, offsets in text_slices(column):
+        for row, data, offsets in text_slices(column, 2 * SLICE_BYTES):
             yield row, *self._encode_slice(data, offsets)
 
     def _encode_slice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +91,8 @@ class TextEncoder:
         hashes = segment_hashes(data, starts, ends)
         unique, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         where = self._find(unique, raw, starts[first], ends[first])
-        lengths = self.lengths[where][inverse]
-        sources = self.starts[where][inverse]
+        lengths = self.lengths[where][inverse].astype(np.int64)
+        sources = self.starts[where][inverse].astype(np.int64)
         before = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.repeat(sources - before[:-1], lengths) + np.arange(before[-1])]
         return ids, before[np.searchsorted(starts, offsets)]
@@ -108,11 +108,10 @@ class TextEncoder:
             new = ~known
             ids, lengths = self._encode_chunks([raw[a:b].decode("utf-8") for a, b in zip(starts[new].tolist(), ends[new].tolist())])
             begins = len(self.ids) + np.cumsum(lengths) - lengths
-            hashes = np.concatenate((self.hashes, unique[new]))
-            order = np.argsort(hashes, kind="stable")
-            self.hashes = hashes[order]
-            self.starts = np.concatenate((self.starts, begins))[order]
-            self.lengths = np.concatenate((self.lengths, lengths))[order]
+            places = np.searchsorted(self.hashes, unique[new])
+            self.hashes = np.insert(self.hashes, places, unique[new])
+            self.starts = np.insert(self.starts, places, begins)
+            self.lengths = np.insert(self.lengths, places, lengths)
             self.ids = np.concatenate((self.ids, ids))
             at = np.searchsorted(self.hashes, unique)
         return at
