@@ -89,7 +89,8 @@ _READ_BATCH_BYTES = 64 << 20
 
 def read_stored_files(paths: DataFrame, base_dir: str, key: str = "path") -> DataFrame:
     """(path, content) for each distinct non-null path in ``paths`` that names a readable file
-    below ``base_dir`` on any file system ``pyarrow.fs`` reaches; unreadable paths give no row.
+    below ``base_dir`` on any file system ``pyarrow.fs`` reaches. Paths that name no file give no row;
+    a file that exists but cannot be read fails the task.
 
     Each path is taken literally (no globbing) and read whole in the task that holds it, so a
     build over a small part of a large store reads only the files it needs, without listing the
@@ -110,7 +111,11 @@ def read_stored_files(paths: DataFrame, base_dir: str, key: str = "path") -> Dat
             for rel in batch.column(0).to_pylist():
                 try:
                     data = fs.read_bytes(f"{root}/{rel}")
-                except (OSError, ValueError):
+                except ValueError:  # not a possible file name
+                    continue
+                except OSError:
+                    if fs.is_file(f"{root}/{rel}"):
+                        raise  # the file is there, so the task fails and is tried again
                     continue
                 out_paths.append(rel)
                 out_content.append(data)

@@ -6,6 +6,7 @@ whatever the file name's extension.
 
 from __future__ import annotations
 
+import errno
 import os
 
 from pyarrow import fs as pafs
@@ -39,6 +40,17 @@ def exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
+def is_file(path: str) -> bool:
+    """Whether a file stands at ``path``; a storage error is raised, not taken for an answer."""
+    fs, p = resolve(path)
+    try:
+        return fs.get_file_info(p).type == pafs.FileType.File
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG:
+            return False
+        raise
+
+
 def list_files(path: str) -> list[tuple[str, int]]:
     """Every file below ``path`` as (path relative to it, size)."""
     fs, root = resolve(path)

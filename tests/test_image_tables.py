@@ -1,5 +1,7 @@
 """Image jobs over the stored file table, checked against independent Python header reads."""
 
+import os
+
 import struct
 
 import pyarrow.parquet as pq
@@ -115,3 +117,12 @@ def test_distinct_estimates_within_two_percent(spark):
             assert row["rows"] == n
             for got, want in ((row["paths"], len(paths)), (row["image_ids"], len(ids)), (row["labels"], len(labels))):
                 assert abs(got - want) <= 0.02 * want
+
+
+def test_only_a_missing_file_counts_as_missing(scratch):
+    from shardloom.sources import fs
+
+    present = os.path.join(scratch, "present.jpg")
+    open(present, "wb").write(b"x")
+    assert fs.is_file(present) and not fs.is_file(present + ".missing") and not fs.is_file(scratch)
+    assert not fs.is_file(os.path.join(scratch, "n" * 300))
