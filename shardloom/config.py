@@ -18,10 +18,6 @@ LETTERBOX = "letterbox"
 
 SPLITS = ("train", "valid", "test")
 
-# Images larger than this many pixels are rejected before decoding, so that a small file whose
-# header claims a huge size cannot exhaust an executor.
-DEFAULT_MAX_PIXELS = 50_000_000
-
 COMPRESSION_EXTENSIONS = {"gzip": ".gz", "bzip2": ".bz2", "zstd": ".zst", "deflate": ".deflate"}
 
 
@@ -49,7 +45,6 @@ class BuildConfig:
     compression: str | None = None
     suffix: str = ".tar"
     overwrite: bool = True
-    max_pixels: int = DEFAULT_MAX_PIXELS
     base_dir: str | None = None
 
     def validate(self) -> None:

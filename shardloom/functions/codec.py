@@ -6,7 +6,7 @@ cross into Python workers:
 
 ``image_header(content)``
     ``struct<width int, height int, channels int>`` read from the file header only.
-``image_render(content, sx, sy, sw, sh, canvas_w, canvas_h, dx, dy, dw, dh, smooth, background, max_pixels)``
+``image_render(content, sx, sy, sw, sh, canvas_w, canvas_h, dx, dy, dw, dh, smooth, background)``
     ``struct<jpeg binary, src_width int, src_height int, error string>``: draws the source box
     into the destination box of a ``canvas_w x canvas_h`` RGB canvas filled with ``background``
     (``0xRRGGBB``) and encodes it as a JPEG.

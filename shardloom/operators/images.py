@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shardloom.config import (
     CENTER_CROP,
-    DEFAULT_MAX_PIXELS,
     ENCODE_ERROR,
     LETTERBOX,
     NOT_VALID_ERROR,
@@ -47,7 +46,6 @@ def render(
     target_box: tuple | None,
     smooth: bool,
     background: int,
-    max_pixels: int = DEFAULT_MAX_PIXELS,
 ) -> Column:
     """struct<jpeg, src_width, src_height, error>; a None box means the whole image or canvas."""
     none4 = (None, None, None, None)
@@ -63,7 +61,6 @@ def render(
         _int(dx), _int(dy), _int(dw), _int(dh),
         F.lit(bool(smooth)),
         F.lit(int(background)).cast("int"),
-        F.lit(int(max_pixels)).cast("bigint"),
     )
 
 
@@ -148,7 +145,7 @@ def _finish(df: DataFrame, error_code: str) -> DataFrame:
 
 
 def resize_letterbox(
-    files: DataFrame, width: int = 224, height: int = 224, content: str = "content", max_pixels: int = DEFAULT_MAX_PIXELS
+    files: DataFrame, width: int = 224, height: int = 224, content: str = "content"
 ) -> DataFrame:
     """Scales each image to fit width x height keeping its aspect ratio, centred on black, as JPEG.
 
@@ -163,14 +160,13 @@ def resize_letterbox(
         (F.col("box_x"), F.col("box_y"), F.col("box_width"), F.col("box_height")),
         smooth=True,
         background=BLACK,
-        max_pixels=max_pixels,
     )
     out = _finish(_once(sized, "_r", F.when(F.col("width").isNotNull(), r)), RESIZE_ERROR)
     return out.withColumn("mode_applied", F.lit(LETTERBOX))
 
 
 def resize_center_crop(
-    files: DataFrame, width: int = 224, height: int = 224, content: str = "content", max_pixels: int = DEFAULT_MAX_PIXELS
+    files: DataFrame, width: int = 224, height: int = 224, content: str = "content"
 ) -> DataFrame:
     """Cuts the largest centred square and scales it to width x height (nearest pixel), drawn as
     RGB over white, as JPEG."""
@@ -182,34 +178,28 @@ def resize_center_crop(
         (0, 0, width, height),
         smooth=False,
         background=WHITE,
-        max_pixels=max_pixels,
     )
     out = _finish(_once(sized, "_r", F.when(F.col("width").isNotNull(), r)), RESIZE_ERROR)
     return out.withColumn("mode_applied", F.lit(CENTER_CROP))
 
 
-def encode_jpeg(files: DataFrame, content: str = "content", max_pixels: int = DEFAULT_MAX_PIXELS) -> DataFrame:
+def encode_jpeg(files: DataFrame, content: str = "content") -> DataFrame:
     """Re-encodes each image at its own size as a three-channel JPEG, transparency over white."""
-    r = render(F.col(content), None, None, None, smooth=False, background=WHITE, max_pixels=max_pixels)
+    r = render(F.col(content), None, None, None, smooth=False, background=WHITE)
     return _finish(_once(files, "_r", r), ENCODE_ERROR)
 
 
-_warned_modes: set[str] = set()
-
-
 def prepare_images(
-    files: DataFrame, size: int = 224, mode: str = "black", content: str = "content", max_pixels: int = DEFAULT_MAX_PIXELS
+    files: DataFrame, size: int = 224, mode: str = "black", content: str = "content"
 ) -> DataFrame:
     """Centre crop when ``mode`` is exactly 'center-crop', letterbox for any other string.
 
-    The mode is resolved here, when the plan is built, so each row is rendered once.
+    The mode is resolved here, when the plan is built, so each row is rendered once and a job warns once.
     """
     if mode == CENTER_CROP:
-        return resize_center_crop(files, size, size, content, max_pixels)
-    if mode not in _warned_modes:
-        _warned_modes.add(mode)
-        log.warning("resize mode %r is not %r; letterboxing", mode, CENTER_CROP)
-    return resize_letterbox(files, size, size, content, max_pixels)
+        return resize_center_crop(files, size, size, content)
+    log.warning("resize mode %r is not %r; letterboxing", mode, CENTER_CROP)
+    return resize_letterbox(files, size, size, content)
 
 
 def validate_images(files: DataFrame, content: str = "content") -> DataFrame:
@@ -228,14 +218,14 @@ def probe_pixels(files: DataFrame, probes: Column, content: str = "content") ->
     return _once(files, "decoded", inspect(F.col(content), probes))
 
 
-def read_images(spark, folder: str, max_pixels: int = DEFAULT_MAX_PIXELS) -> DataFrame:
+def read_images(spark, folder: str) -> DataFrame:
     """Loads every file below ``folder``, decodes it and re-encodes it as a JPEG of the same
     size: path (relative to the folder), jpeg_width, jpeg_height and error_code
     (IMAGE_RESIZE_EXCEPTION for files that do not decode)."""
     from shardloom.sources.files import read_image_folder
 
     files = read_image_folder(spark, folder).select("path", "content")
-    out = encode_jpeg(files, max_pixels=max_pixels)
+    out = encode_jpeg(files)
     return out.select(
         "path",
         F.col("out_width").alias("jpeg_width"),

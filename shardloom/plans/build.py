@@ -110,7 +110,7 @@ def render_needed(rows: DataFrame, files: DataFrame | None, config: BuildConfig)
         if not config.base_dir:
             raise ValueError("give a table of stored files or a base_dir to read them from")
         stored = read_stored_files(needed.repartition(parts), config.base_dir)
-        rendered = prepare_images(stored, config.image_size, config.resize_mode, max_pixels=config.max_pixels)
+        rendered = prepare_images(stored, config.image_size, config.resize_mode)
         return rendered.select("path", "jpeg", F.col("jpeg").isNotNull().alias("rendered"), "error", F.lit(True).alias("found"))
     stored = files.select("path", "content")
     if count <= BROADCAST_PATHS:
@@ -126,7 +126,7 @@ def render_needed(rows: DataFrame, files: DataFrame | None, config: BuildConfig)
             stored = spread_for_decode(stored, stored_count)
         else:
             stored = stored.repartition(parts, "path").join(needed.repartition(parts, "path"), "path", "left_semi")
-    rendered = prepare_images(stored, config.image_size, config.resize_mode, max_pixels=config.max_pixels)
+    rendered = prepare_images(stored, config.image_size, config.resize_mode)
     return rendered.select("path", "jpeg", F.col("jpeg").isNotNull().alias("rendered"), "error", F.lit(True).alias("found"))
 
 

@@ -18,11 +18,21 @@ def png(width: int, height: int, pixel, mode: str = "RGB") -> bytes:
             value = pixel(x, y)
             raw.extend([value] if mode == "L" else value[:size])
 
-    def chunk(kind: bytes, data: bytes) -> bytes:
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF)
+    return _png(struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0), zlib.compress(bytes(raw)))
 
-    header = struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0)
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(bytes(raw))) + chunk(b"IEND", b"")
+
+def _png(header: bytes, data: bytes) -> bytes:
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
+
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", data) + chunk(b"IEND", b"")
+
+
+def striped_png(width: int, height: int, greys: list[int]) -> bytes:
+    """A large grey PNG of equally high stripes, compressed row by row so that it is quick to make."""
+    packer = zlib.compressobj(1)
+    data = b"".join(packer.compress(b"\x00" + bytes([greys[y * len(greys) // height]]) * width) for y in range(height))
+    return _png(struct.pack(">IIBBBBB", width, height, 8, 0, 0, 0, 0), data + packer.flush())
 
 
 def png_header_only(width: int, height: int) -> bytes:

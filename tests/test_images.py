@@ -6,10 +6,11 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from imagedata import bmp, flat, png, png_header_only
-from shardloom.config import RESIZE_ERROR
+from imagedata import bmp, flat, png, png_header_only, striped_png
+from shardloom.config import RESIZE_ERROR, BuildConfig
 from shardloom.functions.formats import detect_format
 from shardloom.operators import images
+from shardloom.plans.build import build_single_dataset
 from shardloom.session import prepare
 
 RED, GREEN, BLUE = (255, 0, 0), (0, 255, 0), (0, 0, 255)
@@ -114,6 +115,28 @@ def test_render_runs_once_per_row_under_filters(files):
     assert plan.count("image_render(") == 1
 
 
+def test_images_of_seventy_million_pixels_are_decoded_in_bands(spark, scratch):
+    large = spark.createDataFrame([("large.png", striped_png(7000, 10000, [0, 80, 160, 240]))], "path string, content binary")
+    assert images.validate_images(large).first()["is_valid"]
+    stripes = "112,20;112,80;112,140;112,200"
+    for resize in (images.resize_letterbox, images.resize_center_crop):
+        out = resize(large, 224, 224)
+        row = out.first()
+        assert (row["error_code"], row["src_width"], row["src_height"]) == (None, 7000, 10000)
+        for found, grey in zip(_probe(spark, out, stripes)["large.png"], (0, 80, 160, 240)):
+            assert close(found, (grey,) * 3, 6)
+    manifest = spark.createDataFrame([("a", "large.png", 1)], "label string, path string, label_index bigint")
+    result = build_single_dataset(manifest, large, BuildConfig(output_dir=scratch, train_shards=1))
+    assert (result.written_total, result.rejected) == (1, 0)
+
+
+def test_the_mode_warning_comes_with_every_job(files, caplog):
+    for _ in range(2):
+        caplog.clear()
+        images.prepare_images(files, 64, "Center-Crop")
+        assert len([r for r in caplog.records if "letterboxing" in r.message]) == 1
+
+
 def test_jpeg_cut_inside_its_pixel_data_still_decodes(spark, files):
     encoded = images.encode_jpeg(files.where(F.col("path") == "bands.png")).select("jpeg").first()["jpeg"]
     cut = bytes(encoded[: len(encoded) * 2 // 3])
