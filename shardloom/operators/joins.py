@@ -1,61 +1,43 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key, or no key at all, stands on a large share of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when at least this many rows carry it; hot keys are spread over this many salts.
+# Rows of one key that a single task should join; a key with more is spread over several groups.
 HOT_KEY_ROWS = 200_000
-HOT_KEY_SALTS = 64
 
+# Only this many of the most frequent keys are spread. Any further key holds at most one in this many
+# of the rows, which is an ordinary task's share.
+HOT_KEYS = 10_000
 
-# Salted groups aim at this many rows each, between HOT_KEY_SALTS and MAX_SALTS groups.
-ROWS_PER_SALT = 1_000_000
-MAX_SALTS = 4096
+# Rows without a key match nothing, so they may lie anywhere; they are spread over this many groups.
+NULL_KEY_GROUPS = 4096
 
 
-class HotKeys(list):
-    """Keys carried by many rows, with the number of salted groups their largest one needs."""
-
-    def __init__(self, keys, salts: int):
-        super().__init__(keys)
-        self.salts = salts
+def hot_keys(df: DataFrame, key: str) -> dict[str, int]:
+    """The most frequent keys with more than ``HOT_KEY_ROWS`` rows, and the groups each one needs."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.where(F.col("_n") > HOT_KEY_ROWS).orderBy(F.desc("_n")).limit(HOT_KEYS).collect()
+    return {r[0]: -(-r[1] // HOT_KEY_ROWS) for r in top}
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> HotKeys:
-    """Keys carried by at least ``min_rows`` rows (``HOT_KEY_ROWS`` by default); at most
-    rows / min_rows of them, so the list is small enough to ship to every task. ``salts`` grows
-    with the largest key so that each salted group holds about ``ROWS_PER_SALT`` rows."""
-    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    rows = counts.where(F.col("_n") >= min_rows).select(key, "_n").collect()
-    largest = max((r[1] for r in rows), default=0)
-    salts = min(MAX_SALTS, max(HOT_KEY_SALTS, -(-largest // ROWS_PER_SALT)))
-    return HotKeys([r[0] for r in rows], salts)
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str,
-    salt_of: Column,
-    hot: list,
-    salts: int | None = None,
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, salt_of: Column, hot: dict[str, int]) -> DataFrame:
     """Equi-join on ``key`` where the right side has one row per key.
 
-    Left rows of a hot key are spread over ``salts`` groups by ``salt_of``, and the right row of
-    that key is repeated once per group, so the hot key's rows are joined by many tasks.
+    Left rows of a hot key are spread over its groups by ``salt_of``, and the right row of that key is
+    repeated once per group, so many tasks join the hot key's rows. Left rows without a key are spread
+    as well.
     """
-    if not hot:
-        return left.join(right, key, how)
-    if salts is None:
-        salts = getattr(hot, "salts", HOT_KEY_SALTS)
-    is_hot = F.col(key).isin(list(hot))
-    left_salted = left.withColumn("_salt", F.when(is_hot, F.pmod(salt_of, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-    right_salted = right.withColumn(
-        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
-    )
-    return left_salted.join(right_salted, [key, "_salt"], how).drop("_salt")
+    group = F.lit(0)
+    groups = F.when(F.col(key).isNull(), F.array(F.lit(-1))).otherwise(F.array(F.lit(0)))
+    if hot:
+        table = F.broadcast(left.sparkSession.createDataFrame(list(hot.items()), f"`{key}` string, _groups int"))
+        left, right = left.join(table, key, "left"), right.join(table, key, "left")
+        group = F.coalesce(F.pmod(salt_of, F.col("_groups")), F.lit(0))
+        groups = F.sequence(F.lit(0), F.coalesce(F.col("_groups"), F.lit(1)) - 1)
+    group = F.when(F.col(key).isNull(), F.pmod(salt_of, F.lit(NULL_KEY_GROUPS))).otherwise(group)
+    left = left.withColumn("_salt", group.cast("int"))
+    right = right.withColumn("_salt", F.explode(groups) if hot else groups[0])
+    return left.join(right, [key, "_salt"], how).drop("_salt", "_groups")

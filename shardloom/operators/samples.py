@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,8 @@ def to_samples(fetched: DataFrame, content: str = "content") -> DataFrame:
 def route_to_shards(samples: DataFrame, shard_counts: dict[str, int], order: str = "order_hash") -> DataFrame:
     """One partition per (split, shard), shards of all splits numbered consecutively, each in
     ``order``. Only the samples (already resized) are shuffled."""
-    offset = 0
-    global_id = None
-    for split, count in shard_counts.items():
-        cond = F.coalesce(F.col("split"), F.lit("")) == F.lit(split)
-        value = F.col("shard") + F.lit(offset)
-        global_id = F.when(cond, value) if global_id is None else global_id.when(cond, value)
-        offset += count
-    total = max(1, offset)
-    routed = samples.withColumn("_gid", global_id.cast("int"))
+    ends = list(accumulate(shard_counts.values(), initial=0))
+    total = max(1, ends[-1])
+    first = F.create_map(*[F.lit(v) for pair in zip(shard_counts, ends) for v in pair])
+    routed = samples.withColumn("_gid", (F.col("shard") + first[F.coalesce(F.col("split"), F.lit(""))]).cast("int"))
     return routed.repartitionById(total, F.col("_gid")).sortWithinPartitions("_gid", order).drop("_gid")

@@ -51,11 +51,33 @@ def fetch_images(records: DataFrame, files: DataFrame, key: str = "path") -> Dat
     )
 
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths of the zero-byte files below ``folder``; tasks list its subfolders."""
+    import pyarrow as pa
+
+    from shardloom.session import prepare
+
+    prepare(spark)
+    folders, empty = fs.list_folder(folder)
+
+    def below(batches):
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                found = [f"{name}/{rel}" for rel, size in fs.list_files(fs.join(folder, name)) if size == 0]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["path"])
+
+    direct = spark.createDataFrame([(name,) for name in empty], "path string")
+    if not folders:
+        return direct
+    listed = spark.createDataFrame([(name,) for name in folders], "path string").repartition(len(folders))
+    return direct.unionByName(listed.mapInArrow(below, "path string"))
+
+
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder`` as (path relative to the folder, modification_time, length, content).
 
-    Spark's file scan skips zero-byte files, so those are added from the folder listing, with
-    empty content, and rejected later like any other undecodable file.
+    Spark's file scan skips zero-byte files, so those are added with empty content and rejected later
+    like any other undecodable file.
     """
     scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
     if not re.match(scheme, folder):
@@ -71,10 +93,7 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
         "length",
         "content",
     )
-    empty = [(rel,) for rel, size in fs.list_files(folder) if size == 0]
-    if not empty:
-        return stored
-    blank = spark.createDataFrame(empty, "path string").select(
+    blank = _empty_files(spark, folder).select(
         "path",
         F.current_timestamp().alias("modification_time"),
         F.lit(0).cast("bigint").alias("length"),
@@ -109,6 +128,8 @@ def read_stored_files(paths: DataFrame, base_dir: str, key: str = "path") -> Dat
         size = 0
         for batch in batches:
             for rel in batch.column(0).to_pylist():
+                if not {"", ".", ".."}.isdisjoint(rel.split("/")):
+                    continue  # some file systems would tidy the path up and find another name's file
                 try:
                     data = fs.read_bytes(f"{root}/{rel}")
                 except ValueError:  # not a possible file name

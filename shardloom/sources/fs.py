@@ -1,4 +1,9 @@
-"""File-system access through ``pyarrow.fs``: local paths, ``file://``, ``hdfs://`` and ``s3://``.
+"""File-system access through ``pyarrow.fs``, by the same URIs that Spark's readers and writers take.
+
+Local paths, ``file://``, ``hdfs://``, ``viewfs://``, ``s3://``, ``gs://`` and ``abfss://`` work as they
+are, and Hadoop's ``s3a://`` and ``s3n://`` mean ``s3://``. ``register_file_system`` adds any other scheme,
+or a client with its own endpoint or credentials. What follows the authority is a literal name, in which
+``%``, ``#`` and ``?`` have no special meaning.
 
 Streams are opened with ``compression=None``: bytes are read and written exactly as stored,
 whatever the file name's extension.
@@ -12,9 +17,27 @@ import os
 from pyarrow import fs as pafs
 
 
+_HADOOP_NAMES = {"s3a": "s3", "s3n": "s3"}
+
+_registered: dict[str, pafs.FileSystem] = {}
+
+
+def register_file_system(scheme: str, file_system: pafs.FileSystem) -> None:
+    """Uses ``file_system`` for ``scheme://authority/name``, which it gets as ``authority/name``.
+
+    Register before the session's first read or write, as both carry the setting to their workers.
+    """
+    _registered[scheme] = file_system
+
+
 def resolve(path: str) -> tuple[pafs.FileSystem, str]:
     if "://" in path and not path.startswith("file://"):
-        return pafs.FileSystem.from_uri(path)
+        scheme, rest = path.split("://", 1)
+        if scheme in _registered:
+            return _registered[scheme], rest
+        authority, _, name = rest.partition("/")
+        found, root = pafs.FileSystem.from_uri(f"{_HADOOP_NAMES.get(scheme, scheme)}://{authority}/")
+        return found, f"{root.rstrip('/')}/{name}"
     if path.startswith("file://"):
         path = path[len("file://") :]
     elif path.startswith("file:"):
@@ -66,6 +89,14 @@ def list_files(path: str) -> list[tuple[str, int]]:
     return sorted(out)
 
 
+def list_folder(path: str) -> tuple[list[str], list[str]]:
+    """Names of the subfolders and of the empty files directly in ``path``."""
+    fs, root = resolve(path)
+    items = fs.get_file_info(pafs.FileSelector(root))
+    folders = [i.base_name for i in items if i.type == pafs.FileType.Directory]
+    return folders, [i.base_name for i in items if i.type == pafs.FileType.File and i.size == 0]
+
+
 def read_bytes(path: str) -> bytes:
     fs, p = resolve(path)
     with fs.open_input_stream(p, compression=None) as f:

@@ -17,14 +17,15 @@ def read_manifest(
     format: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Reads the manifest from exactly one of a catalog table, a SQL query or a file path.
+    """Reads the manifest from exactly one of a catalog table, a SQL query, a file path or a connector.
 
-    Every column and row comes through unchanged; a warehouse table reachable over JDBC is read
-    with ``format="jdbc"`` and the connection in ``options``.
+    Every column and row comes through unchanged. A warehouse is read through the connector that
+    ``format`` names, without a path: its ``options``, such as the connection and the SQL text that the
+    warehouse is to answer, are handed on as they are.
     """
     given = [x is not None for x in (table, query, path)]
-    if sum(given) != 1 and not (format == "jdbc" and options):
-        raise ValueError("give exactly one of table, query or path")
+    if sum(given) != 1 and (any(given) or not options):
+        raise ValueError("give exactly one of table, query or path, or the options of a connector")
     if table is not None:
         return spark.table(table)
     if query is not None:

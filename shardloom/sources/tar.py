@@ -170,6 +170,26 @@ def open_decompressed(raw, compression: str | None):
     raise ValueError(f"unknown compression {compression!r}")
 
 
+class StorageError(Exception):
+    """The storage failed while an archive was read, which says nothing about the archive itself."""
+
+
+class _Stored:
+    """A stream from storage whose own errors cannot be taken for damage inside the archive."""
+
+    def __init__(self, raw):
+        self._raw = raw
+
+    def read(self, n: int = -1) -> bytes:
+        try:
+            return self._raw.read(n)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def __getattr__(self, name):
+        return getattr(self._raw, name)
+
+
 def _read(stream, n: int) -> bytes:
     """Up to n bytes; fewer only at the end of the stream, or where a compressed stream breaks off."""
     chunks = []
@@ -267,8 +287,9 @@ def archive_members(name: str, content: bytes, with_data: bool, result: ScanResu
 
 
 def file_members(name: str, stream, with_data: bool, result: ScanResult | None = None) -> Iterator[Member]:
-    """Members of an archive read from an open binary stream, decompressing by its name."""
-    return scan_stream(open_decompressed(stream, compression_of(name)), with_data, result)
+    """Members of an archive read from an open binary stream, decompressing by its name. Only damage
+    inside the archive ends the scan early; a failing storage raises ``StorageError``."""
+    return scan_stream(open_decompressed(_Stored(stream), compression_of(name)), with_data, result)
 
 
 def split_member_name(name: str) -> tuple[str, str]:

@@ -3,8 +3,8 @@
 Writing: ``df.write.format("webdataset")`` takes rows of ``split string, shard int,
 sample_key string, members map<string, binary>`` and writes one tar member per map entry, named
 ``<sample_key>.<entry>``, the members of a sample adjacent and sorted by name. Each task writes
-attempt-specific files below ``_temporary/<job>/``; the job commit renames the reported files
-into place, creates any requested shard that received no sample as a closed empty archive, and
+attempt-specific files below ``_temporary/<job>/``; the job commit sets an earlier completion file
+aside, renames the reported files into place, creates any requested shard that received no sample as a closed empty archive, and
 writes ``_SUCCESS`` last, listing the published files. Options:
 
 ``shards``       JSON object of split folder to shard count, e.g. ``{"train": 4, "valid": 1}``;
@@ -25,6 +25,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,10 @@ log = logging.getLogger("shardloom.webdataset")
 
 TEMP_DIR = "_temporary"
 DEFAULT_MARKER = "_SUCCESS"
+SUPERSEDED_DIR = "_superseded"
+
+# Archives put into place at the same time; on an object store each one is a copy made by the store.
+PUBLISH_THREADS = 32
 
 MEMBER_COLUMNS = [
     ("archive", pa.string()),
@@ -173,8 +178,9 @@ class WebDatasetWriter(DataSourceArrowWriter):
                     temp = fs.join(self._job_dir(), "empty", name)
                     fs.write_bytes(temp, tar.empty_archive(self.compression))
                     published[name] = {"final": name, "temp": temp, "samples": 0, "members": 0}
-        for name, info in sorted(published.items()):
-            fs.move(info["temp"], fs.join(self.path, name))
+        self._retire_marker()
+        with ThreadPoolExecutor(PUBLISH_THREADS) as pool:
+            list(pool.map(lambda item: fs.move(item[1]["temp"], fs.join(self.path, item[0])), published.items()))
         stale = []
         if self.overwrite and self.report_unlisted:
             stale = [rel for rel, _ in fs.list_files(self.path) if rel not in published and not _hidden(rel)]
@@ -190,6 +196,13 @@ class WebDatasetWriter(DataSourceArrowWriter):
         self._remove_own_temp()
         fs.write_bytes(fs.join(self.path, self.marker), json.dumps(summary, sort_keys=True).encode())
 
+    def _retire_marker(self) -> None:
+        """Sets an earlier write's completion file aside before its archives are replaced, so that a
+        write that stops half-way never looks complete."""
+        marker = fs.join(self.path, self.marker)
+        if fs.exists(marker):
+            fs.move(marker, fs.join(self.path, SUPERSEDED_DIR, f"{self.job}-{self.marker.rsplit('/', 1)[-1]}"))
+
     def abort(self, messages: list[_FileCommit]) -> None:
         for message in messages or []:
             if message is None:

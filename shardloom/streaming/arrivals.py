@@ -1,7 +1,7 @@
 """Structured Streaming jobs over manifest rows as they arrive.
 
-Counts are stateful streaming aggregations whose state lives in the query's checkpoint; their
-update-mode output and the shard builds go through ``foreachBatch``, where a batch's output is
+Label counts are a stateful streaming aggregation whose state lives in the query's checkpoint; its
+update-mode output, the fetch counts of each batch and the shard builds go through ``foreachBatch``, where a batch's output is
 written to a staging folder and renamed to ``batch-<id>`` in one step, and a batch whose folder
 already exists is skipped. With the checkpoint this makes every job exactly-once across stops and
 restarts: a replayed batch never writes twice and no batch is lost. Side outputs use Spark's
@@ -124,23 +124,26 @@ def stream_fetch_monitor(
     stream: DataFrame, files: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True
 ) -> list:
     """Running counts per UTC hour of arrival (added_at) of rows that name a stored file and rows
-    that name none: a stream-static join with the stored paths, then a stateful aggregation per
-    hour emitted in update mode. No row is dropped for lateness. Returns the running query."""
+    that name none. Every batch adds its own counts, so no row is dropped for lateness. The rows are
+    counted per path and hour before they meet the stored paths, so neither a path on most rows nor
+    rows without one burden a single task. Returns the running query."""
     stored = files.select("path", F.lit(True).alias("_stored"))
-    joined = stream.select("path", "added_at").join(stored, "path", "left")
-    counts = joined.groupBy(hour_start(F.col("added_at")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("_stored"), 1).otherwise(0)).cast("bigint").alias("fetchable"),
-    )
-    query = counts.writeStream.outputMode("update").foreachBatch(_updates_sink(output_dir))
-    query = query.option("checkpointLocation", checkpoint)
-    query = query.trigger(availableNow=True) if available_now else query
-    return [query.start()]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        named = batch.groupBy("path", hour_start(F.col("added_at")).alias("window_start")).agg(F.count(F.lit(1)).alias("rows"))
+        counts = named.join(stored, "path", "left").groupBy("window_start").agg(
+            F.sum("rows").alias("rows"),
+            F.sum(F.when(F.col("_stored"), F.col("rows")).otherwise(0)).alias("fetchable"),
+        )
+        write_batch_once(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output_dir, batch_id)
+
+    return [_run(stream.select("path", "added_at"), checkpoint, handle, available_now)]
 
 
 def fetch_monitor_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     partials = read_batches(spark, output_dir, FETCH_COUNT_SCHEMA)
-    return _latest(partials, ["window_start"], ["rows", "fetchable"]).withColumn(
+    totals = partials.groupBy("window_start").agg(F.sum("rows").alias("rows"), F.sum("fetchable").alias("fetchable"))
+    return totals.withColumn(
         "missing", (F.col("rows") - F.col("fetchable")).cast("bigint")
     )
 
