@@ -1,7 +1,8 @@
 """Ready-to-run jobs over a data folder holding the project's Parquet tables.
 
 Every job takes ``(spark, data_dir)``, reads the tables it needs from ``data_dir`` (``manifest``,
-``image_files``, ``class_labels``, ``shard_files``, ``documents``), runs the library's operators
+``image_files``, ``class_labels``, ``shard_files``, ``documents``, ``build_summaries``,
+``build_rejects``), runs the library's operators
 with the parameters stated in its docstring and returns a DataFrame. Jobs that write files write
 them to a fresh folder below the session's checkpoint directory and return what they read back
 from the written files, so the result reflects the real output.
@@ -10,6 +11,7 @@ from the written files, so the result reflects the real output.
 from __future__ import annotations
 
 import dataclasses
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from shardloom.config import BuildConfig
 from shardloom.functions.formats import detect_format as format_of
 from shardloom.functions.formats import mime_type as mime_of
 from shardloom.functions.records import record_json as record_of
-from shardloom.operators import image_profile, images, manifest_checks, shard_audit
+from shardloom.operators import build_history, image_profile, images, manifest_checks, shard_audit
 from shardloom.operators.joins import hot_keys, salted_join
 from shardloom.operators.samples import route_to_shards, sample_members
 from shardloom.operators.sampling import assign_sample_keys as keys_for
@@ -27,7 +29,7 @@ from shardloom.operators.sampling import shard_of
 from shardloom.operators.sampling import shuffle_rows as positions_for
 from shardloom.operators.sampling import split_dataset as split_rows
 from shardloom.plans import build as builds
-from shardloom.plans import maintenance
+from shardloom.plans import maintenance, retry, reuse
 from shardloom.session import new_work_dir, prepare
 from shardloom.sources import fs
 from shardloom.sources.files import fetch_digests, fetch_images as fetch_rows
@@ -38,6 +40,8 @@ from shardloom.tables import load, table_path
 
 SEED = 42
 
+log = logging.getLogger("shardloom.jobs")
+
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(prepare(spark), data_dir, "manifest")
@@ -234,7 +238,8 @@ def thin_image_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     boxed = images.with_letterbox_box(dims.where(F.col("width").isNotNull() & F.col("height").isNotNull()), 224, 224)
     thin = boxed.where(F.col("rejected")).select("path", "width", "height")
     rows = records_of(_manifest(spark, data_dir)).where(F.col("path").isNotNull())
-    return rows.join(thin, "path").select("label", "path", "label_index", "width", "height")
+    joined = salted_join(rows, thin, "path", "inner", F.xxhash64(F.monotonically_increasing_id()), hot_keys(rows, "path"))
+    return joined.select("label", "path", "label_index", "width", "height")
 
 
 def validate_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,6 +322,11 @@ def image_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return image_profile.image_size_quantiles(_files(spark, data_dir))
 
 
+def image_decode_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded pixels and bytes per stored file and size band."""
+    return image_profile.image_decode_cost(_files(spark, data_dir))
+
+
 def resize_pixel_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per decodable stored image and resize mode at 224: the source centre colour against the
     output centre colour, bar colour where a bar is at least 16 pixels thick, and whether it passes."""
@@ -569,3 +579,58 @@ def close_unfinished_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     report = fs.join(out, "_report")
     maintenance.close_unfinished_archives(_archives(spark, data_dir), fs.join(out, "archives")).write.parquet(report)
     return spark.read.parquet(report)
+
+
+def relabel_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every earlier archive rewritten with the current class names; its samples, read back."""
+    archives, out = _archives(spark, data_dir), new_work_dir(spark, "relabelled")
+    renamed = maintenance.relabel_archives(archives, _classes(spark, data_dir), fs.join(out, "archives"))
+    renamed.write.parquet(fs.join(out, "changed"))
+    changed = spark.read.parquet(fs.join(out, "changed")).distinct().withColumn("_changed", F.lit(True))
+    samples = shard_audit.samples_of(read_webdataset(spark, fs.join(out, "archives"), with_data=True))
+    return samples.join(changed, ["archive", "sample_key"], "left").select(
+        "archive", "sample_key", "label", "path", "label_index", "image_md5",
+        F.coalesce("_changed", F.lit(False)).alias("changed"),
+    )
+
+
+def merge_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All earlier runs merged into one data set of 224 x 224 images, read back."""
+    out = new_work_dir(spark, "merged")
+    sizes = reuse.merge_datasets(_archives(spark, data_dir), _default_config(out))
+    return builds.read_samples(spark, out).join(sizes, "sample_key").select(
+        "split", *_SPLIT_COLUMNS[2:6], "stored_width", "image_width", "image_height"
+    )
+
+
+def rebuild_reusing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default build with resized images taken from earlier archives where they are current."""
+    out = new_work_dir(spark, "rebuilt")
+    manifest, files = _manifest(spark, data_dir), _files(spark, data_dir)
+    result, reused = reuse.rebuild_reusing_archives(manifest, files, _archives(spark, data_dir), _default_config(out))
+    samples = builds.read_samples(spark, out).join(reused, "path", "left")
+    taken = samples.where(F.col("archive_time").isNotNull()).count()
+    log.info("reused %d, fetched %d, rejected %d rows", taken, result.written_total - taken, result.rejected)
+    return samples.select("split", *_SPLIT_COLUMNS[2:6], "archive_time", "image_width", "image_height")
+
+
+# --- build history -------------------------------------------------------------------------------
+
+
+def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written samples, rejected rows and wall time of every build run."""
+    return build_history.build_report(load(spark, data_dir, "build_summaries"), load(spark, data_dir, "build_rejects"))
+
+
+def retry_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that earlier builds set aside, built again; the recovered samples, read back."""
+    out = new_work_dir(spark, "retried")
+    rejects, summaries = load(spark, data_dir, "build_rejects"), load(spark, data_dir, "build_summaries")
+    retry.retry_rejected_rows(rejects, summaries, _files(spark, data_dir), _default_config(out))
+    folder = F.regexp_replace("archive", "/[^/]+$", "")
+    split = F.regexp_extract(folder, "/(train|valid|test)$", 1)
+    return builds.read_samples(spark, out).select(
+        F.regexp_replace(folder, "/(train|valid|test)$", "").alias("run"),
+        F.when(split != "", split).alias("split"),
+        *_SPLIT_COLUMNS[2:],
+    )

@@ -44,7 +44,11 @@ def read_members(archives: DataFrame, with_data: bool | tuple[str, ...] = False)
 
 def webdataset_samples(archives: DataFrame) -> DataFrame:
     """One row per (archive, sample_key) with image digest and the decoded record fields."""
-    members = read_members(archives, with_data=("record",))
+    return samples_of(read_members(archives, with_data=("record",)))
+
+
+def samples_of(members: DataFrame) -> DataFrame:
+    """The samples that a table of archive members makes up."""
     is_image = F.col("extension") == "image"
     is_record = F.col("extension") == "record"
     grouped = members.groupBy("archive", "sample_key").agg(
@@ -173,25 +177,26 @@ def split_leakage_check(archives: DataFrame) -> DataFrame:
 def dataset_manifest_coverage(archives: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per run: samples with a record, how many match a manifest row exactly (nulls matching
     nulls), and how many distinct manifest paths the run never names."""
-    samples = webdataset_samples(archives).where(F.col("has_record")).withColumn("_rid", record_json())
-    wanted = manifest.select(record_json().alias("_rid")).distinct()
-    matched = samples.join(wanted, "_rid", "left_semi").groupBy("run").agg(F.count(F.lit(1)).alias("matched"))
-    totals = samples.groupBy("run").agg(F.count(F.lit(1)).alias("samples"))
+    records = (
+        webdataset_samples(archives)
+        .where(F.col("has_record"))
+        .groupBy("run", "path", record_json().alias("_rid"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    wanted = manifest.select(record_json().alias("_rid")).distinct().withColumn("_wanted", F.lit(True))
     paths = manifest.where(F.col("path").isNotNull()).select("path").distinct()
     path_total = paths.count()
-    named = (
-        samples.where(F.col("path").isNotNull())
-        .select("run", "path")
-        .distinct()
-        .join(paths, "path", "left_semi")
+    found = (
+        records.join(wanted, "_rid", "left")
+        .join(paths.withColumn("_listed", F.lit(True)), "path", "left")
+        .groupBy("run", "path")
+        .agg(F.sum("_n").alias("_n"), F.sum(F.when(F.col("_wanted"), F.col("_n"))).alias("_m"), F.max("_listed").alias("_listed"))
         .groupBy("run")
-        .agg(F.count(F.lit(1)).alias("_named"))
+        .agg(F.sum("_n").alias("samples"), F.sum("_m").alias("matched"), F.count("_listed").alias("_named"))
     )
     runs = published(archives).select(run_of(F.col("path")).alias("run")).where(F.col("run").isNotNull()).distinct()
     return (
-        runs.join(totals, "run", "left")
-        .join(matched, "run", "left")
-        .join(named, "run", "left")
+        runs.join(found, "run", "left")
         .select(
             "run",
             F.coalesce(F.col("samples"), F.lit(0)).cast("bigint").alias("samples"),

@@ -20,6 +20,7 @@ import dataclasses
 import logging
 import math
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,8 +172,12 @@ def build_dataset(
     scope: str = "",
     prefix: str = "output",
     marker: str = "_SUCCESS",
+    render: Callable[[DataFrame, DataFrame | None, BuildConfig], DataFrame] | None = None,
 ) -> BuildResult:
-    """Runs the build into ``config.output_dir`` and returns what was written and rejected."""
+    """Runs the build into ``config.output_dir`` and returns what was written and rejected.
+
+    ``render`` may replace ``render_needed`` where some images are already at hand.
+    """
     config.validate()
     spark = manifest.sparkSession
     prepare(spark)
@@ -182,7 +187,7 @@ def build_dataset(
     counts = shard_counts(config, default_parallelism(spark))
     scratch = fs.join(checkpoint_root(spark), f"build-{uuid.uuid4().hex}")
     try:
-        return _build(spark, manifest, files, config, counts, scope, prefix, marker, scratch)
+        return _build(spark, manifest, files, config, counts, scope, prefix, marker, scratch, render or render_needed)
     finally:
         fs.remove_tree(scratch)
 
@@ -194,9 +199,9 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _build(spark, manifest, files, config, counts, scope, prefix, marker, scratch) -> BuildResult:
+def _build(spark, manifest, files, config, counts, scope, prefix, marker, scratch, render) -> BuildResult:
     rows = _materialise(plan_rows(manifest, config, counts, scope), fs.join(scratch, "rows"))
-    rendered = _materialise(render_needed(rows, files, config), fs.join(scratch, "rendered"))
+    rendered = _materialise(render(rows, files, config), fs.join(scratch, "rendered"))
     result = outcomes(rows, rendered)
 
     rejects_path = fs.join(config.output_dir, REJECTS_DIR, scope or uuid.uuid4().hex)
@@ -249,28 +254,29 @@ def build_split_dataset(manifest: DataFrame, files: DataFrame, config: BuildConf
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
     """The published samples under ``path``: split, shard file name, sample_key, the parsed
-    record and the decoded size of the image member."""
+    record, the size of the image member and the archive's path below ``path``."""
     members = read_webdataset(spark, path, with_data=True)
     split = F.when(F.col("archive").contains("/"), F.substring_index(F.col("archive"), "/", 1))
-    images = members.where(F.col("extension") == "image").select(
+    is_image, is_record = F.col("extension") == "image", F.col("extension") == "record"
+    image = F.struct(header(F.col("data")).alias("size"), "member_bytes", "member_md5")
+    # Only sizes, digests and records leave the archive's task, never image bytes.
+    narrow = members.where(is_image | is_record).select(
         "archive",
         "sample_key",
-        header(F.col("data")).alias("_h"),
-        F.col("member_bytes").alias("image_bytes"),
-        F.col("member_md5").alias("image_md5"),
+        F.when(is_image, image).alias("_image"),
+        F.when(is_record, F.decode(F.col("data"), "UTF-8")).alias("_record"),
     )
-    records = members.where(F.col("extension") == "record").select(
-        "archive", "sample_key", parse_record(F.decode(F.col("data"), "UTF-8")).alias("_rec")
-    )
-    return images.join(records, ["archive", "sample_key"], "full").select(
+    samples = narrow.groupBy("archive", "sample_key").agg(F.max("_image").alias("_image"), F.max("_record").alias("_record"))
+    return samples.withColumn("_rec", parse_record(F.col("_record"))).select(
         split.alias("split"),
         F.substring_index(F.col("archive"), "/", -1).alias("shard"),
         "sample_key",
         F.col("_rec.label").alias("label"),
         F.col("_rec.path").alias("path"),
         F.col("_rec.label_index").alias("label_index"),
-        F.col("_h.width").alias("image_width"),
-        F.col("_h.height").alias("image_height"),
-        "image_bytes",
-        "image_md5",
+        F.col("_image.size.width").alias("image_width"),
+        F.col("_image.size.height").alias("image_height"),
+        F.col("_image.member_bytes").alias("image_bytes"),
+        F.col("_image.member_md5").alias("image_md5"),
+        "archive",
     )
