@@ -208,7 +208,10 @@ def _build(spark, manifest, files, config, counts, scope, prefix, marker, scratc
     rejects = result.where(F.col("stage").isNotNull()).select(
         "label", "path", "label_index", "sample_key", "stage", "error_code", "error_message"
     )
-    if not fs.exists(rejects_path):
+    if not scope:
+        rejects.write.parquet(rejects_path)
+    elif not fs.exists(rejects_path):
+        # A batch that is tried again must find all of its rejects or none.
         staging = fs.join(config.output_dir, REJECTS_DIR, f"_staging-{uuid.uuid4().hex}")
         rejects.write.mode("errorifexists").parquet(staging)
         fs.move(staging, rejects_path)
