@@ -35,7 +35,7 @@ from shardloom.sources import fs
 from shardloom.sources.files import fetch_digests, fetch_images as fetch_rows
 from shardloom.sources.manifest import read_manifest as read_table
 from shardloom.sources.manifest import to_records as records_of
-from shardloom.sources.webdataset import archive_checks, read_webdataset, write_webdataset
+from shardloom.sources.webdataset import read_webdataset, write_webdataset, written_archive_checks
 from shardloom.tables import load, table_path
 
 SEED = 42
@@ -457,7 +457,7 @@ def write_webdataset_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched samples written into exactly seven archives; complete samples and closed per file."""
-    out, summary = _write_fetched(spark, data_dir, "sharded-sink", 7)
+    out, _ = _write_fetched(spark, data_dir, "sharded-sink", 7)
     members = read_webdataset(spark, out)
     complete = (
         members.groupBy("archive", "sample_key")
@@ -466,9 +466,7 @@ def write_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("archive")
         .agg(F.count(F.lit(1)).alias("samples"))
     )
-    files = spark.read.format("binaryFile").load([fs.join(out, f) for f in summary["files"]])
-    checks = archive_checks(files.select(F.substring_index("path", "/", -1).alias("path"), "content"))
-    return checks.join(complete, "archive", "left").select(
+    return written_archive_checks(spark, out).join(complete, "archive", "left").select(
         F.col("archive").alias("shard"),
         F.coalesce(F.col("samples"), F.lit(0)).cast("bigint").alias("samples"),
         F.col("finished").alias("closed"),

@@ -332,47 +332,57 @@ def archive_members(
     return source.mapInArrow(scan_batches, MEMBER_SCHEMA_WITH_DATA if keep_data else MEMBER_SCHEMA)
 
 
+_SCAN_FIELDS = pa.schema(
+    [
+        ("archive", pa.string()),
+        ("compressed", pa.bool_()),
+        ("members", pa.int64()),
+        ("finished", pa.bool_()),
+        ("truncated", pa.bool_()),
+        ("incomplete_samples", pa.int64()),
+    ]
+)
+
+
+def _check(name: str, scan) -> pa.RecordBatch:
+    """The findings about one archive; ``scan(result)`` yields its members."""
+    result = tar.ScanResult()
+    seen: dict[str, set[str]] = {}
+    for m in scan(result):
+        key, ext = tar.split_member_name(m.name)
+        seen.setdefault(key, set()).add(ext)
+    incomplete = sum(1 for exts in seen.values() if ("image" in exts) != ("record" in exts))
+    row = (name, tar.compression_of(name) == "gzip", result.members, result.finished, result.truncated, incomplete)
+    return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _SCAN_FIELDS)], schema=_SCAN_FIELDS)
+
+
 def archive_checks(archives: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """Per archive: compressed, complete member count, finished, truncated and the number of
     sample keys present with only one of ``.image`` and ``.record``."""
     def check_batches(batches):
         for batch in batches:
-            paths = batch.column(0).to_pylist()
-            blobs = batch.column(1)
-            out = {k: [] for k in ("archive", "compressed", "members", "finished", "truncated", "incomplete_samples")}
-            for i, p in enumerate(paths):
-                data = blobs[i].as_py() or b""
-                result = tar.ScanResult()
-                seen: dict[str, set[str]] = {}
-                for m in tar.archive_members(p, data, False, result):
-                    key, ext = tar.split_member_name(m.name)
-                    seen.setdefault(key, set()).add(ext)
-                incomplete = sum(1 for exts in seen.values() if ("image" in exts) != ("record" in exts))
-                out["archive"].append(p)
-                out["compressed"].append(tar.compression_of(p) == "gzip")
-                out["members"].append(result.members)
-                out["finished"].append(result.finished)
-                out["truncated"].append(result.truncated)
-                out["incomplete_samples"].append(incomplete)
-            yield pa.RecordBatch.from_pydict(
-                out,
-                schema=pa.schema(
-                    [
-                        ("archive", pa.string()),
-                        ("compressed", pa.bool_()),
-                        ("members", pa.int64()),
-                        ("finished", pa.bool_()),
-                        ("truncated", pa.bool_()),
-                        ("incomplete_samples", pa.int64()),
-                    ]
-                ),
-            )
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                yield _check(name, lambda result: tar.archive_members(name, content.as_py() or b"", False, result))
 
     _prepare(archives)
     source = archives.select(archives[path].alias("archive"), archives[content].alias("content"))
     return source.mapInArrow(check_batches, SCAN_SCHEMA)
 
 
+def written_archive_checks(spark: SparkSession, path: str) -> DataFrame:
+    """``archive_checks`` of the archives published under ``path``, read as streams, whatever their size."""
+    def check_batches(batches):
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                with fs.open_input(fs.join(path, name)) as stream:
+                    yield _check(name, lambda result: tar.file_members(name, stream, False, result))
+
+    names = published_files(path)
+    listed = spark.createDataFrame([(name,) for name in names], "archive string")
+    _prepare(listed)
+    return listed.repartition(max(1, len(names))).mapInArrow(check_batches, SCAN_SCHEMA)
+
+
 def read_webdataset(spark: SparkSession, path: str, with_data: bool = False, published_only: bool = True) -> DataFrame:
     """Members of the archives published under ``path``."""
     from shardloom.session import prepare
