@@ -2,7 +2,7 @@
 
 A few vectors serve as reference points, the pivots. Every vector is described by its nearest pivots
 in order, and listed under each of them. Vectors that point the same way have nearly the same nearest
-pivots, so two that share enough of them are candidates, whose cosine is then computed exactly.
+pivots, so two that share any of them are candidates, whose cosine is then computed exactly.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from shardloom.llm.components import connected_components
 from shardloom.llm.storage import ship_package, written
 
-# Pivots that describe a vector, and how many of them two candidates share at least.
+# Pivots that describe a vector, at least. The more pivots there are, the less two similar vectors agree
+# on the nearest ones, so each doubling from 1024 pivots on adds one.
 NEAREST = 8
-SHARED = 3
 
 # Pivots per square root of the number of vectors, and their bounds. They are the only sampled rows.
 PIVOT_RATE = 3
@@ -54,6 +54,14 @@ def _spread(units: np.ndarray, most: float) -> np.ndarray:
     return kept[:count]
 
 
+def _nearest_pivots(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The numbers of each vector's nearest pivots, the nearest first."""
+    count = min(max(NEAREST, len(pivots).bit_length() - 2), len(pivots))
+    likeness = units @ pivots.T
+    near = np.argpartition(-likeness, count - 1, axis=1)[:, :count]
+    return np.take_along_axis(near, np.argsort(-np.take_along_axis(likeness, near, 1), axis=1, kind="stable"), 1)
+
+
 def _local_groups(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link table, the first row of its group."""
     group = np.arange(len(linked))
@@ -80,7 +88,7 @@ def _links_in_list(pivot: int, members: pa.Table, min_cosine: float) -> pa.Table
     listed = np.zeros((len(units), len(known)), np.float32)
     listed[np.arange(len(units))[:, None], codes.reshape(nearest.shape)] = 1
     lower = listed[:, known < pivot]
-    candidate = (listed @ listed.T >= min(SHARED, nearest.shape[1])) & (lower @ lower.T == 0)
+    candidate = lower @ lower.T == 0
     if len(np.unique(side)) > 1:
         candidate &= side[:, None] != side[None, :]
     np.fill_diagonal(candidate, False)
@@ -115,17 +123,14 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     pivots = int(min(max(MIN_PIVOTS, PIVOT_RATE * count**0.5), MAX_PIVOTS, max(count, 1)))
     chosen = distinct.orderBy(F.xxhash64("vec_id")).limit(pivots).select("embedding").toArrow()
     chosen = _spread(_unit(chosen), PIVOT_COSINE) if count else np.zeros((0, 1))
-    nearest = min(NEAREST, len(chosen))
     shared = spark.sparkContext.broadcast(chosen)
 
     def describe(batches):
         for batch in batches:
             for at in range(0, len(batch), 4096):
                 some = batch.slice(at, 4096)
-                likeness = _unit(some) @ shared.value.T
-                near = np.argpartition(-likeness, nearest - 1, axis=1)[:, :nearest]
-                near = np.take_along_axis(near, np.argsort(-np.take_along_axis(likeness, near, 1), axis=1, kind="stable"), 1)
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(near.reshape(-1).astype(np.int32)), nearest).cast(pa.list_(pa.int32()))
+                near = _nearest_pivots(_unit(some), shared.value)
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(near.reshape(-1).astype(np.int32)), near.shape[1]).cast(pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*some.columns, lists], names=[*some.schema.names, "nearest"])
 
     described = written(distinct.mapInArrow(describe, "embedding array<double>, vec_id bigint, copies bigint, nearest array<int>"), "pivot-index")
