@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shardloom.llm.jobs import GOOD_SCORE, tokenizer_file
 from shardloom.llm.lines import remove_shared_lines
-from shardloom.llm.mixing import mix_sources
+from shardloom.llm.mixing import deal_mix
 from shardloom.llm.ngram_join import near_duplicate_groups
 from shardloom.llm.packing import pack_documents, sequence_pieces
 from shardloom.llm.quality import learn_quality, score_quality
@@ -42,9 +42,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that each source has its share of the words."""
-    mixed = mix_sources(docs).select(*docs.columns, F.explode("picks").alias("pick"))
-    return mixed.drop("pick")
+    """Repeats or leaves out documents so that each source has its share of the words, and shuffles them."""
+    return deal_mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BITS = 10
 MAX_CELLS = 1 << 20
 
+SHARDS = 64
+
+# Documents per output partition, about; larger shards are split by place.
+PART_ROWS = 50_000
+
 
 def target_sizes(sizes: list[int], weights: list[float], total: float, repeats: float) -> list[float]:
     """Shares ``total`` by weight; no target exceeds ``repeats`` times its size, and what a full
@@ -110,7 +115,7 @@ def mix_sources(
     weights: tuple[float, ...] = (3, 1, 2),
     total_share: float = 1.5,
     repeats: int = 2,
-    shards: int = 64,
+    shards: int = SHARDS,
     seed: int = 42,
 ) -> DataFrame:
     """Plans a mix of all sources in which each contributes words by its weight.
@@ -186,3 +191,18 @@ def mix_sources(
         F.aggregate("_picks", F.lit(0).cast("bigint"), lambda n, p: n + p["words"]).alias("taken"),
         F.col("_picks").alias("picks"),
     )
+
+
+def deal_mix(docs: DataFrame, shards: int = SHARDS, part_rows: int = PART_ROWS) -> DataFrame:
+    """The documents of a mix, one row per use, in the shards and the order that ``mix_sources`` plans.
+
+    Each partition holds one shard, or a run of places of a shard with more than about ``part_rows``
+    documents, and is sorted by place. Partitions follow each other by shard and place. Columns are
+    those of ``docs``.
+    """
+    parts = max(1, -(-docs.count() // (shards * part_rows)))
+    uses = mix_sources(docs, shards=shards).select(*[F.col(f"`{c}`") for c in docs.columns], F.explode("picks").alias("_pick"))
+    # Places are spread evenly over all 64-bit numbers; their upper 31 bits, from 0 on, choose the part.
+    upper = F.shiftright("_pick.place", 33) + (1 << 30)
+    part = F.col("_pick.shard") * parts + F.shiftright(upper * parts, 31)
+    return uses.repartitionById(shards * parts, part.cast("int")).sortWithinPartitions("_pick.place").drop("_pick")
