@@ -7,7 +7,7 @@ are trained on, so every completion carries a mask of the text spans that count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The rendering of one turn; a completion's mask covers the text and the end mark of assistant turns.
@@ -19,19 +19,21 @@ PART_TURNS = 1024
 
 
 def _aligned(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row per pair and turn with both sides' role and text, null where a side has no such turn.
+    """One row per pair and place with both sides' turn, role and text, null where a side has ended.
 
-    Turns that repeat within a side are merged: the smallest (role, text) stays.
+    A side's places follow (turn, role, text), with turns that have no number last. Exact repeats share a place.
     """
 
     def side(turns: DataFrame, name: str) -> DataFrame:
-        turn = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-        return turns.where(F.col("pair_id").isNotNull() & F.col("turn").isNotNull()).select(
-            "pair_id", F.col("turn").cast("bigint").alias("turn"), F.lit(name).alias("side"), turn.alias("said")
+        turn = F.struct(
+            F.col("turn").cast("bigint").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
         )
+        return turns.where(F.col("pair_id").isNotNull()).select("pair_id", F.lit(name).alias("side"), turn.alias("said"))
 
-    both = side(chosen, "chosen").unionByName(side(rejected, "rejected"))
-    return both.groupBy("pair_id", "turn").agg(
+    # Dealt by pair once, so that no later step has to move the texts again.
+    both = side(chosen, "chosen").unionByName(side(rejected, "rejected")).repartition("pair_id")
+    order = Window.partitionBy("pair_id", "side").orderBy(F.col("said.turn").asc_nulls_last(), "said.role", "said.text")
+    return both.withColumn("place", F.dense_rank().over(order) - 1).groupBy("pair_id", "place").agg(
         F.min(F.when(F.col("side") == "chosen", F.col("said"))).alias("chosen"),
         F.min(F.when(F.col("side") == "rejected", F.col("said"))).alias("rejected"),
     )
@@ -64,17 +66,18 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame, part_turns: int = P
 
     Returns ``pair_id``, ``part``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask`` and
     ``rejected_mask`` (arrays of start and end within the completion, in characters) and
-    ``prompt_turns``. A pair normally has the single part 0; only conversations that reach past
-    ``part_turns`` turn numbers continue in further parts, to be read in order.
+    ``prompt_turns``. A pair normally has the single part 0; only conversations of more than
+    ``part_turns`` turns continue in further parts, to be read in order.
 
     Pairs that are missing on one side, or whose sides are equal throughout, express no preference
-    and are left out. A null role or text reads as empty; rows without ``pair_id`` or ``turn`` are
-    left out; equal turn numbers on one side are merged. Further columns are ignored.
+    and are left out. A null role or text reads as empty; rows without ``pair_id`` are left out.
+    Different texts with one turn number follow each other by role and text, turns without a number
+    come last, and only exact repeats are merged. Further columns are ignored.
     """
     aligned = _aligned(chosen, rejected)
     differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
     pairs = aligned.groupBy("pair_id").agg(
-        F.min(F.when(differs, F.col("turn"))).alias("_fork"),
+        F.min(F.when(differs, F.col("place"))).alias("_fork"),
         F.count("chosen").alias("_chosen"),
         F.count("rejected").alias("_rejected"),
     )
@@ -82,10 +85,10 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame, part_turns: int = P
     turns = aligned.join(pairs, "pair_id")
 
     def collected(side: str, where: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(where & F.col(side).isNotNull(), F.struct("turn", f"{side}.role", f"{side}.text"))))
+        return F.sort_array(F.collect_list(F.when(where & F.col(side).isNotNull(), F.struct("place", f"{side}.role", f"{side}.text"))))
 
-    after = F.col("turn") >= F.col("_fork")
-    parts = turns.groupBy("pair_id", F.floor(F.col("turn") / part_turns).alias("_part")).agg(
+    after = F.col("place") >= F.col("_fork")
+    parts = turns.groupBy("pair_id", F.floor(F.col("place") / part_turns).alias("_part")).agg(
         collected("chosen", ~after).alias("_prompt"), collected("chosen", after).alias("_yes"), collected("rejected", after).alias("_no")
     )
     return parts.select(
