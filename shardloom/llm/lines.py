@@ -23,23 +23,23 @@ MIN_CHARS = 8
 
 
 def _line_rows(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
-    """(line, site, doc_id, place) for every line that may be boilerplate, as hashes."""
+    """(line, site, doc_id, place, text) for every line that may be boilerplate; all but id and place are hashes."""
     line = F.trim(F.col("_line"))
     return (
-        docs.select(F.col("doc_id"), F.xxhash64(F.col(site)).alias("_site"), F.posexplode(F.split("text", "\n")).alias("_place", "_line"))
+        docs.select("doc_id", F.xxhash64(site).alias("_site"), F.xxhash64("text").alias("_text"), F.posexplode(F.split("text", "\n")).alias("_place", "_line"))
         .where(F.length(line) >= min_chars)
-        .select(F.xxhash64(line).alias("line"), F.col("_site").alias("site"), "doc_id", F.col("_place").alias("place"))
+        .select(F.xxhash64(line).alias("line"), F.col("_site").alias("site"), "doc_id", F.col("_place").alias("place"), F.col("_text").alias("text"))
     )
 
 
 def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, min_chars: int = MIN_CHARS) -> DataFrame:
     """The hashes of lines found on at least ``min_sites`` sites, with the first row that has each.
 
-    ``first_doc`` and ``first_place`` name the occurrence with the smallest ``doc_id``.
+    ``first`` names the occurrence with the smallest ``doc_id``, by its id, place and the text's hash.
     """
     rows = _line_rows(docs, site, min_chars)
     sketched = rows.groupBy("line").agg(
-        F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"), F.min(F.struct("doc_id", "place")).alias("first")
+        F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"), F.min(F.struct("doc_id", "place", "text")).alias("first")
     )
     estimated = sketched.select("line", "first", F.hll_sketch_estimate("sketch").alias("sites"))
     likely = estimated.where(F.col("sites") >= min_sites * (1 - UNSURE_SHARE))
@@ -50,9 +50,7 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SIT
         .groupBy("line").agg(F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= min_sites)
     )
     settled = unsure.join(exact.select("line"), "line", "left_semi")
-    return likely.where(sure).unionByName(settled).select(
-        "line", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")
-    )
+    return likely.where(sure).unionByName(settled).select("line", "first")
 
 
 def _without(text: Column, places: Column) -> Column:
@@ -73,16 +71,17 @@ def remove_shared_lines(
     without surrounding spaces. With ``keep_first`` its first occurrence, by ``doc_id`` and place,
     stays, so no content is lost altogether. All other lines and all documents are kept as they are.
 
-    Null texts stay null. A null site counts as a site of its own. Rows that share a ``doc_id`` lose
-    the lines found in any of them at the same place. Further columns are kept, except one named
+    Null texts stay null. A null site counts as a site of its own. Rows may share a ``doc_id`` or have
+    none: each text loses only its own lines, and rows with equal id and text are treated alike. Further columns are kept, except one named
     ``removed_lines``, which is replaced. Lines shorter than ``min_chars`` always stay.
     """
     shared = shared_lines(docs, site, min_sites, min_chars)
-    found = _line_rows(docs, site, min_chars).select("line", "doc_id", "place").join(shared, "line")
+    found = _line_rows(docs, site, min_chars).select("line", "doc_id", "place", "text").join(shared, "line")
     if keep_first:
-        found = found.where(~(F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("place") == F.col("first_place"))))
-    marked = found.groupBy(F.struct("doc_id").alias("_doc")).agg(F.collect_set("place").alias("_places"))
+        found = found.where(~F.struct("doc_id", "place", "text").eqNullSafe(F.col("first")))
+    marked = found.groupBy(F.struct("doc_id", "text").alias("_doc")).agg(F.collect_set("place").alias("_places"))
     columns = [c for c in docs.columns if c != "removed_lines"]
-    joined = docs.select(*[F.col(f"`{c}`") for c in columns]).join(marked, F.col("doc_id").eqNullSafe(F.col("_doc.doc_id")), "left")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc.doc_id")) & (F.xxhash64("text") == F.col("_doc.text"))
+    joined = docs.select(*[F.col(f"`{c}`") for c in columns]).join(marked, same, "left")
     kept = [_without(F.col("text"), F.col("_places")).alias(c) if c == "text" else F.col(f"`{c}`") for c in columns]
     return joined.select(*kept, F.coalesce(F.size("_places"), F.lit(0)).alias("removed_lines"))
