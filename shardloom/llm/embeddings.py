@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,31 +106,34 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     reachable over links, and ``kept`` marks the rows that are their component's smallest.
 
     Equal vectors are compared once and counted as often as they occur. Vectors that are null, empty
-    or zero, or hold a null or non-finite component, link with nothing, as do vectors whose length
-    differs from the most frequent one. A null ``vec_id`` takes no part. Further columns are ignored.
+    or zero, or hold a null or non-finite component, link with nothing. Vectors of different lengths
+    are never linked; each length has pivots of its own, which are chosen one length after the other.
+    A null ``vec_id`` takes no part. Further columns are ignored.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    length = sound.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    dimensions = length[0] if length else 0
-    same = sound.where(F.size("embedding") == dimensions)
     distinct = written(
-        same.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors"
+        sound.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors"
     )
-    count = distinct.count()
-    pivots = int(min(max(MIN_PIVOTS, PIVOT_RATE * count**0.5), MAX_PIVOTS, max(count, 1)))
-    chosen = distinct.orderBy(F.xxhash64("vec_id")).limit(pivots).select("embedding").toArrow()
-    chosen = _spread(_unit(chosen), PIVOT_COSINE) if count else np.zeros((0, 1))
+    # Per vector length, its pivots and the number of the first one.
+    chosen, first = {}, 0
+    for length, count in sorted(distinct.groupBy(F.size("embedding")).count().collect()):
+        pivots = int(min(max(MIN_PIVOTS, PIVOT_RATE * count**0.5), MAX_PIVOTS, count))
+        some = distinct.where(F.size("embedding") == length).orderBy(F.xxhash64("vec_id")).limit(pivots)
+        chosen[length] = _spread(_unit(some.select("embedding").toArrow()), PIVOT_COSINE), first
+        first += len(chosen[length][0])
     shared = spark.sparkContext.broadcast(chosen)
 
     def describe(batches):
         for batch in batches:
-            for at in range(0, len(batch), 4096):
-                some = batch.slice(at, 4096)
-                near = _nearest_pivots(_unit(some), shared.value)
+            lengths = pc.list_value_length(batch.column(0))
+            alike = [(length, batch.filter(pc.equal(lengths, length))) for length in pc.unique(lengths).to_pylist()]
+            for length, some in ((n, part.slice(at, 4096)) for n, part in alike for at in range(0, len(part), 4096)):
+                pivots, first = shared.value[length]
+                near = _nearest_pivots(_unit(some), pivots) + first
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(near.reshape(-1).astype(np.int32)), near.shape[1]).cast(pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*some.columns, lists], names=[*some.schema.names, "nearest"])
 
