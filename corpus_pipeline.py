@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shardloom.llm.jobs import GOOD_SCORE, tokenizer_file
 from shardloom.llm.lines import remove_shared_lines
 from shardloom.llm.mixing import deal_mix
-from shardloom.llm.ngram_join import near_duplicate_groups
+from shardloom.llm.ngram_join import without_near_duplicates
 from shardloom.llm.packing import pack_documents, sequence_pieces
 from shardloom.llm.quality import learn_quality, score_quality
 from shardloom.llm.storage import written
@@ -36,9 +36,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near-duplicates."""
-    groups = near_duplicate_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without_near_duplicates(docs)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

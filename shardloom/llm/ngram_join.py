@@ -87,7 +87,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, hashes, offsets in shingle_sets(batch.column(1)):
             ids = batch.column(0).slice(row, len(offsets) - 1)
             keys = _set_keys(hashes, offsets).view(np.int64)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(offsets)), pa.array(keys)], names=["doc_id", "n", "key"])
+            marks = batch.column(2).slice(row, len(keys))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(offsets)), pa.array(keys), marks], names=["doc_id", "n", "key", "mark"])
 
 
 def _distinct_sets(column: pa.Array, seen: set[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -263,8 +264,11 @@ def _linked(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, hashes, offsets in shingle_sets(batch.column(1)):
-                sets = [hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.array(sets, pa.binary())], names=["key", "items"])
+                keys = _set_keys(hashes, offsets).view(np.int64)
+                # Another text with the same doc_id has another key.
+                own = np.flatnonzero(keys == batch.column(0).slice(row, len(keys)).to_numpy())
+                sets = [hashes[offsets[i] : offsets[i + 1]].tobytes() for i in own]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[own]), pa.array(sets, pa.binary())], names=["key", "items"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,19 +286,17 @@ def _linked(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
     return written(full.mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` (the size of its set) and ``component_id`` (the smallest ``doc_id``
-    reachable over links, its own if there is none) for every document.
+def _grouped_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n``, ``key``, ``mark`` (the text's hash) and ``group`` for every document.
 
-    Words are runs of characters other than ASCII white space, with A to Z in lower case. A text with
-    fewer than five words has one shingle; null, empty and blank texts have none and link with
-    nothing. Every row gives a row: rows that share a ``doc_id`` count as separate texts. A null
-    ``doc_id`` takes part in no group and is its own component. Further columns are ignored.
+    ``group`` is the smallest (``doc_id``, ``key``) reachable over links, so different texts with one
+    ``doc_id`` stay apart.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    described = written(texts.mapInArrow(_describe, "doc_id bigint, n bigint, key bigint"), "shingle-sets")
+    marked = texts.withColumn("mark", F.xxhash64("text"))
+    described = written(marked.mapInArrow(_describe, "doc_id bigint, n bigint, key bigint, mark bigint"), "shingle-sets")
     sizes = {r[0]: r[1] for r in described.where(F.col("n") <= MAX_SMALL).groupBy("n").count().collect()}
     total = described.agg(F.sum("n")).first()[0] or 0
     buckets = max(spark.sparkContext.defaultParallelism, -(-total // TASK_SHINGLES))
@@ -322,12 +324,48 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     named = links.unionByName(more)
     for end in ("a", "b"):
-        named = named.join(owners.select(F.col("key").alias(end), F.col("doc_id").alias(f"_{end}")), end)
+        named = named.join(owners.select(F.col("key").alias(end), F.struct("doc_id", "key").alias(f"_{end}")), end)
     named = named.select(F.col("_a").alias("a"), F.col("_b").alias("b"))
     components = written(connected_components(named), "components")
-    owners = owners.select("key", F.col("doc_id").alias("_owner")).join(components, F.col("_owner") == F.col("id"), "left")
-    owners = owners.select("key", F.coalesce("component", "_owner").alias("_group"))
-    return described.join(owners, "key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("key") == 0, F.col("doc_id")).otherwise(F.when(F.col("doc_id").isNotNull(), F.col("_group"))).alias("component_id"),
+    owners = owners.select("key", F.struct("doc_id", "key").alias("_owner")).join(components, F.col("_owner") == F.col("id"), "left")
+    owners = owners.select("key", F.coalesce("component", "_owner").alias("group"))
+    return described.join(owners, "key", "left").select("doc_id", "n", "key", "mark", "group")
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` (the size of its set) and ``component_id`` (the smallest ``doc_id``
+    reachable over links, its own if there is none) for every document.
+
+    Words are runs of characters other than ASCII white space, with A to Z in lower case. A text with
+    fewer than five words has one shingle; null, empty and blank texts have none and link with
+    nothing. Every row gives a row: rows that share a ``doc_id`` count as separate texts. A null
+    ``doc_id`` takes part in no group and is its own component. Further columns are ignored.
+    """
+    group = F.when(F.col("doc_id").isNotNull(), F.col("group.doc_id"))
+    return _grouped_texts(docs).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("key") == 0, F.col("doc_id")).otherwise(group).alias("component_id")
     )
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with a single row of every group of near-duplicate texts, one with its smallest ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text, so different texts may share an id. Rows without a
+    ``doc_id`` or without words are all kept.
+    """
+    grouped = _grouped_texts(docs).where("key <> 0 AND doc_id IS NOT NULL")
+    rows = grouped.groupBy("doc_id", "key", "mark").agg(F.first("group").alias("group"), F.count(F.lit(1)).alias("n"))
+    rows = written(rows, "grouped-texts")
+    kept = rows.where("group.doc_id = doc_id AND group.key = key").groupBy("doc_id", "key").agg(F.min(F.struct("mark", "n")).alias("k"))
+    kept = kept.select("doc_id", "k.mark", "k.n")
+
+    def among(some: DataFrame):
+        some = some.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
+        return some, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_mark"))
+
+    single = docs.join(*among(rows.join(kept, ["doc_id", "mark"], "left_anti")), "left_anti")
+    repeated = kept.where("n > 1")
+    if repeated.isEmpty():
+        return single
+    once = single.join(*among(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.join(*among(repeated), "left_anti").unionByName(once)
