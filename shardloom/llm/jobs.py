@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardloom.llm.alignment import align_tokens, count_links
 from shardloom.llm.embeddings import near_duplicate_vectors
 from shardloom.llm.lines import remove_shared_lines
 from shardloom.llm.mixing import mix_sources
@@ -63,6 +64,14 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_digests(spark, write_token_files(load(spark, data_dir, "documents"), tokenizer_file()))
 
 
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how usual its links are."""
+    piece_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = align_tokens(load(spark, data_dir, "documents"), tokenizer_file(), piece_file)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
 def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of near-equal bytes, with the checksum of each text as placed."""
     placed = shard_by_bytes(load(spark, data_dir, "documents").select("doc_id", "text"), SHARDS)

@@ -1,10 +1,12 @@
-"""Byte-level BPE token ids of whole texts, by the ``tokenizers`` library.
+"""Token ids of whole texts, by the ``tokenizers`` and ``sentencepiece`` libraries.
 
-A text splits into chunks that always tokenise alone exactly as they do inside the text: byte-level
+With byte-level BPE, a text splits into chunks that always tokenise alone exactly as they do inside the text: byte-level
 pre-tokenisation attaches a single space to the word that follows it, so a token boundary lies
 before every space that a non-space character follows, and between a word and the punctuation or
 digits after it. Each distinct chunk is therefore encoded once per worker and its ids are looked up
 for every other occurrence, which saves most of the work on natural text, where words repeat.
+Sentence pieces work likewise: where no piece of the vocabulary has a space after another character,
+no token reaches across such a place.
 """
 
 from __future__ import annotations
@@ -23,47 +25,46 @@ CACHED_CHUNKS = 1_200_000
 # First bytes of the UTF-8 characters that include non-ASCII white space; no chunk starts there.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# How sentence pieces write a space.
+_SPACE_MARK = "\u2581"
+
 # A chunk that is one word: it needs no pre-tokenisation, only merges.
 _ONE_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 
 
 def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions where a text can be cut without changing its tokens."""
-    before, after = data[:-1], data[1:]
+    borders = offsets[:-1][offsets[:-1] < len(data)]
+    before, after = data[:-1], data[1:].copy()
+    # No rule may look at the next text; a text's end acts like a space.
+    after[borders[borders > 0] - 1] = 32
     letter = ((before | 32) >= 97) & ((before | 32) <= 122)
     # The second byte of a Latin-1 letter; 0xC3 0x97 and 0xC3 0xB7 are signs.
     letter[1:] |= (data[:-2] == 0xC3) & (before[1:] >= 0x80) & (before[1:] != 0x97) & (before[1:] != 0xB7)
     mark = (after < 128) & ~(((after | 32) >= 97) & ((after | 32) <= 122))
+    # White space beyond ASCII may belong to the white space before it, so no cut relies on its first byte.
+    visible = after > 32
+    for lead in _WIDE_SPACE_LEADS:
+        visible &= after != lead
     cut = np.zeros(len(data), bool)
     cut[1:] = letter & mark
     # A line's first word, where a single line break follows a visible ASCII character.
-    cut[2:] |= (data[:-2] > 32) & (data[:-2] < 127) & (data[1:-1] == 10) & (data[2:] > 32)
-    spaced = (before == 32) & (after > 32)
-    for lead in _WIDE_SPACE_LEADS:
-        spaced &= after != lead
+    cut[2:] |= (data[:-2] > 32) & (data[:-2] < 127) & (data[1:-1] == 10) & visible[1:]
     # Where a space follows a letter, the cut holds only if the space belongs to the next word.
-    cut[:-1] = (cut[:-1] & (before != 32)) | spaced
-    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+    cut[:-1] = (cut[:-1] & (before != 32)) | ((before == 32) & visible)
+    cut[borders] = True
     return np.flatnonzero(cut)
 
 
-class TextEncoder:
-    """Encodes Arrow string columns to token ids with one byte-level BPE tokenizer file.
+class ChunkEncoder:
+    """Encodes texts chunk by chunk and keeps the ids of every distinct chunk.
 
-    ``encode`` gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``; null
-    texts read as empty.
+    A subclass says where texts may be cut (``chunk_starts``) and encodes chunks (``_encode_chunks``).
     """
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.alphabet = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.line_break = self.alphabet.pre_tokenize_str("\n")[0][0]
-        # Marker strings such as <|endoftext|> are found before any other rule applies; texts that
-        # hold one are encoded whole.
-        self.markers = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, cached_chunks: int = CACHED_CHUNKS):
+        self.cached_chunks = cached_chunks
+        self.markers: list[bytes] = []
         self._forget()
 
     def _forget(self) -> None:
@@ -72,12 +73,21 @@ class TextEncoder:
         self.lengths = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
+    def chunk_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Positions where a text can be cut without changing its tokens."""
+        raise NotImplementedError
+
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks in a row, and each chunk's count."""
+        raise NotImplementedError
+
     def encode(self, column: pa.Array):
         """Yields (first row, ids, offsets): text i of the run has ids[offsets[i]:offsets[i + 1]]."""
         for row, data, offsets in text_slices(column, 2 * SLICE_BYTES):
-            yield row, *self._encode_slice(data, offsets)
+            yield row, *self.encode_slice(data, offsets)
 
-    def _encode_slice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode_slice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts data[offsets[i]:offsets[i + 1]], and where each text's ids start."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         raw = data.tobytes()
@@ -86,7 +96,7 @@ class TextEncoder:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             ids = np.fromiter(chain.from_iterable(found), np.uint32)
             return ids, np.concatenate(([0], np.cumsum([len(f) for f in found], dtype=np.int64)))
-        starts = _chunk_starts(data, offsets)
+        starts = self.chunk_starts(data, offsets)
         ends = np.append(starts[1:], len(data))
         hashes = segment_hashes(data, starts, ends)
         unique, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
@@ -102,7 +112,7 @@ class TextEncoder:
         at = np.minimum(np.searchsorted(self.hashes, unique), max(len(self.hashes) - 1, 0))
         known = self.hashes[at] == unique if len(self.hashes) else np.zeros(len(unique), bool)
         if not known.all():
-            if len(self.hashes) + np.count_nonzero(~known) > CACHED_CHUNKS:
+            if len(self.hashes) + np.count_nonzero(~known) > self.cached_chunks:
                 self._forget()
                 known[:] = False
             new = ~known
@@ -116,8 +126,42 @@ class TextEncoder:
             at = np.searchsorted(self.hashes, unique)
         return at
 
+
+class TextEncoder(ChunkEncoder):
+    """Encodes Arrow string columns to token ids with one byte-level BPE tokenizer file.
+
+    ``encode`` gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``; null
+    texts read as empty. With ``plain_markers``, marker strings such as <|endoftext|> are ordinary text.
+    """
+
+    def __init__(self, tokenizer_file: str, plain_markers: bool = False, cached_chunks: int = CACHED_CHUNKS):
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__(cached_chunks)
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = plain_markers
+        self.alphabet = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.line_break = self.alphabet.pre_tokenize_str("\n")[0][0]
+        # Marker strings are found before any other rule applies; texts that hold one are encoded whole.
+        if not plain_markers:
+            self.markers = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def chunk_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return _chunk_starts(data, offsets)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        # Visible characters stand for their own byte, all other bytes for the characters from 256 on.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)).difference(visible)))}
+        markers = self.tokenizer.get_added_tokens_decoder()
+        return [
+            markers[i].content.encode() if i in markers else bytes(byte_of[c] for c in self.tokenizer.id_to_token(i))
+            for i in range(self.tokenizer.get_vocab_size())
+        ]
+
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all chunks in a row, and each chunk's count."""
         ids: list[list[int]] = [[]] * len(chunks)
         words = [i for i, c in enumerate(chunks) if _ONE_WORD.fullmatch(c)]
         merge = self.tokenizer.model.tokenize
@@ -136,6 +180,45 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
 
+class PieceEncoder(ChunkEncoder):
+    """Encodes texts to sentence pieces. Every text must start with a space, which stands for the one
+    that the model itself puts before a text."""
+
+    def __init__(self, model_file: str, cached_chunks: int = CACHED_CHUNKS):
+        from sentencepiece import SentencePieceProcessor
+
+        super().__init__(cached_chunks)
+        self.model = SentencePieceProcessor(model_file=model_file)
+        self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        # Only where no piece has a space after another character can a text be cut before its spaces.
+        self.cuts_before_spaces = not any(_SPACE_MARK in p.lstrip(_SPACE_MARK) for p in self.pieces)
+
+    def chunk_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        cut = np.zeros(len(data), bool)
+        if self.cuts_before_spaces:
+            cut[1:] = (data[1:] == 32) & (data[:-1] != 32)
+            # A space mark in the text reads as a space, so a space after one must stay with it.
+            for at in np.flatnonzero((data[:-3] == 0xE2) & (data[1:-2] == 0x96) & (data[2:-1] == 0x81)) + 3:
+                cut[at] = False
+        cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+        return np.flatnonzero(cut)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        return [
+            bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(_SPACE_MARK, " ").encode()
+            for i, p in enumerate(self.pieces)
+        ]
+
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = self.model.encode([c[1:] for c in chunks], num_threads=1)
+        # An empty text has no pieces, but here it stands for a single space.
+        lone = self.model.piece_to_id(_SPACE_MARK)
+        ids = [found or [lone] for found in ids]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+
+
 _encoders: dict[str, TextEncoder] = {}
 
 
