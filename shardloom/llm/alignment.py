@@ -36,9 +36,6 @@ FAN_IN = 8
 # At most this many counted pairs are sent to every task; all others are joined by a shuffle.
 BROADCAST_PAIRS = 200_000
 
-# Chunks of text whose ids each tokenizer keeps per worker.
-CACHED_CHUNKS = 400_000
-
 PAIRS_TYPE = "array<struct<a:int,b:int,links:int>>"
 ALIGNED_TYPE = f"doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, pairs {PAIRS_TYPE}"
 
@@ -245,8 +242,8 @@ class _Side:
 
 @functools.cache
 def _sides(bpe_file: str, piece_file: str) -> tuple[_Side, _Side]:
-    bpe = TextEncoder(bpe_file, plain_markers=True, cached_chunks=CACHED_CHUNKS)
-    return _Side(bpe), _Side(PieceEncoder(piece_file, cached_chunks=CACHED_CHUNKS))
+    bpe = TextEncoder(bpe_file, plain_markers=True)
+    return _Side(bpe), _Side(PieceEncoder(piece_file))
 
 
 def align_texts(sides: tuple[_Side, _Side], data: np.ndarray, offsets: np.ndarray) -> Groups:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from itertools import chain
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,10 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # How sentence pieces write a space.
 _SPACE_MARK = "\u2581"
 
+# Bytes of ASCII letters and digits, and of ASCII signs with the line break.
+_ALPHANUMERIC = np.frombuffer((ascii_letters + digits).encode(), np.uint8)
+_SIGNS = np.frombuffer((punctuation + "\n").encode(), np.uint8)
+
 # A chunk that is one word: it needs no pre-tokenisation, only merges.
 _ONE_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 
@@ -62,8 +67,7 @@ class ChunkEncoder:
     A subclass says where texts may be cut (``chunk_starts``) and encodes chunks (``_encode_chunks``).
     """
 
-    def __init__(self, cached_chunks: int = CACHED_CHUNKS):
-        self.cached_chunks = cached_chunks
+    def __init__(self) -> None:
         self.markers: list[bytes] = []
         self._forget()
 
@@ -112,7 +116,7 @@ class ChunkEncoder:
         at = np.minimum(np.searchsorted(self.hashes, unique), max(len(self.hashes) - 1, 0))
         known = self.hashes[at] == unique if len(self.hashes) else np.zeros(len(unique), bool)
         if not known.all():
-            if len(self.hashes) + np.count_nonzero(~known) > self.cached_chunks:
+            if len(self.hashes) + np.count_nonzero(~known) > CACHED_CHUNKS:
                 self._forget()
                 known[:] = False
             new = ~known
@@ -134,11 +138,11 @@ class TextEncoder(ChunkEncoder):
     texts read as empty. With ``plain_markers``, marker strings such as <|endoftext|> are ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str, plain_markers: bool = False, cached_chunks: int = CACHED_CHUNKS):
+    def __init__(self, tokenizer_file: str, plain_markers: bool = False):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
-        super().__init__(cached_chunks)
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = plain_markers
         self.alphabet = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -184,22 +188,29 @@ class PieceEncoder(ChunkEncoder):
     """Encodes texts to sentence pieces. Every text must start with a space, which stands for the one
     that the model itself puts before a text."""
 
-    def __init__(self, model_file: str, cached_chunks: int = CACHED_CHUNKS):
+    def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 
-        super().__init__(cached_chunks)
+        super().__init__()
         self.model = SentencePieceProcessor(model_file=model_file)
         self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         # Only where no piece has a space after another character can a text be cut before its spaces.
         self.cuts_before_spaces = not any(_SPACE_MARK in p.lstrip(_SPACE_MARK) for p in self.pieces)
+        # Likewise for a sign after a letter or digit; no piece holds a line break, which leads such a chunk.
+        self.joined = np.ones((256, 256), bool)
+        if not any("\n" in p for p in self.pieces):
+            self.joined[np.ix_(_ALPHANUMERIC, _SIGNS)] = False
+            for piece in self.pieces:
+                raw = np.frombuffer(piece.encode(), np.uint8)
+                self.joined[raw[:-1], raw[1:]] = True
 
     def chunk_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data), bool)
+        cut[1:] = ~self.joined[data[:-1], data[1:]]
         if self.cuts_before_spaces:
-            cut[1:] = (data[1:] == 32) & (data[:-1] != 32)
+            cut[1:] |= (data[1:] == 32) & (data[:-1] != 32)
             # A space mark in the text reads as a space, so a space after one must stay with it.
-            for at in np.flatnonzero((data[:-3] == 0xE2) & (data[1:-2] == 0x96) & (data[2:-1] == 0x81)) + 3:
-                cut[at] = False
+            cut[np.flatnonzero((data[:-3] == 0xE2) & (data[1:-2] == 0x96) & (data[2:-1] == 0x81)) + 3] = False
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         return np.flatnonzero(cut)
 
@@ -211,10 +222,11 @@ class PieceEncoder(ChunkEncoder):
         ]
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = self.model.encode([c[1:] for c in chunks], num_threads=1)
+        # The model puts a space before every text; a chunk without one follows a line break, left out again.
+        ids = self.model.encode([c[1:] if c[0] == " " else "\n" + c for c in chunks], num_threads=1)
         # An empty text has no pieces, but here it stands for a single space.
-        lone = self.model.piece_to_id(_SPACE_MARK)
-        ids = [found or [lone] for found in ids]
+        lone = [self.model.piece_to_id(_SPACE_MARK)]
+        ids = [(found or lone) if c[0] == " " else found[2:] for c, found in zip(chunks, ids)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
