@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.llm.alignment import align_tokens, count_links
@@ -18,6 +18,7 @@ from shardloom.llm.mixing import mix_sources
 from shardloom.llm.ngram_join import near_duplicate_groups
 from shardloom.llm.packing import pack_documents, sequence_pieces
 from shardloom.llm.quality import learn_quality, score_quality
+from shardloom.llm.secret_scan import learn_secrets, scan_secrets
 from shardloom.llm.sharding import shard_by_bytes
 from shardloom.llm.token_files import token_digests, write_token_files
 from shardloom.tables import load
@@ -64,6 +65,19 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_digests(spark, write_token_files(load(spark, data_dir, "documents"), tokenizer_file()))
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by rule, a digest of the rules' spans, and all spans."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    found = scan_secrets(docs, learn_secrets(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    by_rule = F.filter("secrets", lambda s: s["kind"] != "learned")
+    return found.select("doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
 def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers align in each document, and how usual its links are."""
     piece_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
