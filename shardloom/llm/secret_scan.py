@@ -2,8 +2,8 @@
 
 Rules find secrets that are named or have a known form. A character network then looks at every other
 candidate, a long run of letters, digits and signs, together with the text around it. It learns from what
-the rules found: values in a rule's match are secrets, all other candidates are not. As the words around a
-value are hidden in half of the examples, it also learns what secrets themselves look like.
+the rules found: values in a rule's match are secrets, all other candidates are not. In half of the examples
+the text before the value is exchanged for another example's, so it also learns what secrets themselves look like.
 """
 
 from __future__ import annotations
@@ -156,16 +156,17 @@ def fit(codes: np.ndarray, secret: np.ndarray, shapes: np.ndarray, seed: int = 7
     target = np.repeat([1.0, 0.0], BATCH)
     for step in range(1, STEPS + 1):
         batch = codes[np.concatenate((rng.choice(good, BATCH), rng.choice(bad, BATCH)))]
-        batch[rng.random(len(batch)) < 0.5, :BEFORE] = 0
+        exchanged = rng.random(len(batch)) < 0.5
+        batch[exchanged, :BEFORE] = codes[rng.choice(bad, exchanged.sum()), :BEFORE]
         for i, gradient in enumerate(detector.step(batch, target)):
             mean[i] = 0.9 * mean[i] + 0.1 * gradient
             square[i] = 0.999 * square[i] + 0.001 * gradient**2
             move = mean[i] / (1 - 0.9**step) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
             detector.layers[i] = (detector.layers[i] - LEARNING_RATE * move).astype(np.float32)
 
-    # Secrets that no rule knows have no telling name before them, so half of the held-out examples hide theirs.
+    # Secrets that no rule knows have no telling name before them, so all held-out examples come without theirs, too.
     nameless = codes[held_out].copy()
-    nameless[:, :BEFORE] = 0
+    nameless[:, :BEFORE] = codes[rng.choice(bad, len(nameless)), :BEFORE]
     seen, labels, shapes = np.concatenate((codes[held_out], nameless)), np.tile(secret[held_out], 2), np.tile(shapes[held_out], 2)
     # Calibration: a logistic fit of the held-out labels to the output, kept from extremes by a small penalty.
     output = detector.forward(seen)[0].astype(np.float64)
