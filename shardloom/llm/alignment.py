@@ -36,6 +36,12 @@ FAN_IN = 8
 # At most this many counted pairs are sent to every task; all others are joined by a shuffle.
 BROADCAST_PAIRS = 200_000
 
+# Texts are aligned in slices of about this many bytes, as two tokenizers share a worker's memory.
+ALIGNED_BYTES = SLICE_BYTES // 2
+
+# Chunks whose ids each of the two tokenizers keeps per worker.
+CACHED_CHUNKS = 600_000
+
 PAIRS_TYPE = "array<struct<a:int,b:int,links:int>>"
 ALIGNED_TYPE = f"doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, pairs {PAIRS_TYPE}"
 
@@ -243,7 +249,9 @@ class _Side:
 @functools.cache
 def _sides(bpe_file: str, piece_file: str) -> tuple[_Side, _Side]:
     bpe = TextEncoder(bpe_file, plain_markers=True)
-    return _Side(bpe), _Side(PieceEncoder(piece_file))
+    pieces = PieceEncoder(piece_file)
+    bpe.cached_chunks = pieces.cached_chunks = CACHED_CHUNKS
+    return _Side(bpe), _Side(pieces)
 
 
 def align_texts(sides: tuple[_Side, _Side], data: np.ndarray, offsets: np.ndarray) -> Groups:
@@ -352,7 +360,7 @@ def align_tokens(docs: DataFrame, bpe_file: str, piece_file: str, chunk_bytes: i
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = _sides(bpe_file, piece_file)
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
+            for row, data, offsets in text_slices(batch.column(1), ALIGNED_BYTES):
                 yield _aligned_batch(batch.column(0).slice(row, len(offsets) - 1), align_texts(sides, data, offsets))
 
     is_long = F.octet_length("text") > chunk_bytes

@@ -73,9 +73,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     by_rule = F.filter("secrets", lambda s: s["kind"] != "learned")
-    return found.select("doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
 def token_links(spark: SparkSession, data_dir: str) -> DataFrame:

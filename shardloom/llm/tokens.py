@@ -67,6 +67,8 @@ class ChunkEncoder:
     A subclass says where texts may be cut (``chunk_starts``) and encodes chunks (``_encode_chunks``).
     """
 
+    cached_chunks = CACHED_CHUNKS
+
     def __init__(self) -> None:
         self.markers: list[bytes] = []
         self._forget()
@@ -116,7 +118,7 @@ class ChunkEncoder:
         at = np.minimum(np.searchsorted(self.hashes, unique), max(len(self.hashes) - 1, 0))
         known = self.hashes[at] == unique if len(self.hashes) else np.zeros(len(unique), bool)
         if not known.all():
-            if len(self.hashes) + np.count_nonzero(~known) > CACHED_CHUNKS:
+            if len(self.hashes) + np.count_nonzero(~known) > self.cached_chunks:
                 self._forget()
                 known[:] = False
             new = ~known
