@@ -25,9 +25,11 @@ COMPRESSION_EXTENSIONS = {"gzip": ".gz", "bzip2": ".bz2", "zstd": ".zst", "defla
 class BuildConfig:
     """Options of one dataset build.
 
-    ``train_shards`` is also the shard count of a single-mode build. A shard count of 0 lets the
-    build choose one from the cluster's parallelism and the split's share of the rows. Without a
-    table of stored files, the build reads each manifest path below ``base_dir``.
+    ``train_shards`` is also the shard count of a single-mode build. A shard count of 0 cuts the split
+    into archives of about ``shard_bytes`` (before any compression), whatever the data's size or the
+    cluster's. Without a table of stored files, the build reads each manifest path below ``base_dir``. Files
+    that exist but cannot be read then reject their rows; if they are more than the share
+    ``max_unreadable``, the build fails instead.
     """
 
     output_dir: str
@@ -37,6 +39,7 @@ class BuildConfig:
     train_shards: int = 0
     valid_shards: int = 0
     test_shards: int = 0
+    shard_bytes: int = 1 << 30
     image_size: int = 224
     resize_mode: str = "black"
     single_dataset: bool = False
@@ -46,11 +49,12 @@ class BuildConfig:
     suffix: str = ".tar"
     overwrite: bool = True
     base_dir: str | None = None
+    max_unreadable: float = 0.1
 
     def validate(self) -> None:
         if not self.output_dir:
             raise ValueError("output_dir is required")
-        for name in ("test_proportion", "valid_proportion"):
+        for name in ("test_proportion", "valid_proportion", "max_unreadable"):
             value = getattr(self, name)
             if not 0.0 <= value <= 1.0:
                 raise ValueError(f"{name} must lie in [0, 1], got {value}")
@@ -59,6 +63,8 @@ class BuildConfig:
         for name in ("train_shards", "valid_shards", "test_shards"):
             if getattr(self, name) < 0:
                 raise ValueError(f"{name} must be >= 0")
+        if self.shard_bytes <= 0:
+            raise ValueError("shard_bytes must be positive")
         if self.image_size <= 0:
             raise ValueError("image_size must be positive")
         if self.compression is not None and self.compression not in COMPRESSION_EXTENSIONS:

@@ -35,7 +35,7 @@ from shardloom.sources import fs
 from shardloom.sources.files import fetch_digests, fetch_images as fetch_rows
 from shardloom.sources.manifest import read_manifest as read_table
 from shardloom.sources.manifest import to_records as records_of
-from shardloom.sources.webdataset import read_webdataset, write_webdataset, written_archive_checks
+from shardloom.sources.webdataset import archive_sizes, read_webdataset, write_webdataset, written_archive_checks
 from shardloom.tables import load, table_path
 
 SEED = 42
@@ -429,6 +429,13 @@ def build_compressed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.select(*_SPLIT_COLUMNS)
 
 
+def build_target_size_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default build in archives of about a million bytes each, with each archive's real size."""
+    result, samples = _build(spark, data_dir, "sized-build", train_shards=0, valid_shards=0, test_shards=0, shard_bytes=1_000_000)
+    sizes = spark.createDataFrame(sorted(archive_sizes(result.output_dir).items()), "archive string, shard_bytes bigint")
+    return samples.join(F.broadcast(sizes), "archive").select(*_SPLIT_COLUMNS[:2], "shard_bytes", *_SPLIT_COLUMNS[2:])
+
+
 # --- the generic sink ----------------------------------------------------------------------------
 
 

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardloom.functions.records import record_json
+from shardloom.operators.sampling import order_bucket
+
+# A tar file is made of blocks; two empty ones end it, and the whole is filled up to full records.
+TAR_BLOCK = 512
+TAR_RECORD = 10_240
 
 
 def sample_members(image: Column, record: Column | None = None) -> Column:
@@ -29,3 +34,26 @@ def route_to_shards(samples: DataFrame, shard_counts: dict[str, int], order: str
     first = F.create_map(*[F.lit(v) for pair in zip(shard_counts, ends) for v in pair])
     routed = samples.withColumn("_gid", (F.col("shard") + first[F.coalesce(F.col("split"), F.lit(""))]).cast("int"))
     return routed.repartitionById(total, F.col("_gid")).sortWithinPartitions("_gid", order).drop("_gid")
+
+
+def stored_size(members: list[Column]) -> Column:
+    """Bytes that members of the given lengths take in an archive: a header block each, and full blocks of data."""
+    return sum((TAR_BLOCK + F.ceil(length / TAR_BLOCK) * TAR_BLOCK for length in members), F.lit(0)).cast("bigint")
+
+
+def cut_by_size(samples: DataFrame, target_bytes: int, order: str = "order_hash", size: str = "size") -> DataFrame:
+    """Adds ``shard``: each split, in the order of the hash ``order``, is cut into archives of about ``target_bytes``.
+
+    An archive misses the target by at most the size of one sample and of one tar record; only a split's
+    last archive may be shorter. ``size`` is a sample's size within the archive. Sizes are added up in
+    buckets of the hash, so no step needs a single task and the cut follows from the samples alone.
+    """
+    usable = max(target_bytes - 2 * TAR_BLOCK - TAR_RECORD // 2, 1)
+    bucketed = samples.withColumn("_bucket", order_bucket(order))
+    totals = bucketed.groupBy("split", "_bucket").agg(F.sum(size).alias("_sum"))
+    earlier = Window.partitionBy("split").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("split", "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("split", "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = bucketed.withColumn("_within", F.coalesce(F.sum(size).over(within), F.lit(0))).join(F.broadcast(offsets), ["split", "_bucket"])
+    start = F.col("_offset") + F.col("_within")
+    return placed.withColumn("shard", F.floor(start / usable).cast("int")).drop("_bucket", "_within", "_offset")

@@ -93,7 +93,8 @@ def split_dataset(
     return records.withColumn("split", split_of(F.col(key), test, valid, seed))
 
 
-def _bucket(order: str) -> Column:
+def order_bucket(order: str) -> Column:
+    """One of 65 536 equal ranges of a hexadecimal hash."""
     return F.conv(F.substring(F.col(order), 1, _HIST_DIGITS), 16, 10).cast("int")
 
 
@@ -104,12 +105,12 @@ def shuffle_rows(keyed: DataFrame, order: str = "order_hash") -> DataFrame:
     starts where the counts of the buckets before it end, so no step needs a single task, and a row's
     position follows from the values alone.
     """
-    sizes = keyed.groupBy(_bucket(order).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = keyed.groupBy(order_bucket(order).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
     return (
-        keyed.withColumn("_bucket", _bucket(order))
+        keyed.withColumn("_bucket", order_bucket(order))
         .withColumn("_within", within)
         .join(F.broadcast(offsets), "_bucket")
         .withColumn("position", (F.col("_offset") + F.col("_within")).cast("bigint"))
@@ -125,7 +126,7 @@ def random_limit(keyed: DataFrame, n: int, order: str = "order_hash") -> DataFra
     parts = max(1, int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if n * parts <= TOP_K_LIMIT:
         return keyed.orderBy(order).limit(n)
-    prefix = _bucket(order)
+    prefix = order_bucket(order)
     counts = sorted(
         (r["_b"], r["_n"]) for r in keyed.groupBy(prefix.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect()
     )

@@ -10,6 +10,7 @@ Plan, for a manifest M of labelled paths and a table F of stored files (path, co
    resized and encoded in the JVM. The rendered table is checkpointed, so retries and the two
    outputs below never decode a file twice.
 4. Join rows to rendered files by path (hot paths salted), giving samples and rejects.
+   Splits without a given shard count are now cut into archives of a target size.
 5. Route samples to one partition per shard, sort each by the order hash and write the shards
    through the ``webdataset`` sink; write the rejects with their stage and error code.
 """
@@ -26,14 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.config import READ_ERROR, RESIZE_ERROR, BuildConfig
-from shardloom.functions.records import parse_record
+from shardloom.functions.records import parse_record, record_json
 from shardloom.operators.images import decode_partitions, header, prepare_images, spread_for_decode
 from shardloom.operators.joins import hot_keys, salted_join
-from shardloom.operators.samples import route_to_shards, sample_members
+from shardloom.operators.samples import cut_by_size, route_to_shards, sample_members, stored_size
 from shardloom.operators.sampling import assign_sample_keys, random_limit, shard_of, split_of
 from shardloom.session import checkpoint_root, default_parallelism, prepare
 from shardloom.sources import fs
-from shardloom.sources.files import read_stored_files
+from shardloom.sources.files import FileErrors, read_stored_files
 from shardloom.sources.manifest import to_records
 from shardloom.sources.webdataset import published_files, read_webdataset, write_webdataset
 
@@ -65,7 +66,10 @@ class BuildResult:
 
 
 def shard_counts(config: BuildConfig, parallelism: int) -> dict[str, int]:
-    """Shard count per split folder; 0 becomes max(1, ceil(parallelism * share of the split))."""
+    """Shard count per split folder; 0 becomes max(1, ceil(parallelism * share of the split)).
+
+    For samples whose sizes are not known yet; a build replaces such counts by ``plan_by_size``.
+    """
     def auto(count: int, share: float) -> int:
         return count if count > 0 else max(1, math.ceil(parallelism * share))
 
@@ -95,9 +99,11 @@ def plan_rows(manifest: DataFrame, config: BuildConfig, counts: dict[str, int],
     )
 
 
-def render_needed(rows: DataFrame, files: DataFrame | None, config: BuildConfig) -> DataFrame:
+def render_needed(rows: DataFrame, files: DataFrame | None, config: BuildConfig, keep: tuple[str, ...] = ()) -> DataFrame:
     """path, jpeg, error for every stored file some selected row names, each rendered once.
 
+    ``keep`` names further columns of ``files`` to carry along.
+
     The distinct needed paths are counted first (a job over narrow rows). A set of at most
     ``BROADCAST_PATHS`` paths is broadcast to filter the file scan in place, and the surviving
     files are spread for decoding. A larger set that covers most stored files renders every file
@@ -112,8 +118,11 @@ def render_needed(rows: DataFrame, files: DataFrame | None, config: BuildConfig)
             raise ValueError("give a table of stored files or a base_dir to read them from")
         stored = read_stored_files(needed.repartition(parts), config.base_dir)
         rendered = prepare_images(stored, config.image_size, config.resize_mode)
-        return rendered.select("path", "jpeg", F.col("jpeg").isNotNull().alias("rendered"), "error", F.lit(True).alias("found"))
-    stored = files.select("path", "content")
+        # A file that cannot be read has no content, and the reason why is its error.
+        return rendered.select(
+            "path", "jpeg", F.col("jpeg").isNotNull().alias("rendered"), F.coalesce("read_error", "error").alias("error"), F.col("read_error").isNull().alias("found")
+        )
+    stored = files.select("path", "content", *keep)
     if count <= BROADCAST_PATHS:
         scan_parts = stored._jdf.rdd().getNumPartitions()
         stored = stored.join(F.broadcast(needed), "path", "left_semi")
@@ -128,14 +137,14 @@ def render_needed(rows: DataFrame, files: DataFrame | None, config: BuildConfig)
         else:
             stored = stored.repartition(parts, "path").join(needed.repartition(parts, "path"), "path", "left_semi")
     rendered = prepare_images(stored, config.image_size, config.resize_mode)
-    return rendered.select("path", "jpeg", F.col("jpeg").isNotNull().alias("rendered"), "error", F.lit(True).alias("found"))
+    return rendered.select("path", "jpeg", F.col("jpeg").isNotNull().alias("rendered"), "error", F.lit(True).alias("found"), *keep)
 
 
 def outcomes(rows: DataFrame, rendered: DataFrame) -> DataFrame:
     """Every selected row with its rendered image or its failure stage and error code."""
     hot = hot_keys(rows, "path")
     joined = salted_join(rows, rendered, "path", "left", F.xxhash64("sample_key"), hot)
-    fetch_failed = F.col("path").isNull() | F.col("found").isNull()
+    fetch_failed = F.col("path").isNull() | ~F.coalesce("found", F.lit(False))
     # The flag, not the JPEG bytes, decides the outcome, so the rejects never read image bytes.
     render_failed = ~F.col("rendered")
     return (
@@ -154,6 +163,14 @@ def outcomes(rows: DataFrame, rendered: DataFrame) -> DataFrame:
     )
 
 
+def plan_by_size(rows: DataFrame, rendered: DataFrame, config: BuildConfig, splits: list[str]) -> DataFrame:
+    """(sample_key, split, shard) for every sample of ``splits``, cut by ``config.shard_bytes``."""
+    chosen = rows.where(F.coalesce("split", F.lit("")).isin(splits)).drop("shard")
+    samples = outcomes(chosen, rendered.drop("jpeg")).where(F.col("stage").isNull())
+    size = stored_size([F.col("jpeg_bytes"), F.octet_length(record_json())])
+    return cut_by_size(samples.select("sample_key", "split", "order_hash", size.alias("size")), config.shard_bytes).select("sample_key", "split", "shard")
+
+
 def build_outcomes(manifest: DataFrame, files: DataFrame, config: BuildConfig, scope: str = "") -> DataFrame:
     """Every selected row of a build with split, shard, key and either its JPEG or its failure,
     without writing anything."""
@@ -192,6 +209,15 @@ def build_dataset(
         fs.remove_tree(scratch)
 
 
+def _check_read_errors(rendered: DataFrame, most: float) -> None:
+    """Stops a build whose storage lost more than the share ``most`` of the files that exist."""
+    unreadable, files = rendered.agg(F.count(F.when(~F.col("found"), True)), F.count(F.lit(1))).first()
+    if unreadable > most * files:
+        raise FileErrors(f"{unreadable} of {files} stored files cannot be read; max_unreadable is {most}")
+    if unreadable:
+        log.warning("%d of %d stored files cannot be read; their rows are rejected", unreadable, files)
+
+
 def _materialise(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` to ``path`` and reads it back: the lineage stops here, so later stages and
     task retries read the table instead of recomputing it."""
@@ -201,8 +227,18 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 
 def _build(spark, manifest, files, config, counts, scope, prefix, marker, scratch, render) -> BuildResult:
     rows = _materialise(plan_rows(manifest, config, counts, scope), fs.join(scratch, "rows"))
-    rendered = _materialise(render(rows, files, config), fs.join(scratch, "rendered"))
-    result = outcomes(rows, rendered)
+    rendered = _materialise(render(rows, files, config).withColumn("jpeg_bytes", F.length("jpeg")), fs.join(scratch, "rendered"))
+    given = dict(zip(counts, (config.train_shards, config.valid_shards, config.test_shards)))
+    left_open = [split for split in counts if not given[split]]
+    if files is None:
+        _check_read_errors(rendered, config.max_unreadable)
+    if left_open:
+        planned = _materialise(plan_by_size(rows, rendered, config, left_open), fs.join(scratch, "planned"))
+        last = dict(map(tuple, planned.groupBy("split").agg(F.max("shard")).collect()))
+        counts = given | {split: last.get(split, 0) + 1 for split in left_open}
+        cut = planned.select("sample_key", F.col("shard").alias("_cut"))
+        rows = rows.join(cut, "sample_key", "left").withColumn("shard", F.coalesce("_cut", "shard")).drop("_cut")
+    result = outcomes(rows, rendered.drop("jpeg_bytes"))
 
     rejects_path = fs.join(config.output_dir, REJECTS_DIR, scope or uuid.uuid4().hex)
     rejects = result.where(F.col("stage").isNotNull()).select(

@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import time
+from collections import deque
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,15 +110,74 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
 # Output batches of files read from storage are cut at this many content bytes.
 _READ_BATCH_BYTES = 64 << 20
 
+# Files that a task requests at the same time, while the finished ones it holds are below this many bytes.
+READ_AHEAD_FILES = 32
+READ_AHEAD_BYTES = 128 << 20
+
+# Pauses in seconds before a failed read is tried again.
+RETRY_PAUSES = (0.1, 0.5, 2.0)
+
+# A task that has tried this many files and could not read most of them takes the store for broken.
+BROKEN_AFTER = 50
+
+
+class FileErrors(Exception):
+    """Too many stored files cannot be read."""
+
+
+def read_file(path: str, pauses: tuple[float, ...] = RETRY_PAUSES) -> tuple[bytes | None, str | None]:
+    """(content, None), or (None, why the file cannot be read), or (None, None) if there is no such file.
+
+    A failed read is tried again after each of the growing ``pauses``.
+    """
+    for pause in (*pauses, None):
+        try:
+            return fs.read_bytes(path), None
+        except ValueError:  # not a possible file name
+            return None, None
+        except OSError as error:
+            problem = error
+        try:
+            if not fs.is_file(path):
+                return None, None
+        except OSError as error:
+            problem = error
+        if pause is not None:
+            time.sleep(pause * random.uniform(0.8, 1.2))
+    return None, str(problem) or type(problem).__name__
+
+
+def read_ahead(paths: Iterator[str], read: Callable[[str], tuple[bytes | None, str | None]]) -> Iterator[tuple[str, bytes | None, str | None]]:
+    """(path, content, error) in the order of ``paths``, with many reads under way at the same time."""
+    waiting: deque[tuple[str, Future]] = deque()
+    with ThreadPoolExecutor(READ_AHEAD_FILES) as pool:
+        try:
+            while True:
+                held = sum(len(f.result()[0] or b"") for _, f in waiting if f.done())
+                while len(waiting) < READ_AHEAD_FILES and (held < READ_AHEAD_BYTES or not waiting):
+                    path = next(paths, None)
+                    if path is None:
+                        break
+                    waiting.append((path, pool.submit(read, path)))
+                if not waiting:
+                    return
+                path, future = waiting.popleft()
+                yield path, *future.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
+
 
 def read_stored_files(paths: DataFrame, base_dir: str, key: str = "path") -> DataFrame:
-    """(path, content) for each distinct non-null path in ``paths`` that names a readable file
-    below ``base_dir`` on any file system ``pyarrow.fs`` reaches. Paths that name no file give no row;
-    a file that exists but cannot be read fails the task.
+    """(path, content, read_error) for each distinct non-null path in ``paths`` that names a file below
+    ``base_dir`` on any file system ``pyarrow.fs`` reaches. Paths that name no file give no row.
+
+    A file that exists but cannot be read, also when tried again, has no content and a ``read_error``. A
+    task that cannot read most of its files fails, since then the store is at fault and not the files.
 
     Each path is taken literally (no globbing) and read whole in the task that holds it, so a
     build over a small part of a large store reads only the files it needs, without listing the
-    store. The result plugs into ``fetch_images`` and the build in place of a file listing.
+    store. While one file is processed, the next ones are already being read. The result plugs into
+    ``fetch_images`` and the build in place of a file listing.
     """
     import pyarrow as pa
 
@@ -121,31 +185,27 @@ def read_stored_files(paths: DataFrame, base_dir: str, key: str = "path") -> Dat
 
     prepare(paths.sparkSession)
     root = base_dir.rstrip("/")
+    schema = pa.schema([("path", pa.string()), ("content", pa.binary()), ("read_error", pa.string())])
 
     def read(batches):
-        out_paths: list[str] = []
-        out_content: list[bytes] = []
-        size = 0
-        for batch in batches:
-            for rel in batch.column(0).to_pylist():
-                if not {"", ".", ".."}.isdisjoint(rel.split("/")):
-                    continue  # some file systems would tidy the path up and find another name's file
-                try:
-                    data = fs.read_bytes(f"{root}/{rel}")
-                except ValueError:  # not a possible file name
-                    continue
-                except OSError:
-                    if fs.is_file(f"{root}/{rel}"):
-                        raise  # the file is there, so the task fails and is tried again
-                    continue
-                out_paths.append(rel)
-                out_content.append(data)
-                size += len(data)
-                if size >= _READ_BATCH_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array(out_paths, pa.string()), pa.array(out_content, pa.binary())], ["path", "content"])
-                    out_paths, out_content, size = [], [], 0
-        if out_paths:
-            yield pa.RecordBatch.from_arrays([pa.array(out_paths, pa.string()), pa.array(out_content, pa.binary())], ["path", "content"])
+        # Some file systems would tidy up a path with such parts and find another name's file.
+        names = (rel for b in batches for rel in b.column(0).to_pylist() if {"", ".", ".."}.isdisjoint(rel.split("/")))
+        rows: list[tuple] = []
+        size = tried = unreadable = 0
+        for rel, data, error in read_ahead(names, lambda rel: read_file(f"{root}/{rel}")):
+            tried += 1
+            unreadable += error is not None
+            if tried >= BROKEN_AFTER and unreadable > tried / 2:
+                raise FileErrors(f"{unreadable} of {tried} files below {root} cannot be read, the last one because: {error}")
+            if data is None and error is None:
+                continue
+            rows.append((rel, data, error))
+            size += len(data or b"")
+            if size >= _READ_BATCH_BYTES:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     wanted = paths.where(F.col(key).isNotNull()).select(F.col(key).alias("path")).distinct()
-    return wanted.mapInArrow(read, "path string, content binary")
+    return wanted.mapInArrow(read, "path string, content binary, read_error string")

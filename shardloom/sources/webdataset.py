@@ -5,7 +5,8 @@ sample_key string, members map<string, binary>`` and writes one tar member per m
 ``<sample_key>.<entry>``, the members of a sample adjacent and sorted by name. Each task writes
 attempt-specific files below ``_temporary/<job>/``; the job commit sets an earlier completion file
 aside, renames the reported files into place, creates any requested shard that received no sample as a closed empty archive, and
-writes ``_SUCCESS`` last, listing the published files. Options:
+writes ``_SUCCESS`` last, listing the published files. ``write_webdataset`` splits the commit in two: the
+data source only stores the list of finished files, and a Spark job then puts them into place. Options:
 
 ``shards``       JSON object of split folder to shard count, e.g. ``{"train": 4, "valid": 1}``;
                  the folder ``""`` means archives directly under the output path.
@@ -13,6 +14,7 @@ writes ``_SUCCESS`` last, listing the published files. Options:
 ``suffix``       archive suffix, ``.tar`` by default.
 ``prefix``       file name prefix, ``output`` by default.
 ``marker``       name of the completion file, ``_SUCCESS`` by default.
+``job``          names the folder below ``_temporary`` and leaves publishing to ``publish_archives``.
 
 Reading: ``spark.read.format("webdataset").load(path)`` lists one row per complete member of
 every published archive (the ``_SUCCESS`` list when present, else every file outside
@@ -45,6 +47,7 @@ log = logging.getLogger("shardloom.webdataset")
 TEMP_DIR = "_temporary"
 DEFAULT_MARKER = "_SUCCESS"
 SUPERSEDED_DIR = "_superseded"
+PLAN_FILE = "_finished.json"
 
 # Archives put into place at the same time; on an object store each one is a copy made by the store.
 PUBLISH_THREADS = 32
@@ -93,6 +96,12 @@ def published_files(path: str, marker: str = DEFAULT_MARKER) -> list[str]:
     return [rel for rel, _ in fs.list_files(path) if not _hidden(rel)]
 
 
+def archive_sizes(path: str) -> dict[str, int]:
+    """The length in bytes of every published archive."""
+    lengths = dict(fs.list_files(path))
+    return {name: lengths[name] for name in published_files(path)}
+
+
 def _hidden(rel: str) -> bool:
     """Bookkeeping files: any path segment starting with '_' or '.' (``_SUCCESS``, ``_temporary``)."""
     return any(part.startswith(("_", ".")) for part in rel.split("/"))
@@ -113,7 +122,8 @@ class WebDatasetWriter(DataSourceArrowWriter):
         self.marker = options.get("marker", DEFAULT_MARKER)
         self.overwrite = overwrite
         self.report_unlisted = options.get("report_unlisted", "true").lower() == "true"
-        self.job = uuid.uuid4().hex
+        self.published_later = "job" in options
+        self.job = options.get("job") or uuid.uuid4().hex
         self.made_temp_root = not fs.exists(fs.join(self.path, TEMP_DIR))
         if self.compression and self.compression not in COMPRESSION_EXTENSIONS:
             raise ValueError(f"unknown compression {self.compression!r}")
@@ -175,26 +185,21 @@ class WebDatasetWriter(DataSourceArrowWriter):
             for shard in range(int(count)):
                 name = _rel(split, archive_name(shard, int(count), self.prefix, self.suffix, self.compression))
                 if name not in published:
-                    temp = fs.join(self._job_dir(), "empty", name)
-                    fs.write_bytes(temp, tar.empty_archive(self.compression))
-                    published[name] = {"final": name, "temp": temp, "samples": 0, "members": 0}
+                    published[name] = {"final": name, "temp": None, "samples": 0, "members": 0}
         self._retire_marker()
-        with ThreadPoolExecutor(PUBLISH_THREADS) as pool:
-            list(pool.map(lambda item: fs.move(item[1]["temp"], fs.join(self.path, item[0])), published.items()))
-        stale = []
-        if self.overwrite and self.report_unlisted:
-            stale = [rel for rel, _ in fs.list_files(self.path) if rel not in published and not _hidden(rel)]
-            if stale:
-                log.warning("%d earlier files in %s are not part of this write and are not listed", len(stale), self.path)
-        summary = {
-            "files": sorted(published),
-            "samples": sum(int(i["samples"]) for i in published.values()),
-            "members": sum(int(i["members"]) for i in published.values()),
-            "per_file": {name: int(info["samples"]) for name, info in sorted(published.items())},
-            "unlisted_earlier_files": sorted(stale),
+        plan = {
+            "files": [published[name] for name in sorted(published)],
+            "compression": self.compression,
+            "marker": self.marker,
+            "report_unlisted": self.overwrite and self.report_unlisted,
+            "made_temp_root": self.made_temp_root,
         }
-        self._remove_own_temp()
-        fs.write_bytes(fs.join(self.path, self.marker), json.dumps(summary, sort_keys=True).encode())
+        if self.published_later:
+            fs.write_bytes(fs.join(self._job_dir(), PLAN_FILE), json.dumps(plan).encode())
+            return
+        with ThreadPoolExecutor(PUBLISH_THREADS) as pool:
+            list(pool.map(lambda info: _put_into_place(self.path, info["temp"], info["final"], self.compression), plan["files"]))
+        _complete(self.path, self.job, plan)
 
     def _retire_marker(self) -> None:
         """Sets an earlier write's completion file aside before its archives are replaced, so that a
@@ -212,9 +217,64 @@ class WebDatasetWriter(DataSourceArrowWriter):
         self._remove_own_temp()
 
     def _remove_own_temp(self) -> None:
-        fs.remove_tree(self._job_dir())
-        if self.made_temp_root:
-            fs.remove_dir_if_empty(fs.join(self.path, TEMP_DIR))
+        _remove_job_dir(self.path, self.job, self.made_temp_root)
+
+
+def _remove_job_dir(path: str, job: str, made_temp_root: bool) -> None:
+    fs.remove_tree(fs.join(path, TEMP_DIR, job))
+    if made_temp_root:
+        fs.remove_dir_if_empty(fs.join(path, TEMP_DIR))
+
+
+def _put_into_place(path: str, temp: str | None, name: str, compression: str | None) -> None:
+    """Renames a finished archive, or makes an empty one. Safe to repeat after it was done."""
+    target = fs.join(path, name)
+    if temp is None:
+        fs.write_bytes(target, tar.empty_archive(compression))
+    elif fs.exists(temp) or not fs.exists(target):
+        fs.move(temp, target)
+
+
+def _complete(path: str, job: str, plan: dict) -> dict:
+    """Removes the job's own temporary files and writes the completion file of published archives."""
+    files = {info["final"]: info for info in plan["files"]}
+    stale = []
+    if plan["report_unlisted"]:
+        stale = [rel for rel, _ in fs.list_files(path) if rel not in files and not _hidden(rel)]
+        if stale:
+            log.warning("%d earlier files in %s are not part of this write and are not listed", len(stale), path)
+    summary = {
+        "files": sorted(files),
+        "samples": sum(int(i["samples"]) for i in files.values()),
+        "members": sum(int(i["members"]) for i in files.values()),
+        "per_file": {name: int(info["samples"]) for name, info in files.items()},
+        "unlisted_earlier_files": sorted(stale),
+    }
+    _remove_job_dir(path, job, plan["made_temp_root"])
+    fs.write_bytes(fs.join(path, plan["marker"]), json.dumps(summary, sort_keys=True).encode())
+    return summary
+
+
+def publish_archives(spark: SparkSession, path: str, job: str) -> dict:
+    """Puts the finished archives of ``job`` into place with a Spark job and completes the write.
+
+    Tasks may be repeated. If it stops half-way there is no completion file, and it can be called again.
+    """
+    plan = json.loads(fs.read_bytes(fs.join(path, TEMP_DIR, job, PLAN_FILE)))
+    compression = plan["compression"]
+
+    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            with ThreadPoolExecutor(PUBLISH_THREADS) as pool:
+                list(pool.map(lambda pair: _put_into_place(path, *pair, compression), pairs))
+            yield batch.select(["name"])
+
+    listed = spark.createDataFrame([(info["temp"], info["final"]) for info in plan["files"]], "temp string, name string")
+    tasks = -(-len(plan["files"]) // (4 * PUBLISH_THREADS))
+    if plan["files"]:
+        listed.repartition(max(1, tasks)).mapInArrow(put, "name string").write.format("noop").mode("overwrite").save()
+    return _complete(path, job, plan)
 
 
 class _ArchivePartition(InputPartition):
@@ -412,6 +472,7 @@ def write_webdataset(
     Rows must already be arranged one shard per partition (see ``route_to_shards``).
     """
     _prepare(samples)
+    job = uuid.uuid4().hex
     (
         samples.select("split", "shard", "sample_key", "members")
         .write.format("webdataset")
@@ -422,6 +483,7 @@ def write_webdataset(
         .option("prefix", prefix)
         .option("marker", marker)
         .option("report_unlisted", str(report_unlisted).lower())
+        .option("job", job)
         .save(path)
     )
-    return json.loads(fs.read_bytes(fs.join(path, marker)))
+    return publish_archives(samples.sparkSession, path, job)

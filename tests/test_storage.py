@@ -129,3 +129,27 @@ def test_samples_are_read_in_one_scan(spark, scratch):
         f.write(tar_bytes(MEMBERS))
     plan = read_samples(spark, scratch)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BatchScan") == 1
+
+
+def test_publishing_can_stop_and_go_on(spark, scratch):
+    import json
+
+    from shardloom.session import prepare
+    from shardloom.sources.webdataset import publish_archives, published_files
+
+    prepare(spark)
+    writer = WebDatasetWriter({"path": scratch, "shards": '{"": 3}', "job": "first"}, overwrite=True)
+    files = []
+    for i in range(2):
+        temp = os.path.join(writer._job_dir(), f"{i}.tar")
+        fs.write_bytes(temp, tar_bytes(MEMBERS))
+        files.append({"final": f"output-0000{i}-of-00003.tar", "temp": temp, "samples": 1, "members": 2})
+    writer.commit([_FileCommit(files)])
+    assert not [name for name in os.listdir(scratch) if name.endswith(".tar")]
+    # The publishing job was stopped after its first rename.
+    os.rename(files[0]["temp"], os.path.join(scratch, files[0]["final"]))
+    assert not os.path.exists(os.path.join(scratch, "_SUCCESS"))
+    summary = publish_archives(spark, scratch, "first")
+    assert published_files(scratch) == summary["files"] == [f"output-0000{i}-of-00003.tar" for i in range(3)]
+    assert json.loads(fs.read_bytes(os.path.join(scratch, "_SUCCESS")))["samples"] == 2
+    assert not os.path.exists(os.path.join(scratch, "_temporary"))
