@@ -98,7 +98,7 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that at least ten sources share."""
+    """All documents without the lines that many sources share."""
     return remove_shared_lines(load(spark, data_dir, "documents"))
 
 

@@ -2,7 +2,8 @@
 
 Positive-unlabelled learning needs no trusted bad examples: the risk on bad texts is what remains of
 the unlabelled texts' risk after the good texts' part, weighted by the estimated share of good texts,
-is taken away. Where that remainder would fall below zero, the model has begun to memorise the
+is taken away. That share is estimated from the same two samples: among the texts that look best,
+unlabelled ones are rarer than good ones by just that factor. Where that remainder would fall below zero, the model has begun to memorise the
 sample, and the step instead undoes it (the non-negative risk estimator).
 """
 
@@ -89,7 +90,7 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(margin[:, 0].astype(np.float64), -30, 30)))
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 42) -> QualityModel:
+def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 42, steps: int = STEPS) -> QualityModel:
     """Minimises the non-negative unbiased risk with the sigmoid loss, by Adam steps on small batches."""
     rng = np.random.default_rng(seed)
     centre = unlabelled.mean(0)
@@ -101,7 +102,7 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 42)
     ]
     good, unlabelled = (np.clip((x - model.centre) / model.scale, -5, 5) for x in (good, unlabelled))
     mean, square = [np.zeros_like(w) for w in layers], [np.zeros_like(w) for w in layers]
-    for step in range(1, STEPS + 1):
+    for step in range(1, steps + 1):
         x = np.concatenate((good[rng.integers(len(good), size=BATCH)], unlabelled[rng.integers(len(unlabelled), size=BATCH)]))
         hidden = np.maximum(x @ layers[0] + layers[1], 0)
         score = 1 / (1 + np.exp(-np.clip(hidden @ layers[2] + layers[3], -30, 30)))
@@ -125,6 +126,28 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 42)
     return model
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray, seed: int = 42) -> float:
+    """The share of good texts among the unlabelled ones, from good and unlabelled texts alone.
+
+    Models learn on a part of the good texts each and score the rest. Above any score, the unlabelled texts'
+    share is at least the prior times that of good texts; the estimate is the ratio whose upper bound,
+    given the number of good texts there, is smallest.
+    """
+    fold = np.random.default_rng(seed).permutation(len(good)) % 3
+    if len(good) < 3:
+        return 0.5
+    above, mixed_above, counts = [], [], np.linspace(0.2, 1, 81)
+    for k in range(3):
+        model = fit(good[fold != k], unlabelled, prior=0.5, seed=seed, steps=STEPS // 3)
+        kept, mixed = model.score(good[fold == k]), np.sort(model.score(unlabelled))
+        limits = np.quantile(kept, 1 - counts)
+        above.append([(kept >= limit).mean() for limit in limits])
+        mixed_above.append(1 - np.searchsorted(mixed, limits) / len(mixed))
+    ratio = np.mean(mixed_above, 0) / np.mean(above, 0)
+    best = np.argmin(ratio * (1 + 2 / np.sqrt(counts * len(good))))
+    return float(np.clip(ratio[best], 0.01, 0.99))
+
+
 def _sampled(rows: DataFrame, key: Column, size: int) -> DataFrame:
     """About ``size`` rows, the same on every run; all of them if there are no more."""
     count = rows.count()
@@ -135,21 +158,19 @@ def _sampled(rows: DataFrame, key: Column, size: int) -> DataFrame:
 def learn_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
     """Learns from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    The share of good texts is estimated from all labels; apart from that, only good labels are used.
-    At most about ``sample_texts`` good and as many unlabelled texts reach the driver, as numbers.
+    Only good labels are used. At most about ``sample_texts`` good and as many unlabelled texts reach the
+    driver, as numbers. Without any text that is labelled good, every text will score 0.5.
     """
     ship_package(docs.sparkSession)
-    prior = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    if not prior:
-        raise ValueError("quality needs at least one text labelled 1")
     good_ids = _sampled(labels.where("quality = 1").select("doc_id").distinct(), F.col("doc_id"), sample_texts)
     features = []
     for texts in (docs.join(F.broadcast(good_ids), "doc_id", "left_semi"), _sampled(docs, F.col("doc_id"), sample_texts)):
         rows = texts.select("text").mapInArrow(_feature_batches, "features binary").collect()
         features.append(np.concatenate([np.frombuffer(r[0], np.float32).reshape(-1, FEATURES) for r in rows] or [np.zeros((0, FEATURES), np.float32)]))
-    if not len(features[0]):
-        raise ValueError("none of the texts labelled 1 is among the documents")
-    return fit(*features, prior=min(float(prior), 0.99))
+    good, unlabelled = features
+    if not len(good):
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), [np.zeros((FEATURES, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)])
+    return fit(good, unlabelled, estimate_prior(good, unlabelled))
 
 
 def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

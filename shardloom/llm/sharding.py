@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from shardloom.llm.storage import written
 
-# Each pass divides a cell into this many parts; four passes resolve the whole 64-bit key.
-CELL_BITS = 16
+# Bits of the key that the passes look at, one after the other. The first TEXT_BITS are the text's hash, so
+# up to there no splitter can part equal texts.
+TEXT_BITS = 40
+LEVELS = (16, 32, TEXT_BITS, 52, 64)
 
 # A splitter may miss its exact place by this share of a shard's bytes.
 TOLERANCE = 0.001
@@ -44,20 +46,22 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = TOLERANCE)
     ``sizes`` holds ``key`` and ``size``. A pass returns one row per non-empty cell around an open
     splitter, so what reaches the driver depends on the number of shards, not on the data.
     """
-    total = sizes.agg(F.sum("size")).first()[0] or 0
+    total, largest = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
     found: dict[int, tuple[int, int]] = {}
     open_cells = {0: [(shard, total * shard / shards) for shard in range(1, shards)]}
-    bits = 0
-    while open_cells and total:
-        bits += CELL_BITS
+    for known, bits in zip((0, *LEVELS), LEVELS):
+        if not (open_cells and total):
+            break
+        # Equal texts are only parted if keeping them together misses by more than any single row could.
+        allowed = max(tolerance * total / shards, largest if bits == TEXT_BITS else 0)
         near = sizes
-        if bits > CELL_BITS:
+        if known:
             cells = sizes.sparkSession.createDataFrame([(c,) for c in open_cells], "cell bigint")
-            near = sizes.join(F.broadcast(cells), _prefix(F.col("key"), bits - CELL_BITS) == F.col("cell"), "left_semi")
+            near = sizes.join(F.broadcast(cells), _prefix(F.col("key"), known) == F.col("cell"), "left_semi")
         counted = near.groupBy(_prefix(F.col("key"), bits).alias("cell")).agg(F.sum("size").alias("size")).collect()
         within: dict[int, list[tuple[int, int]]] = {}
         for cell, size in sorted(((c & (1 << 64) - 1, s) for c, s in counted)):
-            within.setdefault(cell >> CELL_BITS, []).append((cell, size))
+            within.setdefault(cell >> (bits - known), []).append((cell, size))
         next_open: dict[int, list[tuple[int, float]]] = {}
         for parent, targets in open_cells.items():
             below, children = 0, iter(within[parent & (1 << 64) - 1])
@@ -67,13 +71,13 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = TOLERANCE)
                     below += size
                     cell, size = next(children)
                 after = below + size - target
-                if min(target - below, after) <= tolerance * total / shards or bits == 64:
+                if min(target - below, after) <= allowed or bits == 64:
                     found[shard] = (bits, cell + (after < target - below))
                 else:
                     signed = cell - (1 << 64) if cell >> 63 else cell
                     next_open.setdefault(signed, []).append((shard, target - below))
         open_cells = next_open
-    return [found.get(s, (CELL_BITS, 1 << CELL_BITS)) for s in range(1, shards)]
+    return [found.get(s, (LEVELS[0], 1 << LEVELS[0])) for s in range(1, shards)]
 
 
 def _shard_of(key: Column, splitters: list[tuple[int, int]]) -> Column:
@@ -98,8 +102,8 @@ def _shard_of(key: Column, splitters: list[tuple[int, int]]) -> Column:
 def shard_by_bytes(docs: DataFrame, shards: int, tolerance: float = TOLERANCE) -> DataFrame:
     """Adds ``size`` (UTF-8 bytes of the text plus 8), ``shard`` and ``slot`` (0, 1, ... within it).
 
-    Shards differ in bytes by little more than one document or the tolerance. Equal texts share a
-    shard unless a splitter has to divide them. Null texts count as no bytes; null and repeated ids
+    Shards differ in bytes by little more than one document or the tolerance. Equal texts share a shard,
+    unless that would put it further off than the largest document can. Null texts count as no bytes; null and repeated ids
     are placed like any other; every further column is kept, whatever its name. An empty table stays
     empty, and with few rows some shards may stay empty.
     """
