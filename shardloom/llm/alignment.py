@@ -16,9 +16,9 @@ import dataclasses
 import functools
 import pickle
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,10 @@ from shardloom.llm.storage import ship_package, written
 from shardloom.llm.textscan import SLICE_BYTES, text_slices
 from shardloom.llm.tokens import ChunkEncoder, PieceEncoder, TextEncoder
 
+# Only tasks with long texts need pandas, which takes some 60 MB of a worker's memory.
+if TYPE_CHECKING:
+    import pandas as pd
+
 # Texts with more bytes than this are encoded in chunks of this size.
 CHUNK_BYTES = 64 << 10
 
@@ -306,6 +310,8 @@ def _align_long(docs: DataFrame, bpe_file: str, piece_file: str, chunk_bytes: in
     chunk_type = "row bigint, doc_id bigint, part bigint, a binary, a_start bigint, b binary, b_start bigint"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+
         for batch in batches:
             for row, doc_id, text in batch.itertuples(index=False):
                 chunks = _cut(_sides(bpe_file, piece_file), np.frombuffer(text.encode(), np.uint8), chunk_bytes)
