@@ -121,6 +121,12 @@ def open_input(path: str):
     return fs.open_input_stream(p, compression=None)
 
 
+def open_random(path: str):
+    """A stream that can be read from any position."""
+    fs, p = resolve(path)
+    return fs.open_input_file(p)
+
+
 def move(src: str, dst: str) -> None:
     """Renames src to dst, replacing dst; both must be on the same file system."""
     fs, s = resolve(src)

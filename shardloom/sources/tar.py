@@ -30,6 +30,7 @@ class Member:
     size: int
     md5: str
     data: bytes | None
+    offset: int = 0  # position of the data's first byte in the uncompressed archive
 
 
 @dataclasses.dataclass
@@ -222,6 +223,7 @@ def scan_stream(stream, with_data: bool, result: ScanResult | None = None) -> It
     result = result if result is not None else ScanResult()
     long_name: str | None = None
     pax_name: str | None = None
+    at = 0
     while True:
         block = _read(stream, BLOCK)
         if not block:
@@ -236,6 +238,8 @@ def scan_stream(stream, with_data: bool, result: ScanResult | None = None) -> It
             result.truncated = True
             return
         size = _octal(block[124:136])
+        offset = at + BLOCK
+        at = offset + size + (-size) % BLOCK
         kind = block[156:157]
         name = _cstr(block[0:100])
         if block[257:263] == b"ustar\x00":
@@ -273,7 +277,7 @@ def scan_stream(stream, with_data: bool, result: ScanResult | None = None) -> It
         name = pax_name or long_name or name
         long_name = pax_name = None
         result.members += 1
-        yield Member(name, size, digest.hexdigest(), data if with_data else None)
+        yield Member(name, size, digest.hexdigest(), data if with_data else None, offset)
 
 
 def scan(buf: bytes, with_data: bool, result: ScanResult | None = None) -> Iterator[Member]:
