@@ -18,6 +18,14 @@ def record_json(label: str = "label", path: str = "path", label_index: str = "la
 RECORD_SCHEMA = "label string, path string, label_index bigint"
 
 
-def parse_record(json_col: Column) -> Column:
-    """Parses a record member back into struct<label, path, label_index>; JSON escapes are undone."""
-    return F.from_json(json_col, RECORD_SCHEMA)
+def parse_record(json_col: Column, schema: str = RECORD_SCHEMA) -> Column:
+    """Parses a record member back into a struct, by default of label, path and label_index; JSON escapes are undone."""
+    return F.from_json(json_col, schema)
+
+
+MULTI_LABEL_SCHEMA = "path string, labels array<struct<label: string, label_index: bigint>>"
+
+
+def multi_label_json() -> Column:
+    """Compact JSON of a path and the list of all its labels; null values are left out."""
+    return F.to_json(F.struct("path", "labels"))

@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, data_dir)``, reads the tables it needs from ``data_dir`` (``manifest``,
 ``image_files``, ``class_labels``, ``shard_files``, ``documents``, ``build_summaries``,
-``build_rejects``), runs the library's operators
+``build_rejects``, ``imported_manifest``, ``imported_files``, ``removal_requests``), runs the library's operators
 with the parameters stated in its docstring and returns a DataFrame. Jobs that write files write
 them to a fresh folder below the session's checkpoint directory and return what they read back
 from the written files, so the result reflects the real output.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import dataclasses
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from shardloom.config import BuildConfig
 from shardloom.functions.formats import detect_format as format_of
 from shardloom.functions.formats import mime_type as mime_of
+from shardloom.functions.records import MULTI_LABEL_SCHEMA
 from shardloom.functions.records import record_json as record_of
-from shardloom.operators import build_history, image_profile, images, manifest_checks, shard_audit
+from shardloom.operators import build_history, image_profile, images, labels, manifest_checks, shard_audit
 from shardloom.operators.joins import hot_keys, salted_join
 from shardloom.operators.samples import route_to_shards, sample_members
 from shardloom.operators.sampling import assign_sample_keys as keys_for
@@ -29,7 +31,7 @@ from shardloom.operators.sampling import shard_of
 from shardloom.operators.sampling import shuffle_rows as positions_for
 from shardloom.operators.sampling import split_dataset as split_rows
 from shardloom.plans import build as builds
-from shardloom.plans import maintenance, retry, reuse
+from shardloom.plans import leak_free, maintenance, multi_label, retry, reuse, withdrawal
 from shardloom.session import new_work_dir, prepare
 from shardloom.sources import fs
 from shardloom.sources.files import fetch_digests, fetch_images as fetch_rows
@@ -196,6 +198,23 @@ def approx_distinct_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest_checks.approx_distinct_images(_manifest(spark, data_dir))
 
 
+def current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest verdict per image and class, without labels that were refuted later."""
+    return labels.current_labels(_manifest(spark, data_dir))
+
+
+def expand_to_broader_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image's labels and all broader classes, stored as a manifest and read back."""
+    out = new_work_dir(spark, "broader-classes")
+
+    def store(df: DataFrame) -> DataFrame:
+        return builds.materialise(df, fs.join(out, f"paths-{uuid.uuid4().hex}"))
+
+    expanded = labels.expand_to_broader_classes(_manifest(spark, data_dir), _classes(spark, data_dir), store)
+    expanded.write.parquet(fs.join(out, "manifest"))
+    return read_table(spark, path=fs.join(out, "manifest"))
+
+
 # --- stored images -----------------------------------------------------------------------------
 
 
@@ -436,6 +455,22 @@ def build_target_size_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.join(F.broadcast(sizes), "archive").select(*_SPLIT_COLUMNS[:2], "shard_bytes", *_SPLIT_COLUMNS[2:])
 
 
+def build_multi_label_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default build with one sample per image that lists all its labels, read back."""
+    out = new_work_dir(spark, "multi-label-build")
+    multi_label.build_multi_label_dataset(_manifest(spark, data_dir), _files(spark, data_dir), _default_config(out))
+    return builds.read_samples(spark, out, MULTI_LABEL_SCHEMA).select("split", "sample_key", "path", "labels", "image_width", "image_height")
+
+
+def build_leak_free_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One data set from the own and the imported collection, with every picture in one split only."""
+    out = new_work_dir(spark, "leak-free-build")
+    own = leak_free.Collection("own", _manifest(spark, data_dir), _files(spark, data_dir))
+    imported = leak_free.Collection("imported", load(spark, data_dir, "imported_manifest"), load(spark, data_dir, "imported_files"))
+    leak_free.build_leak_free_dataset([own, imported], _default_config(out))
+    return builds.read_samples(spark, out).select("split", *_SPLIT_COLUMNS[2:])
+
+
 # --- the generic sink ----------------------------------------------------------------------------
 
 
@@ -599,6 +634,12 @@ def relabel_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def remove_withdrawn_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier archives written anew without images whose removal was requested; all samples, read back."""
+    out = new_work_dir(spark, "without-withdrawn")
+    return withdrawal.remove_withdrawn_images(_archives(spark, data_dir), load(spark, data_dir, "removal_requests"), out)
+
+
 def merge_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All earlier runs merged into one data set of 224 x 224 images, read back."""
     out = new_work_dir(spark, "merged")

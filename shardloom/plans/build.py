@@ -23,11 +23,11 @@ import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardloom.config import READ_ERROR, RESIZE_ERROR, BuildConfig
-from shardloom.functions.records import parse_record, record_json
+from shardloom.functions.records import RECORD_FIELDS, RECORD_SCHEMA, parse_record, record_json
 from shardloom.operators.images import decode_partitions, header, prepare_images, spread_for_decode
 from shardloom.operators.joins import hot_keys, salted_join
 from shardloom.operators.samples import cut_by_size, route_to_shards, sample_members, stored_size
@@ -90,6 +90,11 @@ def plan_rows(manifest: DataFrame, config: BuildConfig, counts: dict[str, int],
         split = F.lit("")
     else:
         split = split_of(F.col(config.split_key), config.test_proportion, config.valid_proportion, config.seed)
+    return place_rows(keyed, split, config, counts)
+
+
+def place_rows(keyed: DataFrame, split: Column, config: BuildConfig, counts: dict[str, int]) -> DataFrame:
+    """Adds ``split`` and the ``shard`` within it to rows with a sample key."""
     count_of = None
     for name, n in counts.items():
         cond = F.coalesce(split, F.lit("")) == F.lit(name)
@@ -163,11 +168,13 @@ def outcomes(rows: DataFrame, rendered: DataFrame) -> DataFrame:
     )
 
 
-def plan_by_size(rows: DataFrame, rendered: DataFrame, config: BuildConfig, splits: list[str]) -> DataFrame:
+def plan_by_size(
+    rows: DataFrame, rendered: DataFrame, config: BuildConfig, splits: list[str], record: Column | None = None
+) -> DataFrame:
     """(sample_key, split, shard) for every sample of ``splits``, cut by ``config.shard_bytes``."""
     chosen = rows.where(F.coalesce("split", F.lit("")).isin(splits)).drop("shard")
     samples = outcomes(chosen, rendered.drop("jpeg")).where(F.col("stage").isNull())
-    size = stored_size([F.col("jpeg_bytes"), F.octet_length(record_json())])
+    size = stored_size([F.col("jpeg_bytes"), F.octet_length(record_json() if record is None else record)])
     return cut_by_size(samples.select("sample_key", "split", "order_hash", size.alias("size")), config.shard_bytes).select("sample_key", "split", "shard")
 
 
@@ -218,7 +225,7 @@ def _check_read_errors(rendered: DataFrame, most: float) -> None:
         log.warning("%d of %d stored files cannot be read; their rows are rejected", unreadable, files)
 
 
-def _materialise(df: DataFrame, path: str) -> DataFrame:
+def materialise(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` to ``path`` and reads it back: the lineage stops here, so later stages and
     task retries read the table instead of recomputing it."""
     df.write.parquet(path)
@@ -226,14 +233,35 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 
 
 def _build(spark, manifest, files, config, counts, scope, prefix, marker, scratch, render) -> BuildResult:
-    rows = _materialise(plan_rows(manifest, config, counts, scope), fs.join(scratch, "rows"))
-    rendered = _materialise(render(rows, files, config).withColumn("jpeg_bytes", F.length("jpeg")), fs.join(scratch, "rendered"))
-    given = dict(zip(counts, (config.train_shards, config.valid_shards, config.test_shards)))
-    left_open = [split for split in counts if not given[split]]
+    rows = materialise(plan_rows(manifest, config, counts, scope), fs.join(scratch, "rows"))
+    rendered = materialise(render(rows, files, config).withColumn("jpeg_bytes", F.length("jpeg")), fs.join(scratch, "rendered"))
     if files is None:
         _check_read_errors(rendered, config.max_unreadable)
+    return store_build(rows, rendered, config, counts, scratch, scope=scope, prefix=prefix, marker=marker)
+
+
+def store_build(
+    rows: DataFrame,
+    rendered: DataFrame,
+    config: BuildConfig,
+    counts: dict[str, int],
+    scratch: str,
+    record: Column | None = None,
+    row_columns: tuple[str | Column, ...] = RECORD_FIELDS,
+    scope: str = "",
+    prefix: str = "output",
+    marker: str = "_SUCCESS",
+) -> BuildResult:
+    """Writes placed rows with their rendered images as archives, and the other rows as rejects.
+
+    Both tables are read several times, so they should be stored ones. ``record`` is the JSON to keep
+    beside each image, and ``row_columns`` are what a reject shows of its row.
+    """
+    spark = rows.sparkSession
+    given = dict(zip(counts, (config.train_shards, config.valid_shards, config.test_shards)))
+    left_open = [split for split in counts if not given[split]]
     if left_open:
-        planned = _materialise(plan_by_size(rows, rendered, config, left_open), fs.join(scratch, "planned"))
+        planned = materialise(plan_by_size(rows, rendered, config, left_open, record), fs.join(scratch, "planned"))
         last = dict(map(tuple, planned.groupBy("split").agg(F.max("shard")).collect()))
         counts = given | {split: last.get(split, 0) + 1 for split in left_open}
         cut = planned.select("sample_key", F.col("shard").alias("_cut"))
@@ -242,7 +270,7 @@ def _build(spark, manifest, files, config, counts, scope, prefix, marker, scratc
 
     rejects_path = fs.join(config.output_dir, REJECTS_DIR, scope or uuid.uuid4().hex)
     rejects = result.where(F.col("stage").isNotNull()).select(
-        "label", "path", "label_index", "sample_key", "stage", "error_code", "error_message"
+        *row_columns, "sample_key", "stage", "error_code", "error_message"
     )
     if not scope:
         rejects.write.parquet(rejects_path)
@@ -254,7 +282,7 @@ def _build(spark, manifest, files, config, counts, scope, prefix, marker, scratc
     rejected = spark.read.parquet(rejects_path).count()
 
     samples = result.where(F.col("stage").isNull()).select(
-        "split", "shard", "sample_key", "order_hash", sample_members(F.col("jpeg")).alias("members")
+        "split", "shard", "sample_key", "order_hash", sample_members(F.col("jpeg"), record).alias("members")
     )
     summary = write_webdataset(
         route_to_shards(samples, counts),
@@ -291,8 +319,8 @@ def build_split_dataset(manifest: DataFrame, files: DataFrame, config: BuildConf
     return build_dataset(manifest, files, dataclasses.replace(config, single_dataset=False))
 
 
-def read_samples(spark: SparkSession, path: str) -> DataFrame:
-    """The published samples under ``path``: split, shard file name, sample_key, the parsed
+def read_samples(spark: SparkSession, path: str, record_schema: str = RECORD_SCHEMA) -> DataFrame:
+    """The published samples under ``path``: split, shard file name, sample_key, the fields of the parsed
     record, the size of the image member and the archive's path below ``path``."""
     members = read_webdataset(spark, path, with_data=True)
     split = F.when(F.col("archive").contains("/"), F.substring_index(F.col("archive"), "/", 1))
@@ -306,13 +334,11 @@ def read_samples(spark: SparkSession, path: str) -> DataFrame:
         F.when(is_record, F.decode(F.col("data"), "UTF-8")).alias("_record"),
     )
     samples = narrow.groupBy("archive", "sample_key").agg(F.max("_image").alias("_image"), F.max("_record").alias("_record"))
-    return samples.withColumn("_rec", parse_record(F.col("_record"))).select(
+    return samples.withColumn("_rec", parse_record(F.col("_record"), record_schema)).select(
         split.alias("split"),
         F.substring_index(F.col("archive"), "/", -1).alias("shard"),
         "sample_key",
-        F.col("_rec.label").alias("label"),
-        F.col("_rec.path").alias("path"),
-        F.col("_rec.label_index").alias("label_index"),
+        "_rec.*",
         F.col("_image.size.width").alias("image_width"),
         F.col("_image.size.height").alias("image_height"),
         F.col("_image.member_bytes").alias("image_bytes"),
