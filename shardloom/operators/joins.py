@@ -16,11 +16,11 @@ HOT_KEYS = 10_000
 NULL_KEY_GROUPS = 4096
 
 
-def hot_keys(df: DataFrame, key: str) -> dict[str, int]:
-    """The most frequent keys with more than ``HOT_KEY_ROWS`` rows, and the groups each one needs."""
+def hot_keys(df: DataFrame, key: str, most: int = HOT_KEY_ROWS) -> dict[str, int]:
+    """The most frequent keys with more than ``most`` rows, and the groups each one needs."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.where(F.col("_n") > HOT_KEY_ROWS).orderBy(F.desc("_n")).limit(HOT_KEYS).collect()
-    return {r[0]: -(-r[1] // HOT_KEY_ROWS) for r in top}
+    top = counts.where(F.col("_n") > most).orderBy(F.desc("_n")).limit(HOT_KEYS).collect()
+    return {r[0]: -(-r[1] // most) for r in top}
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, salt_of: Column, hot: dict[str, int]) -> DataFrame:
@@ -33,7 +33,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, salt_of:
     group = F.lit(0)
     groups = F.when(F.col(key).isNull(), F.array(F.lit(-1))).otherwise(F.array(F.lit(0)))
     if hot:
-        table = F.broadcast(left.sparkSession.createDataFrame(list(hot.items()), f"`{key}` string, _groups int"))
+        table = F.broadcast(left.sparkSession.createDataFrame(list(hot.items()), f"`{key}` {left.schema[key].dataType.simpleString()}, _groups int"))
         left, right = left.join(table, key, "left"), right.join(table, key, "left")
         group = F.coalesce(F.pmod(salt_of, F.col("_groups")), F.lit(0))
         groups = F.sequence(F.lit(0), F.coalesce(F.col("_groups"), F.lit(1)) - 1)
