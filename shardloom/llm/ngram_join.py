@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shardloom.llm.components import connected_components
 from shardloom.llm.storage import ship_package, written
 from shardloom.llm.textscan import lower_ascii, mix, segment_hashes, text_slices, word_bounds
+from shardloom.operators.joins import hot_keys, salted_join
 
 SHINGLE_WORDS = 5
 
@@ -286,8 +287,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
     return written(full.mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
-def _grouped_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n``, ``key``, ``mark`` (the text's hash) and ``group`` for every document.
+def _grouped_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``n``, ``key`` and ``mark`` (the text's hash) for every document, and ``key`` and
+    ``group`` for every set that has a document.
 
     ``group`` is the smallest (``doc_id``, ``key``) reachable over links, so different texts with one
     ``doc_id`` stay apart.
@@ -328,8 +330,15 @@ def _grouped_texts(docs: DataFrame) -> DataFrame:
     named = named.select(F.col("_a").alias("a"), F.col("_b").alias("b"))
     components = written(connected_components(named), "components")
     owners = owners.select("key", F.struct("doc_id", "key").alias("_owner")).join(components, F.col("_owner") == F.col("id"), "left")
-    owners = owners.select("key", F.coalesce("component", "_owner").alias("group"))
-    return described.join(owners, "key", "left").select("doc_id", "n", "key", "mark", "group")
+    return described, written(owners.select("key", F.coalesce("component", "_owner").alias("group")), "set-groups")
+
+
+def _with_group(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """``texts`` with the ``group`` of their set. Copies of one text are spread over as many tasks as
+    their share of all rows takes."""
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    copied = hot_keys(texts, "key", max(1, texts.count() // tasks))
+    return salted_join(texts, groups, "key", "left", F.xxhash64("doc_id", "mark"), copied)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -342,7 +351,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ``doc_id`` takes part in no group and is its own component. Further columns are ignored.
     """
     group = F.when(F.col("doc_id").isNotNull(), F.col("group.doc_id"))
-    return _grouped_texts(docs).select(
+    return _with_group(*_grouped_texts(docs)).select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("key") == 0, F.col("doc_id")).otherwise(group).alias("component_id")
     )
 
@@ -353,9 +362,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Rows are told apart by ``doc_id`` and text, so different texts may share an id. Rows without a
     ``doc_id`` or without words are all kept.
     """
-    grouped = _grouped_texts(docs).where("key <> 0 AND doc_id IS NOT NULL")
-    rows = grouped.groupBy("doc_id", "key", "mark").agg(F.first("group").alias("group"), F.count(F.lit(1)).alias("n"))
-    rows = written(rows, "grouped-texts")
+    described, groups = _grouped_texts(docs)
+    rows = described.where("key <> 0 AND doc_id IS NOT NULL").groupBy("doc_id", "key", "mark").agg(F.count(F.lit(1)).alias("n"))
+    rows = written(_with_group(written(rows, "different-texts"), groups), "grouped-texts")
     kept = rows.where("group.doc_id = doc_id AND group.key = key").groupBy("doc_id", "key").agg(F.min(F.struct("mark", "n")).alias("k"))
     kept = kept.select("doc_id", "k.mark", "k.n")
 
