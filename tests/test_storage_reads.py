@@ -88,3 +88,35 @@ def test_one_broken_file_is_rejected_and_a_broken_store_ends_the_build(spark, sc
     worse = spark.createDataFrame(rows + [("b", f"broken-{i}.png", 1) for i in range(9)], manifest.schema)
     with pytest.raises(FileErrors):
         build_dataset(worse, None, config)
+
+
+def test_sound_files_do_not_wait_for_broken_ones(monkeypatch):
+    monkeypatch.setattr(files, "RETRY_PAUSES", (0.1, 0.2))
+    tries, lock = {}, threading.Lock()
+
+    def read(name):
+        with lock:
+            tries[name] = tries.get(name, 0) + 1
+        lasting, passing = int(name) % 16 == 0, int(name) % 16 == 1
+        return (None, "made-up error") if lasting or (passing and tries[name] <= 2) else (name.encode(), None)
+
+    names = [str(i) for i in range(1600)]
+    start = time.monotonic()
+    found = {name: (data, error) for name, data, error in files.read_with_later_retries(iter(names), read)}
+    # With pauses between the reads of sound files this takes over ten seconds.
+    assert time.monotonic() - start < 3
+    assert found == {n: (None, "made-up error") if int(n) % 16 == 0 else (n.encode(), None) for n in names}
+    assert {tries[n] for n in names if int(n) % 16 == 0} == {3}
+
+
+def test_a_store_that_fails_for_most_files_is_given_up_early(monkeypatch):
+    monkeypatch.setattr(files, "RETRY_PAUSES", (0.01,))
+    asked = []
+
+    def read(name):
+        asked.append(name)
+        return None, "made-up error"
+
+    with pytest.raises(FileErrors):
+        list(files.read_with_later_retries((str(i) for i in range(5000)), read))
+    assert len(asked) < 500
