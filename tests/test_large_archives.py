@@ -12,7 +12,8 @@ from shardloom.sources import fs
 
 @pytest.mark.parametrize(
     "name",
-    ["write_compressed", "write_suffixed", "write_sharded", "write_webdataset_samples", "reshard_dataset"],
+    ["write_compressed", "write_suffixed", "write_sharded", "write_webdataset_samples", "reshard_dataset",
+     "rebuild_reusing_archives", "merge_datasets"],
 )
 def test_several_tasks_write_a_large_archive(spark, sf001, scratch, monkeypatch, name):
     made = []
