@@ -13,7 +13,7 @@ from shardloom.sources import fs
 @pytest.mark.parametrize(
     "name",
     ["write_compressed", "write_suffixed", "write_sharded", "write_webdataset_samples", "reshard_dataset",
-     "rebuild_reusing_archives", "merge_datasets", "retry_rejected_rows"],
+     "rebuild_reusing_archives", "merge_datasets", "retry_rejected_rows", "pack_documents_shards"],
 )
 def test_several_tasks_write_a_large_archive(spark, sf001, scratch, monkeypatch, name):
     made = []
