@@ -36,6 +36,11 @@ def test_file_digests_are_taken_before_the_join(spark, sf01):
         assert inputs is None or "content#" not in inputs.group(1)
 
 
+def test_both_resize_modes_are_checked_in_one_pass_over_the_files(spark, sf01):
+    plan = _formatted(jobs.resize_pixel_fidelity(spark, sf01))
+    assert len(re.findall(r"\n\(\d+\) Scan parquet", plan)) == 1
+
+
 def test_samples_are_routed_one_shard_per_partition(spark):
     df = spark.createDataFrame([("train", 1, "k", "h", {"image": b"x"})], "split string, shard int, sample_key string, order_hash string, members map<string, binary>")
     plan = _formatted(route_to_shards(df, {"train": 4, "valid": 1}))
