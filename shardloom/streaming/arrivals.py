@@ -148,6 +148,10 @@ def fetch_monitor_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+# The folder with the completion file of every batch of archives.
+BATCH_MARKERS = "_batches"
+
+
 def stream_build_shards(
     stream: DataFrame, files: DataFrame, config: BuildConfig, checkpoint: str, available_now: bool = True
 ):
@@ -155,10 +159,9 @@ def stream_build_shards(
     folder's split folders, named ``batch-<id>-SSSSS-of-NNNNN``; a batch's completion file is
     written last and a batch that already has one is skipped."""
     config.validate()
-    markers = "_batches"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{markers}/batch-{batch_id:09d}.json"
+        marker = f"{BATCH_MARKERS}/batch-{batch_id:09d}.json"
         if fs.exists(fs.join(config.output_dir, marker)):
             return
         build_dataset(
@@ -174,4 +177,6 @@ def stream_build_shards(
 
 
 def streamed_samples(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_samples(spark, output_dir)
+    """The samples of all completed batches. Their completion files say where large archives can be cut for
+    reading, so that no task has to read a whole one."""
+    return read_samples(spark, output_dir, marker=BATCH_MARKERS)

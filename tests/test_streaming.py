@@ -88,3 +88,24 @@ def test_streamed_build_matches_a_batch_build(spark, scratch):
 
     assert Counter(map(fields, streamed)) == Counter(map(fields, batch))
     assert len({r["sample_key"] for r in streamed}) == len(streamed) == 4
+
+
+def test_large_streamed_archives_are_read_by_many_tasks(spark, scratch, monkeypatch):
+    from imagedata import flat, png
+    from shardloom.config import BuildConfig
+    from shardloom.operators import samples
+    from shardloom.sources.webdataset import WebDatasetReader
+
+    monkeypatch.setattr(samples, "TASK_BYTES", 10_000)
+    # Made-up storage and arrivals: forty pictures, which all go into the one archive of the split train.
+    files = spark.createDataFrame([(f"{i}.png", png(20, 10, flat((5 * i, 0, 0)))) for i in range(40)], "path string, content binary")
+    rows = [(f"i{i}", "lab", f"{i}.png", 1, DAY, DAY + datetime.timedelta(hours=i)) for i in range(40)]
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    spark.createDataFrame(rows, SCHEMA).write.parquet(inbox)
+    config = BuildConfig(output_dir=out, train_shards=1, valid_shards=1, test_shards=1, image_size=16, test_proportion=0.0, valid_proportion=0.0)
+    for query in arrivals.stream_build_shards(spark.readStream.schema(SCHEMA).parquet(inbox), files, config, os.path.join(scratch, "cp")):
+        query.awaitTermination()
+    streamed = arrivals.streamed_samples(spark, out)
+    assert streamed.count() == 40 and streamed.select("sample_key").distinct().count() == 40
+    tasks = WebDatasetReader({"path": out, "marker": arrivals.BATCH_MARKERS}, False).partitions()
+    assert sum(any(name.startswith("train/") for name, *_ in task.files) for task in tasks) > 1
