@@ -46,6 +46,27 @@ def test_slices_give_the_archive_of_a_single_task(spark, scratch, monkeypatch, c
     assert sorted(found.collect()) == sorted(read_webdataset(spark, whole).collect())
 
 
+def test_slices_of_an_archive_are_checked_by_several_tasks(spark, scratch, monkeypatch):
+    prepare(spark)
+    samples = _samples(spark, 300, 1)
+    monkeypatch.setattr(placing, "TASK_BYTES", 50_000)
+    write_webdataset(route_to_shards(samples, {"": 1}, sizes=samples), scratch, {"": 1})
+    read = []
+    scan = webdataset._scan_tasks
+    monkeypatch.setattr(webdataset, "_scan_tasks", lambda *listed: read.extend(scan(*listed)) or scan(*listed))
+    columns = ("archive", "members", "finished", "truncated", "incomplete_samples")
+    name = "output-00000-of-00001.tar"
+    assert written_archive_checks(spark, scratch).select(*columns).collect() == [(name, 300 * 2, True, False, 0)]
+    assert len(read) == 16 and all(len(task) == 1 for task in read)
+
+    # An archive that lost its end, and one with a slice overwritten, are not finished.
+    data = fs.read_bytes(os.path.join(scratch, name))
+    _, start, length = read[3][0]
+    for damaged in (data[:start] + b"x" * length + data[start + length :], data[:start] + bytes(length) + data[start + length :]):
+        fs.write_bytes(os.path.join(scratch, name), damaged)
+        assert [r["finished"] for r in written_archive_checks(spark, scratch).collect()] == [False]
+
+
 def test_many_small_archives_share_tasks(spark, scratch):
     prepare(spark)
     samples = _samples(spark, 900, 300)
