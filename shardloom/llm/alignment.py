@@ -41,7 +41,7 @@ FAN_IN = 8
 BROADCAST_PAIRS = 200_000
 
 # Texts are aligned in slices of about this many bytes, as two tokenizers share a worker's memory.
-ALIGNED_BYTES = SLICE_BYTES // 2
+ALIGNED_BYTES = 2 * SLICE_BYTES
 
 # Chunks whose ids each of the two tokenizers keeps per worker.
 CACHED_CHUNKS = 600_000

@@ -36,9 +36,12 @@ MAX_COMMON = 4_000_000
 # Largest set that may list subsets; beyond it their number explodes whatever the data.
 MAX_SMALL = 9
 
-# Shingles that a task holds at once, when it sends them and when it counts or matches them.
+# Shingles that a task holds at once when it counts or matches them.
 TASK_SHINGLES = 1_000_000
 
+# Shingles that a task gathers before it sends them. Sorting them takes many times their own size.
+SENT_SHINGLES = 250_000
+
 # Ids up to this many are sent to every task to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -143,7 +146,7 @@ def common_shingles(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndar
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         parts = ((hashes >> np.uint64(32)).astype(np.uint32) for batch in batches for hashes, _, _ in _distinct_sets(batch.column(0), seen))
-        for held in _grouped(([part] for part in parts), 2 * TASK_SHINGLES):
+        for held in _grouped(([part] for part in parts), 2 * SENT_SHINGLES):
             halves, counts = np.unique(held[0], return_counts=True)
             bucket = (halves.astype(np.uint64) * np.uint64(buckets)) >> np.uint64(32)
             yield _dealt(bucket, [halves, np.minimum(counts, 65535).astype(np.uint16)], ["half", "count"])
@@ -222,7 +225,7 @@ def _meetings(texts: DataFrame, buckets: int, common, counts, small: int) -> Dat
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         sets = (part for batch in batches for part in _distinct_sets(batch.column(0), seen) if len(part[2]))
-        for sig, key, n, place, known in _grouped((_signatures(*part, *shared.value, small) for part in sets), TASK_SHINGLES):
+        for sig, key, n, place, known in _grouped((_signatures(*part, *shared.value, small) for part in sets), SENT_SHINGLES):
             # Common signatures need no partner to show that they are shared: they are spread by set.
             bucket = np.where(known, buckets + key % np.uint64(buckets), sig % np.uint64(buckets)).astype(np.int64)
             yield _dealt(bucket, [c.astype(k) for c, k in zip((sig, key, n, place), kinds)], names)

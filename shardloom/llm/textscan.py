@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are scanned in slices of about this many bytes. The scratch arrays take some 50 times as much.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -36,6 +36,8 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
 
     A run ends once it holds ``slice_bytes``; a longer text makes a run of its own.
     """
+    # Workers live on, so what Arrow keeps of earlier batches would add to every later step.
+    pa.default_memory_pool().release_unused()
     if column.null_count:
         column = pc.fill_null(column, "")
     if not len(column):
